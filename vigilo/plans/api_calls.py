@@ -591,3 +591,16 @@ def usage_by_category_day(silver: DataFrame) -> DataFrame:
 
 def api_usage_by_category_day(spark: SparkSession, root: str) -> DataFrame:
     return usage_by_category_day(silver_calls(spark, root))
+
+
+def calls_from_tabular(rows: DataFrame) -> DataFrame:
+    """Typed API-call rows from tabular-result maps (column name to text)."""
+    m = F.col("m")
+    return rows.select(
+        m["request_id"].alias("call_id"), m["time_generated"].try_cast("timestamp").alias("timestamp"),
+        m["app_id"].alias("app_id"), m["user_id"].alias("user_id"), m["request_uri"].alias("request_uri"),
+        m["request_method"].alias("http_method"),
+        parse_whole_number(m["response_status_code"], "int").alias("status_code"),
+        parse_whole_number(m["duration_ms"], "bigint").alias("duration_ms"),
+        m["ip_address"].alias("ip_address"), m["user_agent"].alias("user_agent"),
+        m["resource_tenant_id"].alias("resource_tenant_id"), m["operation_id"].alias("operation_id"))

@@ -227,7 +227,7 @@ def render_results(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     joined = requests.join(responses, "path", "left")
     ko = (F.col("http_status").isNull() | (F.col("http_status") >= 400) | F.col("error").isNotNull()
-          | F.coalesce(F.col("size_bytes"), F.lit(0)) <= 0)
+          | (F.coalesce(F.col("size_bytes"), F.lit(0)) <= 0))
     return joined.select("item_id", "path", "file_name", "http_status", "duration_ms", "size_bytes", "error",
                          F.when(ko, F.lit("KO")).otherwise(F.lit("OK")).alias("status"))
 
