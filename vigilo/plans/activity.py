@@ -345,3 +345,173 @@ def service_principal_activity(spark: SparkSession, root: str) -> DataFrame:
     return service_principal_daily(archive_events(spark, root))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL_EVENT_COLUMNS = ACTIVITY_FIELDS + ["export_run"]
+# The archive: for each id ignoring case, the row of its earliest export run (ties by the row's values).
+ARCHIVE_CTE_SQL = (
+    "arch AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(id) ORDER BY export_run, "
+    + ", ".join(f"{c} NULLS FIRST" for c in _ALL_EVENT_COLUMNS)
+    + ") AS rn FROM activity_events WHERE id IS NOT NULL AND trim(id) <> '') WHERE rn = 1)"
+)
+CATEGORY_SQL = (
+    "CASE WHEN contains(operation, 'Refresh') THEN 'Refresh' WHEN contains(operation, 'View') THEN 'Consultation' "
+    "WHEN contains(operation, 'Export') THEN 'Export' WHEN contains(operation, 'Get') THEN 'API Read' "
+    "WHEN contains(operation, 'Create') OR contains(operation, 'Update') OR contains(operation, 'Delete') "
+    "THEN 'API Write' ELSE 'Autre' END"
+)
+
+
+def _dc(expr: str) -> str:
+    return f"(count(DISTINCT {expr}) + max(CASE WHEN {expr} IS NULL THEN 1 ELSE 0 END))"
+
+
+ARCHIVE_MERGE_SQL = f"WITH {ARCHIVE_CTE_SQL} SELECT {', '.join(ARCHIVE_FIELDS)} FROM arch"
+
+ACTIVITY_SPIKES_SQL = f"""
+WITH {ARCHIVE_CTE_SQL},
+daily AS (SELECT CAST(creation_time AS DATE) AS event_date, {CATEGORY_SQL} AS category, count(*) AS events
+          FROM arch GROUP BY 1, 2),
+ma AS (SELECT *, avg(events) OVER (PARTITION BY category ORDER BY event_date
+                                   RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS moving_avg_7d FROM daily)
+SELECT event_date, category, events, moving_avg_7d, events > 1.5 * moving_avg_7d AS is_spike FROM ma
+"""
+
+DAILY_MEASURES_SQL = f"""
+WITH {ARCHIVE_CTE_SQL},
+ev AS (SELECT *, CAST(creation_time AS DATE) AS event_date, {CATEGORY_SQL} AS category FROM arch)
+SELECT event_date, count(*) AS total_events, {_dc('lower(user_id)')} AS distinct_users,
+  {_dc('workspace_id')} AS active_workspaces, {_dc('dataset_id')} AS datasets_used,
+  coalesce(count(DISTINCT CASE WHEN category = 'Consultation' THEN report_id END)
+           + max(CASE WHEN category = 'Consultation' THEN (report_id IS NULL)::INT END), 0) AS reports_viewed,
+  count_if(category IN ('API Read', 'API Write')) AS api_calls, count_if(category = 'Refresh') AS refreshes,
+  count_if(category = 'Export') AS exports, count_if(category = 'Consultation') AS consultations,
+  count_if(is_success) / count(*) AS success_rate, count_if(NOT coalesce(is_success, false)) AS failures,
+  CASE WHEN count_if(category = 'Refresh') > 0 THEN
+    count_if(category = 'Refresh' AND NOT coalesce(is_success, false)) / count_if(category = 'Refresh') END
+    AS refresh_failure_rate,
+  count_if(lower(user_type) = 'serviceprincipal') AS service_principal_events,
+  count_if(lower(user_type) = 'serviceprincipal') / count(*) AS automated_share
+FROM ev GROUP BY event_date
+"""
+
+DAY_OVER_DAY_SQL = f"""
+WITH {ARCHIVE_CTE_SQL},
+daily AS (SELECT CAST(creation_time AS DATE) AS d, count(*) AS n FROM arch GROUP BY 1),
+span AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM daily),
+dense AS (SELECT span.d, coalesce(daily.n, 0) AS n FROM span LEFT JOIN daily USING (d))
+SELECT a.d AS event_date, a.n AS events, coalesce(b.n, 0) AS previous_day_events,
+  CASE WHEN coalesce(b.n, 0) <> 0 THEN (a.n - b.n) / b.n END AS change_vs_previous_day
+FROM dense a LEFT JOIN dense b ON b.d = a.d - INTERVAL 1 DAY
+"""
+
+ARCHIVE_MEASURES_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}
+SELECT count(*) AS total_activities, {_dc('lower(user_id)')} AS distinct_users, {_dc('operation')} AS distinct_operations,
+  count_if(creation_time >= TIMESTAMPTZ '2026-11-24 00:00:00+00') AS activities_7d,
+  count_if(creation_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00') AS activities_30d,
+  count_if(creation_time >= TIMESTAMPTZ '2026-09-02 00:00:00+00') AS activities_90d
+FROM arch
+"""
+
+TOP_OPERATIONS_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, c AS (SELECT operation, count(*) AS events FROM arch GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, operation ASC NULLS LAST) AS INT) AS rank, operation, events
+FROM c ORDER BY events DESC, operation ASC NULLS LAST LIMIT 10
+"""
+
+TOP_USERS_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, c AS (SELECT lower(trim(user_id)) AS "user", count(*) AS events FROM arch GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, "user" ASC NULLS LAST) AS INT) AS rank, "user", events
+FROM c ORDER BY events DESC, "user" ASC NULLS LAST LIMIT 10
+"""
+
+USAGE_BY_WORKSPACE_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, ev AS (SELECT *, {CATEGORY_SQL} AS category FROM arch)
+SELECT workspace_id, count(*) AS events, {_dc('lower(user_id)')} AS distinct_users, {_dc('dataset_id')} AS datasets_used,
+  coalesce(count(DISTINCT CASE WHEN category = 'Consultation' THEN report_id END)
+           + max(CASE WHEN category = 'Consultation' THEN (report_id IS NULL)::INT END), 0) AS reports_viewed,
+  count_if(category = 'Refresh') AS refreshes, count_if(is_success) / count(*) AS success_rate
+FROM ev GROUP BY workspace_id
+"""
+
+REFRESH_BY_DATASET_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, ev AS (SELECT * FROM arch WHERE {CATEGORY_SQL} = 'Refresh')
+SELECT dataset_id, count(*) AS refreshes, count_if(NOT coalesce(is_success, false)) AS failed_refreshes,
+  count_if(NOT coalesce(is_success, false)) / count(*) AS failure_rate
+FROM ev GROUP BY dataset_id
+"""
+
+HOUR_WEEKDAY_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, hours AS (SELECT CAST(range AS INT) AS hour FROM range(24)),
+ev AS (SELECT CAST(hour(creation_time) AS INT) AS hour, isodow(creation_time) AS wd FROM arch)
+SELECT h.hour, {', '.join(f"count_if(wd = {i + 1}) AS {n}" for i, n in enumerate(ENGLISH_DAY_COLUMNS))}
+FROM hours h LEFT JOIN ev USING (hour) GROUP BY h.hour
+"""
+
+WORKSPACE_CAPACITY_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}
+SELECT workspace_id, capacity_id, count(*) AS events, {_dc('lower(user_id)')} AS distinct_users
+FROM arch GROUP BY workspace_id, capacity_id
+"""
+
+SERVICE_PRINCIPAL_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}
+SELECT CAST(creation_time AS DATE) AS event_date, count(*) AS events,
+  count_if(lower(user_type) = 'serviceprincipal') AS sp_events,
+  count_if(lower(user_type) = 'serviceprincipal' OR contains(lower(user_id), '@app')) AS sp_or_app_events,
+  count_if(lower(user_type) = 'serviceprincipal') / count(*) AS automated_share
+FROM arch GROUP BY 1
+"""
+
+ENRICHED_SQL = f"""
+SELECT id, creation_time, export_run, CAST(creation_time AS DATE) AS event_date,
+  CAST(hour(creation_time) AS INT) AS hour,
+  list_extract(['lundi', 'mardi', 'mercredi', 'jeudi', 'vendredi', 'samedi', 'dimanche'], isodow(creation_time))
+    AS weekday_name,
+  {CATEGORY_SQL} AS category
+FROM activity_events
+"""
+
+WINDOW_EXPORT_SQL = f"""
+SELECT DISTINCT {', '.join(ACTIVITY_FIELDS)} FROM activity_events
+WHERE creation_time >= TIMESTAMPTZ '2026-11-24 00:00:00+00' AND creation_time < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+_CONNECTION_NAMES = ", ".join(f"'{n.lower()}'" for n in CONNECTION_ACTIVITIES)
+CONNECTION_AUDIT_SQL = f"""
+SELECT DISTINCT creation_time AS event_time, user_id AS "user", activity, dataset_name AS dataset, dataset_id,
+  workspace_name AS workspace, workspace_id, CAST(NULL AS VARCHAR) AS gateway_id,
+  CAST(NULL AS VARCHAR) AS datasource_type, CAST(NULL AS VARCHAR) AS connection_name, client_ip AS ip, user_agent
+FROM activity_events
+WHERE creation_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND creation_time < TIMESTAMPTZ '2026-12-02 00:00:00+00'
+  AND lower(activity) IN ({_CONNECTION_NAMES})
+"""
+
+CONNECTION_BY_USER_SQL = f"""
+WITH c AS ({CONNECTION_AUDIT_SQL})
+SELECT lower("user") AS "user", count(*) AS activity_count,
+  array_to_string(list_sort(list_distinct(list(lower(activity)))), ', ') AS activities
+FROM c GROUP BY 1
+"""
+
+REFERENCE_SQL = {
+    "activity_archive_merge": ARCHIVE_MERGE_SQL,
+    "activity_spikes": ACTIVITY_SPIKES_SQL,
+    "activity_daily_measures": DAILY_MEASURES_SQL,
+    "activity_day_over_day": DAY_OVER_DAY_SQL,
+    "archive_activity_measures": ARCHIVE_MEASURES_SQL,
+    "top_operations": TOP_OPERATIONS_SQL,
+    "top_users": TOP_USERS_SQL,
+    "activity_usage_by_workspace": USAGE_BY_WORKSPACE_SQL,
+    "refresh_failure_rate_by_dataset": REFRESH_BY_DATASET_SQL,
+    "usage_matrix_hour_weekday": HOUR_WEEKDAY_SQL,
+    "usage_matrix_workspace_capacity": WORKSPACE_CAPACITY_SQL,
+    "service_principal_activity": SERVICE_PRINCIPAL_SQL,
+    "activity_events_enriched": ENRICHED_SQL,
+    "activity_window_export": WINDOW_EXPORT_SQL,
+    "connection_audit": CONNECTION_AUDIT_SQL,
+    "connection_summary_by_user": CONNECTION_BY_USER_SQL,
+}
