@@ -604,3 +604,197 @@ def calls_from_tabular(rows: DataFrame) -> DataFrame:
         parse_whole_number(m["duration_ms"], "bigint").alias("duration_ms"),
         m["ip_address"].alias("ip_address"), m["user_agent"].alias("user_agent"),
         m["resource_tenant_id"].alias("resource_tenant_id"), m["operation_id"].alias("operation_id"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _whole_number_sql(c: str, t: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({c}) AS {t}) END"
+
+
+ENDPOINT_SQL = (
+    "CASE WHEN request_uri IS NULL OR request_uri = '' THEN NULL ELSE regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(regexp_replace(request_uri, '(?i)^https://graph\\.example\\.com/v[0-9.]+', ''), "
+    "'(?s)\\?.*$', ''), '" + "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+    + "', '{id}', 'g'), '\\(period=''[^'']*''\\)', '', 'g'), '/+$', '') END"
+)
+
+
+def _category_sql() -> str:
+    from vigilo.functions.text import ENDPOINT_RULES
+
+    parts = ["CASE WHEN request_uri IS NULL OR request_uri = '' THEN 'Unknown'"]
+    for label, frags in ENDPOINT_RULES:
+        cond = " OR ".join(f"contains(lower(request_uri), '{f.lower()}')" for f in frags)
+        parts.append(f"WHEN {cond} THEN '{label}'")
+    return " ".join(parts) + " ELSE 'Other' END"
+
+
+CATEGORY_SQL = _category_sql()
+
+SILVER_CTE_SQL = f"""silver AS (
+  SELECT request_id AS call_id, time_generated AS call_time, CAST(time_generated AS DATE) AS call_date, app_id,
+    (user_id IS NULL OR user_id = '') AS is_app_only,
+    CASE WHEN user_id IS NULL OR user_id = '' THEN 'app-only' ELSE user_id END AS user_id, request_uri,
+    {ENDPOINT_SQL} AS endpoint, {CATEGORY_SQL} AS endpoint_category, upper(request_method) AS http_method,
+    {_whole_number_sql('response_status_code', 'INT')} AS status_code,
+    {_whole_number_sql('duration_ms', 'BIGINT')} AS duration_ms,
+    coalesce({_whole_number_sql('response_status_code', 'INT')} >= 400, false) AS is_error,
+    coalesce(upper(request_method) IN ('POST', 'PUT', 'PATCH', 'DELETE'), false) AS is_write,
+    ip_address, user_agent, resource_tenant_id, operation_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ingested_at,
+          {', '.join(f'{c} NULLS FIRST' for c in RAW_FIELDS)}) AS rn FROM api_calls) WHERE rn = 1)"""
+
+SILVER_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver"
+
+ENDPOINT_NORMALIZATION_SQL = f"""
+SELECT request_uri, {ENDPOINT_SQL} AS endpoint, {CATEGORY_SQL} AS endpoint_category
+FROM (SELECT DISTINCT request_uri FROM api_calls)
+"""
+
+KPIS_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT count(*) AS total_calls, count_if(is_app_only) AS app_only_calls, count_if(NOT is_app_only) AS delegated_calls,
+  count(DISTINCT app_id) + max((app_id IS NULL)::INT) AS distinct_apps,
+  count(DISTINCT user_id) + max((user_id IS NULL)::INT) AS distinct_users,
+  count(DISTINCT endpoint) + max((endpoint IS NULL)::INT) AS distinct_endpoints,
+  avg(duration_ms) AS avg_duration_ms, max(duration_ms) AS max_duration_ms,
+  quantile_cont(duration_ms, 0.95) AS p95_duration_ms, sum(duration_ms) AS total_duration_ms,
+  count_if(is_error) AS total_errors, count_if(is_error) / count(*) AS error_rate,
+  count_if(status_code >= 400 AND status_code < 500) AS errors_4xx, count_if(status_code >= 500) AS errors_5xx,
+  count_if(status_code = 403) AS forbidden_403, count_if(status_code = 401) AS unauthorized_401,
+  count_if(is_write) AS write_calls, count_if(is_write) / count(*) AS write_rate,
+  count(DISTINCT CASE WHEN is_error THEN app_id END) AS apps_with_errors,
+  count(DISTINCT CASE WHEN is_error THEN app_id END) / (count(DISTINCT app_id) + max((app_id IS NULL)::INT))
+    AS apps_with_errors_share
+FROM silver
+"""
+
+MEASURES_BY_APP_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT app_id, count(*) AS calls, count_if(is_error) AS errors, count_if(is_error) / count(*) AS error_rate,
+  count_if(status_code = 401) AS unauthorized_401, count_if(status_code = 403) AS forbidden_403,
+  count_if(is_write) AS write_calls, avg(duration_ms) AS avg_duration_ms, max(duration_ms) AS max_duration_ms,
+  quantile_cont(duration_ms, 0.95) AS p95_duration_ms, count(DISTINCT user_id) AS distinct_users,
+  count(DISTINCT endpoint) + max((endpoint IS NULL)::INT) AS distinct_endpoints
+FROM silver GROUP BY app_id
+"""
+
+LATENCY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT endpoint, count(*) AS calls, count(duration_ms) AS timed_calls, avg(duration_ms) AS avg_duration_ms,
+  max(duration_ms) AS max_duration_ms, sum(duration_ms) AS total_duration_ms,
+  quantile_cont(duration_ms, 0.95) AS p95_duration_ms
+FROM silver GROUP BY endpoint
+"""
+
+PER_ACTIVE_DAY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT app_id, count(*) AS calls, count(DISTINCT call_date) AS active_days,
+  count(*) / count(DISTINCT call_date) AS avg_calls_per_active_day
+FROM silver GROUP BY app_id
+"""
+
+_DENSE_CALLS_SQL = f"""{SILVER_CTE_SQL},
+daily AS (SELECT call_date AS d, count(*) AS n FROM silver GROUP BY 1),
+span AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM daily),
+dense AS (SELECT span.d, coalesce(daily.n, 0) AS n FROM span LEFT JOIN daily USING (d))"""
+
+TRAILING_SQL = f"""
+WITH {_DENSE_CALLS_SQL}
+SELECT a.d AS call_date, a.n AS calls,
+  (SELECT sum(b.n) FROM dense b WHERE b.d BETWEEN a.d - INTERVAL 6 DAY AND a.d) AS calls_last_7_days,
+  (SELECT sum(b.n) FROM dense b WHERE b.d BETWEEN a.d - INTERVAL 29 DAY AND a.d) AS calls_last_30_days
+FROM dense a
+"""
+
+PERIOD_CHANGE_SQL = f"""
+WITH {_DENSE_CALLS_SQL}
+SELECT a.d AS call_date, a.n AS calls, coalesce(w.n, 0) AS calls_prev_week,
+  CASE WHEN coalesce(w.n, 0) <> 0 THEN (a.n - w.n) / w.n END AS wow_change,
+  coalesce(m.n, 0) AS calls_prev_month,
+  CASE WHEN coalesce(m.n, 0) <> 0 THEN (a.n - m.n) / m.n END AS mom_change
+FROM dense a LEFT JOIN dense w ON w.d = a.d - INTERVAL 7 DAY
+LEFT JOIN dense m ON m.d = CAST(a.d - INTERVAL 1 MONTH AS DATE)
+"""
+
+ANOMALY_SQL = f"""
+WITH {SILVER_CTE_SQL}, d AS (SELECT app_id, call_date, count(*) AS calls FROM silver GROUP BY 1, 2)
+SELECT app_id, call_date, calls, avg(calls) OVER (PARTITION BY app_id) AS avg_daily_calls,
+  CASE WHEN avg(calls) OVER (PARTITION BY app_id) <> 0
+       THEN (calls - avg(calls) OVER (PARTITION BY app_id)) / avg(calls) OVER (PARTITION BY app_id) END
+    AS anomaly_score
+FROM d
+"""
+
+BY_CATEGORY_DAY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT call_date, endpoint_category, count(*) AS calls, count_if(is_error) AS errors,
+  count_if(is_error) / count(*) AS error_rate, count_if(is_write) AS write_calls, avg(duration_ms) AS avg_duration_ms,
+  count(DISTINCT user_id) AS distinct_users, count(DISTINCT app_id) AS distinct_apps
+FROM silver GROUP BY 1, 2
+"""
+
+TOP_ENDPOINT_SQL = f"""
+WITH {SILVER_CTE_SQL}, c AS (SELECT endpoint_category, endpoint, count(*) AS calls FROM silver
+                             WHERE endpoint IS NOT NULL GROUP BY 1, 2)
+SELECT endpoint_category, endpoint AS top_endpoint, calls FROM (
+  SELECT *, row_number() OVER (PARTITION BY endpoint_category ORDER BY calls DESC, endpoint DESC) AS rn FROM c)
+WHERE rn = 1
+"""
+
+ERROR_DETAIL_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT call_id, call_time, app_id, user_id, endpoint, http_method, status_code, duration_ms FROM silver WHERE is_error
+"""
+
+DIM_USER_SQL = """
+WITH recs AS (SELECT unnest(value, recursive := false) AS r, fetched_at, page_id FROM api_pages
+              WHERE resource = 'users'),
+ranked AS (SELECT r, row_number() OVER (PARTITION BY r.id ORDER BY fetched_at DESC, page_id DESC) AS rn
+           FROM recs WHERE r.id IS NOT NULL)
+SELECT r.id AS user_id, r.user_principal_name, r.display_name, r.department, r.job_title, r.account_enabled
+FROM ranked WHERE rn = 1
+"""
+
+CALENDAR_SQL = """
+WITH span AS (SELECT CAST(unnest(generate_series(min(CAST(time_generated AS DATE)), max(CAST(time_generated AS DATE)),
+                                                  INTERVAL 1 DAY)) AS DATE) AS d FROM api_calls)
+SELECT d AS date, CAST(year(d) AS INT) AS year, CAST(quarter(d) AS INT) AS quarter, CAST(month(d) AS INT) AS month,
+  CAST(day(d) AS INT) AS day, 0 AS hour, CAST(isodow(d) AS INT) AS day_of_week,
+  list_extract(['janvier', 'février', 'mars', 'avril', 'mai', 'juin', 'juillet', 'août', 'septembre', 'octobre',
+                'novembre', 'décembre'], month(d)) AS month_name,
+  list_extract(['lundi', 'mardi', 'mercredi', 'jeudi', 'vendredi', 'samedi', 'dimanche'], isodow(d))
+    AS day_of_week_name,
+  strftime(d, '%Y-%m') AS year_month, strftime(d, '%Y') || '-Q' || CAST(quarter(d) AS VARCHAR) AS year_quarter,
+  isodow(d) >= 6 AS is_weekend
+FROM span
+"""
+
+BRONZE_SQL = f"""
+SELECT request_id AS call_id, time_generated AS timestamp, ingested_at, app_id, user_id, request_uri,
+  request_method AS http_method, {_whole_number_sql('response_status_code', 'INT')} AS status_code,
+  {_whole_number_sql('duration_ms', 'BIGINT')} AS duration_ms, ip_address, user_agent, resource_tenant_id,
+  operation_id, CAST(year(time_generated) AS INT) AS year, CAST(month(time_generated) AS INT) AS month,
+  CAST(day(time_generated) AS INT) AS day
+FROM api_calls
+"""
+
+REFERENCE_SQL = {
+    "api_calls_silver": SILVER_SQL,
+    "api_calls_bronze": BRONZE_SQL,
+    "endpoint_normalization": ENDPOINT_NORMALIZATION_SQL,
+    "api_call_kpis": KPIS_SQL,
+    "api_call_measures_by_app": MEASURES_BY_APP_SQL,
+    "latency_profile": LATENCY_SQL,
+    "calls_per_active_day": PER_ACTIVE_DAY_SQL,
+    "calls_trailing_totals": TRAILING_SQL,
+    "calls_period_change": PERIOD_CHANGE_SQL,
+    "calls_anomaly_score": ANOMALY_SQL,
+    "api_usage_by_category_day": BY_CATEGORY_DAY_SQL,
+    "top_endpoint_by_calls": TOP_ENDPOINT_SQL,
+    "error_call_detail": ERROR_DETAIL_SQL,
+    "dim_user": DIM_USER_SQL,
+    "calendar_dim": CALENDAR_SQL,
+}

@@ -140,3 +140,62 @@ def refresh_measures(current: DataFrame, history: DataFrame) -> DataFrame:
 def refreshable_measures(spark: SparkSession, root: str) -> DataFrame:
     snaps = read_table(spark, root, "refreshable_snapshots")
     return refresh_measures(current_refreshables(snaps), history_rows(snaps))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _current_sql(resource: str, field: str) -> str:
+    return f"""recs AS (SELECT unnest({field}, recursive := false) AS r, fetched_at, page_id FROM api_pages
+              WHERE resource = '{resource}'),
+cur AS (SELECT r FROM (SELECT r, row_number() OVER (PARTITION BY r.id ORDER BY fetched_at DESC, page_id DESC) AS rn
+                       FROM recs WHERE r.id IS NOT NULL) WHERE rn = 1)"""
+
+
+WORKSPACES_SQL = f"WITH {_current_sql('workspaces', 'workspaces')} SELECT r.id, r.name, r.type, r.state, r.capacity_id FROM cur"
+ITEMS_SQL = (f"WITH {_current_sql('items', 'item_entities')} "
+             "SELECT r.id, r.type, r.name, r.workspace_id, r.state, r.description FROM cur")
+CAPACITIES_SQL = (f"WITH {_current_sql('capacities', 'capacities')} "
+                  "SELECT r.id, r.display_name, r.sku, r.state, r.region, array_to_string(r.admins, ';') AS admins FROM cur")
+
+_FLAT_SQL = """SELECT snapshot_time, id, name, kind, start_time, end_time, refresh_count, refresh_failures,
+  average_duration, median_duration, refreshes_per_day, capacity.id AS capacity_id,
+  capacity.display_name AS capacity_name, "group".id AS workspace_id, "group".name AS workspace_name,
+  array_to_string(configured_by, ';') AS configured_by_id FROM refreshable_snapshots"""
+
+REFRESHABLES_FLAT_SQL = f"""
+SELECT * EXCLUDE (snapshot_time, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_time DESC) AS rn FROM ({_FLAT_SQL})) WHERE rn = 1
+"""
+
+HISTORY_SQL = f"SELECT * EXCLUDE (configured_by_id) FROM ({_FLAT_SQL})"
+
+SNAPSHOT_DELTA_SQL = f"""
+WITH h AS ({HISTORY_SQL}),
+s AS (SELECT capacity_id, snapshot_time, sum(refresh_count) AS rc, sum(refresh_failures) AS rf FROM h GROUP BY 1, 2),
+b AS (SELECT capacity_id, min(snapshot_time) AS first_snapshot, max(snapshot_time) AS last_snapshot FROM s GROUP BY 1)
+SELECT b.capacity_id, first_snapshot, last_snapshot, CAST(l.rc - f.rc AS BIGINT) AS refresh_count_delta,
+  CAST(l.rf - f.rf AS BIGINT) AS failures_delta
+FROM b JOIN s f ON f.capacity_id IS NOT DISTINCT FROM b.capacity_id AND f.snapshot_time = b.first_snapshot
+JOIN s l ON l.capacity_id IS NOT DISTINCT FROM b.capacity_id AND l.snapshot_time = b.last_snapshot
+"""
+
+REFRESH_MEASURES_SQL = f"""
+WITH c AS ({REFRESHABLES_FLAT_SQL}), h AS ({HISTORY_SQL})
+SELECT count(*) AS total_refreshables, avg(refreshes_per_day) AS avg_refreshes_per_day,
+  sum(refresh_failures) AS refresh_failures,
+  CASE WHEN sum(refresh_count) <> 0 THEN sum(refresh_failures) / sum(refresh_count) END AS failure_rate,
+  avg(average_duration) AS avg_duration_s, (SELECT count(*) FROM h) AS snapshot_rows,
+  (SELECT max(snapshot_time) FROM h) AS last_snapshot
+FROM c
+"""
+
+REFERENCE_SQL = {
+    "workspaces_current": WORKSPACES_SQL,
+    "items_current": ITEMS_SQL,
+    "capacities_current": CAPACITIES_SQL,
+    "refreshables_flat": REFRESHABLES_FLAT_SQL,
+    "refreshable_history": HISTORY_SQL,
+    "refresh_snapshot_delta": SNAPSHOT_DELTA_SQL,
+    "refreshable_measures": REFRESH_MEASURES_SQL,
+}

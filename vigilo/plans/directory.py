@@ -87,3 +87,41 @@ def measures(users: DataFrame, sign_ins: DataFrame, sps: DataFrame) -> DataFrame
 def directory_measures(spark: SparkSession, root: str) -> DataFrame:
     pages = _pages(spark, root)
     return measures(directory_users_of(pages), flat_sign_ins(pages, days=None), service_principals_of(pages))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _current_sql(resource: str, field: str = "value") -> str:
+    return f"""recs AS (SELECT unnest({field}, recursive := false) AS r, fetched_at, page_id FROM api_pages
+              WHERE resource = '{resource}'),
+cur AS (SELECT r FROM (SELECT r, row_number() OVER (PARTITION BY r.id ORDER BY fetched_at DESC, page_id DESC) AS rn
+                       FROM recs WHERE r.id IS NOT NULL) WHERE rn = 1)"""
+
+
+DIRECTORY_USERS_SQL = f"""WITH {_current_sql('users')}
+SELECT {', '.join('r.' + c for c in USER_FIELDS)} FROM cur"""
+
+SERVICE_PRINCIPALS_SQL = f"""WITH {_current_sql('servicePrincipals')}
+SELECT {', '.join('r.' + c for c in SP_FIELDS)} FROM cur"""
+
+SIGN_INS_SQL = f"""WITH {_current_sql('signIns')}
+SELECT {', '.join('r.' + c for c in SIGN_IN_FIELDS[:-1])}, r.status.error_code AS status_error_code,
+  r.status.failure_reason AS status_failure_reason
+FROM cur WHERE r.created_date_time >= TIMESTAMPTZ '2026-11-24 00:00:00+00'"""
+
+AUDITS_SQL = f"""WITH {_current_sql('directoryAudits')}
+SELECT r.id, r.activity_date_time, r.activity_display_name, r.category, r.operation_type, r.result,
+  CASE WHEN r.initiated_by.user IS NOT NULL THEN r.initiated_by.user.user_principal_name
+       ELSE r.initiated_by.app.display_name END AS initiated_by,
+  CASE WHEN r.target_resources IS NULL THEN NULL
+       ELSE array_to_string(list_filter([t.display_name FOR t IN r.target_resources], lambda x: x IS NOT NULL), '; ')
+  END AS targets
+FROM cur"""
+
+REFERENCE_SQL = {
+    "directory_users": DIRECTORY_USERS_SQL,
+    "service_principals": SERVICE_PRINCIPALS_SQL,
+    "sign_ins_flat": SIGN_INS_SQL,
+    "directory_audits_flat": AUDITS_SQL,
+}
