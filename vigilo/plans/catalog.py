@@ -264,3 +264,81 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "path",
                         F.lit(None).cast("bigint").alias("target_count"), status.alias("status"),
                         F.when(F.col("s").isNotNull() & F.col("t").isNotNull(), first_diff).alias("detail"))
     return counts.unionByName(items.filter(F.col("status").isNotNull()))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CATALOG_INVENTORY_SQL = """
+SELECT item_id, path, name, created_by, creation_date, modified_by, modified_date, size,
+  CAST(coalesce(len(data_source_refs), 0) AS INT) AS data_source_refs,
+  CAST(coalesce(len(subscriptions), 0) AS INT) AS subscriptions
+FROM catalog_items WHERE lower(type_name) = 'report'
+"""
+
+_FLAT_PERMISSIONS_SQL = """
+SELECT path, type_name, p.group_user_name AS group_user_name, unnest(p.roles) AS role, inherit_parent
+FROM (SELECT path, type_name, inherit_parent, unnest(policies) AS p FROM catalog_items)
+"""
+
+FLATTEN_PERMISSIONS_SQL = _FLAT_PERMISSIONS_SQL
+
+CATALOG_SUMMARY_SQL = f"""
+SELECT count_if(lower(type_name) = 'folder') AS folder_count, count_if(lower(type_name) = 'report') AS report_count,
+  count_if(lower(type_name) = 'datasource') AS data_source_count,
+  CAST(coalesce(sum(CASE WHEN lower(type_name) = 'report' THEN coalesce(len(subscriptions), 0) END), 0) AS BIGINT)
+    AS subscription_count,
+  (SELECT count(*) FROM ({_FLAT_PERMISSIONS_SQL})) AS permission_count,
+  CAST(coalesce(sum(CASE WHEN lower(type_name) = 'report' THEN size END), 0) AS BIGINT) AS total_report_bytes
+FROM catalog_items
+"""
+
+SUBSCRIPTIONS_PER_REPORT_SQL = """
+SELECT item_id, path,
+  CAST(coalesce(len(list_filter(subscriptions, lambda s: s.subscription_id IS NOT NULL)), 0) AS BIGINT) AS subs
+FROM catalog_items WHERE type = 2
+"""
+
+FAILED_SUBSCRIPTIONS_SQL = """
+SELECT s.subscription_id, s.description, s.status, s.last_executed, path
+FROM (SELECT path, unnest(subscriptions) AS s FROM catalog_items)
+WHERE s.last_executed > TIMESTAMPTZ '2026-11-30 00:00:00+00' AND s.status IS NOT NULL
+  AND NOT starts_with(lower(s.status), 'mail sent to') AND NOT starts_with(lower(s.status), 'file written')
+"""
+
+PERMISSION_PLAN_SQL = f"""
+SELECT DISTINCT path, group_user_name, role,
+  CASE WHEN lower(trim(role)) IN ('browser', 'content manager', 'publisher', 'report builder', 'my reports')
+       THEN 'apply' ELSE 'missing_role' END AS action
+FROM ({_FLAT_PERMISSIONS_SQL}) WHERE NOT coalesce(inherit_parent, false)
+"""
+
+REFERENCE_CHECK_SQL = """
+WITH ds AS (SELECT DISTINCT lower(path) AS k FROM catalog_items WHERE lower(type_name) = 'datasource'),
+refs AS (SELECT DISTINCT path AS report_path, ref AS data_source_path FROM (
+  SELECT path, unnest(data_source_refs) AS ref FROM catalog_items WHERE lower(type_name) IN ('report', 'linkedreport'))
+  WHERE ref IS NOT NULL)
+SELECT report_path, data_source_path, CASE WHEN ds.k IS NOT NULL THEN 'ok' ELSE 'dangling' END AS status
+FROM refs LEFT JOIN ds ON lower(refs.data_source_path) = ds.k
+"""
+
+DATASOURCE_PLAN_SQL = """
+SELECT item_id, path, replace(connect_string, '.corp.example.com', '.cloud.example.net') AS new_connect_string,
+  CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/' ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END
+    AS parent_folder,
+  'create' AS action,
+  (CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/' ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END)
+    = '/' AS parent_exists,
+  coalesce(lower(credential_retrieval) = 'store', false) AS needs_password
+FROM catalog_items WHERE lower(type_name) = 'datasource'
+"""
+
+REFERENCE_SQL = {
+    "catalog_inventory": CATALOG_INVENTORY_SQL,
+    "flatten_permissions": FLATTEN_PERMISSIONS_SQL,
+    "catalog_summary": CATALOG_SUMMARY_SQL,
+    "subscriptions_per_report": SUBSCRIPTIONS_PER_REPORT_SQL,
+    "failed_subscriptions": FAILED_SUBSCRIPTIONS_SQL,
+    "permission_migration_plan": PERMISSION_PLAN_SQL,
+    "report_reference_check": REFERENCE_CHECK_SQL,
+    "datasource_migration_plan": DATASOURCE_PLAN_SQL,
+}

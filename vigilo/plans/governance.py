@@ -182,3 +182,75 @@ def weekly_top(log: DataFrame, k: int = 10) -> DataFrame:
 
 def weekly_top_interactive_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return weekly_top(_log(spark, root), k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EXEC_SQL = """ex AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY execution_id) AS rn
+                                          FROM report_executions) WHERE rn = 1)"""
+_TOTAL_SQL = "(time_data_retrieval + time_processing + time_rendering)"
+_FAILED_SQL = "(status IS NULL OR lower(status) <> 'rssuccess')"
+
+SLOWEST_SQL = f"""
+WITH {_EXEC_SQL}, p AS (SELECT item_path, avg({_TOTAL_SQL}) AS avg_ms, count(*) AS runs FROM ex
+                        WHERE time_start > TIMESTAMPTZ '2026-11-01 00:00:00+00' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY avg_ms DESC, item_path) AS INT) AS rank, item_path, avg_ms, runs
+FROM p ORDER BY avg_ms DESC, item_path LIMIT 20
+"""
+
+FAILED_EXECUTIONS_SQL = f"""
+WITH {_EXEC_SQL}
+SELECT execution_id, item_path, user_name, time_start, time_data_retrieval, time_processing, time_rendering, status,
+  byte_count, row_count
+FROM ex WHERE time_start >= TIMESTAMPTZ '2026-11-30 00:00:00+00' AND status IS NOT NULL
+  AND lower(status) <> 'rssuccess'
+"""
+
+REFRESH_KPIS_SQL = f"""
+WITH {_EXEC_SQL}
+SELECT CAST(time_start AS DATE) AS run_date, count(*) AS runs, count(*) / 24.0 AS runs_per_hour,
+  count_if({_FAILED_SQL}) AS failed_runs, count_if({_FAILED_SQL}) / count(*) AS failure_rate,
+  quantile_cont({_TOTAL_SQL}, 0.5) AS p50_ms, quantile_cont({_TOTAL_SQL}, 0.95) AS p95_ms
+FROM ex WHERE lower(request_type) = 'refresh' GROUP BY 1
+"""
+
+TOP_REFRESHED_SQL = f"""
+WITH {_EXEC_SQL}, p AS (SELECT item_path, count(*) AS runs, count_if({_FAILED_SQL}) AS failed_runs FROM ex
+                        WHERE lower(request_type) = 'refresh' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY runs DESC, item_path) AS INT) AS rank, item_path, runs, failed_runs
+FROM p ORDER BY runs DESC, item_path LIMIT 10
+"""
+
+ABUSE_SQL = f"""
+WITH {_EXEC_SQL}
+SELECT lower(user_name) AS user_name, date_trunc('hour', time_start) AS hour_start, count(*) AS runs
+FROM ex WHERE lower(request_type) = 'interactive' GROUP BY 1, 2 HAVING count(*) > 10
+"""
+
+WEEKLY_TOP_SQL = f"""
+WITH {_EXEC_SQL}, p AS (SELECT CAST(date_trunc('week', time_start) AS DATE) AS week_start, lower(user_name) AS user_name,
+                               count(*) AS runs FROM ex WHERE lower(request_type) = 'interactive' GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY runs DESC, user_name) AS INT) AS rank FROM p)
+SELECT week_start, rank, user_name, runs FROM r WHERE rank <= 10
+"""
+
+CONCURRENCY_SQL = f"""
+WITH {_EXEC_SQL}, runs AS (SELECT source, time_start, time_end FROM ex
+                           WHERE lower(request_type) = 'refresh' AND time_end IS NOT NULL AND time_end > time_start),
+ev AS (SELECT source, time_start AS t, 1 AS d FROM runs UNION ALL SELECT source, time_end AS t, -1 AS d FROM runs),
+lv AS (SELECT source, t, d, sum(d) OVER (PARTITION BY source ORDER BY t, d
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM ev),
+pk AS (SELECT source, max(level) AS peak FROM lv WHERE d = 1 GROUP BY 1)
+SELECT pk.source, CAST(pk.peak AS BIGINT) AS peak_concurrency, min(lv.t) AS peak_start, pk.peak > 5 AS exceeds_limit
+FROM pk JOIN lv ON lv.source = pk.source AND lv.level = pk.peak AND lv.d = 1 GROUP BY pk.source, pk.peak
+"""
+
+REFERENCE_SQL = {
+    "slowest_reports": SLOWEST_SQL,
+    "failed_executions": FAILED_EXECUTIONS_SQL,
+    "refresh_kpis": REFRESH_KPIS_SQL,
+    "top_refreshed_reports": TOP_REFRESHED_SQL,
+    "interactive_refresh_abuse": ABUSE_SQL,
+    "weekly_top_interactive_users": WEEKLY_TOP_SQL,
+    "peak_refresh_concurrency": CONCURRENCY_SQL,
+}

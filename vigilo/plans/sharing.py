@@ -432,3 +432,113 @@ def open_claims_by_type(t: Tables) -> DataFrame:
 
 def customers_with_open_claims(spark: SparkSession, root: str) -> DataFrame:
     return open_claims_by_type(load(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INSURANCE_MEASURES_SQL = """
+SELECT (SELECT count_if(lower(trim(status)) = 'active') FROM contracts) AS active_contracts,
+  (SELECT coalesce(sum(premium), 0) FROM contracts) AS total_premium,
+  (SELECT count_if(lower(trim(status)) = 'open') FROM claims) AS open_claims,
+  coalesce((SELECT count_if(lower(trim(status)) = 'open') FROM claims)
+    / nullif((SELECT count_if(lower(trim(status)) = 'active') FROM contracts), 0), 0) AS claim_rate,
+  (SELECT count(DISTINCT customer_id) FROM contracts WHERE contract_id IN
+     (SELECT contract_id FROM claims WHERE lower(trim(status)) = 'open')) AS customers_with_open_claim
+"""
+
+OPEN_CLAIMS_BY_TYPE_SQL = """
+WITH oc AS (SELECT contract_id, count(*) AS n FROM claims WHERE lower(trim(status)) = 'open' GROUP BY 1)
+SELECT contract_type, count(DISTINCT customer_id) AS customers, CAST(sum(n) AS BIGINT) AS open_claims
+FROM contracts JOIN oc USING (contract_id) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+INCOME_VIEW_SQL = """
+SELECT customer_id, name, region, segment,
+  CASE WHEN monthly_income IS NULL THEN NULL WHEN monthly_income < 2000 THEN '< 2K€'
+       WHEN monthly_income < 4000 THEN '2K - 4K€' WHEN monthly_income < 7000 THEN '4K - 7K€'
+       WHEN monthly_income < 10000 THEN '7K - 10K€' ELSE '> 10K€' END AS income_band
+FROM customers
+"""
+
+VISIBILITY_SQL = """
+WITH e AS (SELECT lower(trim(user_email)) AS principal, customer_id, lower(domain) AS domain FROM entitlements
+           WHERE lower(trim(user_email)) <> '')
+SELECT principal, count(DISTINCT CASE WHEN customer_id IN (SELECT customer_id FROM customers) THEN customer_id END)
+    AS visible_customers, (SELECT count(*) FROM customers) AS total_customers,
+  array_to_string(list_sort(list_distinct(list(domain))), ',') AS domains
+FROM e GROUP BY principal
+"""
+
+ISOLATION_SQL = """
+WITH b AS (SELECT DISTINCT lower(trim(user_email)) AS p, customer_id FROM entitlements
+           WHERE lower(domain) = 'bank' AND customer_id IN (SELECT customer_id FROM customers)),
+per AS (SELECT customer_id, array_to_string(list_sort(list(p)), ',') AS ps, count(*) AS n FROM b GROUP BY 1)
+SELECT 'overlap' AS finding, customer_id, ps AS principals FROM per WHERE n >= 2
+UNION ALL
+SELECT 'uncovered', customer_id, '' FROM customers WHERE customer_id NOT IN (SELECT customer_id FROM per)
+UNION ALL
+SELECT 'no_contract', customer_id, ps FROM per
+WHERE customer_id NOT IN (SELECT customer_id FROM contracts WHERE customer_id IS NOT NULL)
+"""
+
+PREMIUM_CONTRACTS_SQL = """
+WITH v AS (SELECT customer_id, segment FROM customers WHERE customer_id IN (
+  SELECT customer_id FROM consent_bridge WHERE lower(domain) = 'insurance' AND consent))
+SELECT customer_id, count(*) AS contracts FROM contracts JOIN v USING (customer_id)
+WHERE lower(trim(v.segment)) = 'premium' GROUP BY 1
+"""
+
+ASSETS_SQL = """
+SELECT customer_id, name, count(*) AS portfolios, coalesce(sum(amount), 0) AS total_assets
+FROM holdings JOIN customers USING (customer_id) WHERE lower(domain) = 'wealth' GROUP BY customer_id, name
+"""
+
+PERSONA_TOTALS_SQL = """
+WITH people AS (SELECT DISTINCT lower(trim(user_email)) AS principal,
+                  CASE lower(domain) WHEN 'bank' THEN 'advisor' WHEN 'insurance' THEN 'insurance'
+                                     WHEN 'wealth' THEN 'wealth' END AS role
+                FROM entitlements WHERE lower(domain) IN ('bank', 'insurance', 'wealth')),
+facts AS (SELECT c.customer_id,
+  (SELECT count(*) FROM holdings h WHERE h.customer_id = c.customer_id AND lower(h.domain) = 'bank') AS accounts,
+  (SELECT sum(amount) FROM holdings h WHERE h.customer_id = c.customer_id AND lower(h.domain) = 'bank') AS balance,
+  (SELECT count(*) FROM contracts k WHERE k.customer_id = c.customer_id) AS contracts,
+  (SELECT sum(premium) FROM contracts k WHERE k.customer_id = c.customer_id) AS premium,
+  (SELECT count(*) FROM claims l JOIN contracts k USING (contract_id) WHERE k.customer_id = c.customer_id) AS claims
+  FROM customers c),
+vis AS (
+  SELECT p.principal, p.role, c.customer_id FROM people p JOIN customers c
+    ON p.role = 'advisor' AND lower(trim(c.advisor_email)) = p.principal
+  UNION ALL
+  SELECT p.principal, p.role, c.customer_id FROM people p JOIN customers c
+    ON p.role = 'insurance' AND c.customer_id IN
+      (SELECT customer_id FROM consent_bridge WHERE lower(domain) = 'insurance' AND consent)
+  UNION ALL
+  SELECT p.principal, p.role, c.customer_id FROM people p JOIN customers c
+    ON p.role = 'wealth' AND lower(c.segment) = 'premium' AND c.customer_id IN
+      (SELECT customer_id FROM consent_bridge WHERE lower(domain) = 'wealth' AND consent))
+SELECT p.principal, p.role, count(v.customer_id) AS customers,
+  CASE WHEN p.role = 'insurance' THEN NULL WHEN p.role = 'wealth' THEN 0 ELSE coalesce(sum(f.accounts), 0) END
+    AS accounts,
+  CASE WHEN p.role = 'insurance' THEN NULL WHEN p.role = 'wealth' THEN 0.0 ELSE coalesce(sum(f.balance), 0) END
+    AS total_balance,
+  coalesce(sum(f.contracts), 0) AS contracts, coalesce(sum(f.premium), 0) AS total_premium,
+  coalesce(sum(f.claims), 0) AS claims
+FROM people p LEFT JOIN vis v USING (principal, role) LEFT JOIN facts f USING (customer_id)
+GROUP BY p.principal, p.role
+UNION ALL
+SELECT 'admin@example.com', 'admin', (SELECT count(*) FROM customers),
+  (SELECT count(*) FROM holdings WHERE lower(domain) = 'bank'),
+  (SELECT coalesce(sum(amount), 0) FROM holdings WHERE lower(domain) = 'bank'),
+  (SELECT count(*) FROM contracts), (SELECT coalesce(sum(premium), 0) FROM contracts), (SELECT count(*) FROM claims)
+"""
+
+REFERENCE_SQL = {
+    "insurance_measures": INSURANCE_MEASURES_SQL,
+    "customers_with_open_claims": OPEN_CLAIMS_BY_TYPE_SQL,
+    "customer_income_view": INCOME_VIEW_SQL,
+    "visibility_matrix": VISIBILITY_SQL,
+    "isolation_report": ISOLATION_SQL,
+    "contracts_per_premium_customer": PREMIUM_CONTRACTS_SQL,
+    "assets_by_customer": ASSETS_SQL,
+    "persona_totals": PERSONA_TOTALS_SQL,
+}
