@@ -50,8 +50,12 @@ def build_archive(events: DataFrame, as_of="2026-12-01 00:00:00", retention_days
 
 
 def merge_batch(existing: DataFrame | None, batch: DataFrame, run_col: str = "export_run") -> DataFrame:
-    """Rows of ``batch`` whose id is not yet archived (the rows to append)."""
-    fresh = first_per_id(batch, run_col, ARCHIVE_FIELDS)
+    """Rows of ``batch`` whose id is not yet archived (the rows to append), with all their fields.
+
+    Keeping every field lets measures read the stored archive directly, with column
+    pruning, instead of rebuilding it from the landed events.
+    """
+    fresh = first_per_id(batch, run_col)
     if existing is None:
         return fresh
     known = existing.select(F.lower(F.col("id")).alias("__key"))

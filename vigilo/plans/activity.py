@@ -70,8 +70,18 @@ def is_success(c: str = "is_success") -> F.Column:
 # ---------------------------------------------------------------- jobs
 
 
-def archive_events(spark: SparkSession, root: str, as_of=AS_OF, retention_days: int = 0) -> DataFrame:
-    """The archived events with all their fields: every export run merged insert-only, in run order."""
+def archive_events(spark: SparkSession, root: str, as_of=AS_OF, retention_days: int = 0,
+                   archive_path: str | None = None) -> DataFrame:
+    """The archived events with all their fields: every export run merged insert-only, in run order.
+
+    With ``archive_path`` the stored archive (see ``ArchiveStore``) is read instead of
+    rebuilding it from the landed events, so scans read only the columns a job needs.
+    """
+    if archive_path is not None:
+        from vigilo.operators.archive import ArchiveStore
+
+        stored = ArchiveStore(spark, archive_path).read()
+        return apply_retention(stored, "creation_time", as_of, retention_days)
     return archive_rows(read_table(spark, root, "activity_events"), as_of, retention_days)
 
 

@@ -92,10 +92,24 @@ def silver_columns(first: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFr
     )
 
 
-def silver_calls(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOST) -> DataFrame:
+def silver_calls(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOST,
+                 silver_path: str | None = None) -> DataFrame:
+    """Silver calls rebuilt from the landed log, or read from a stored silver table.
+
+    Rebuilding picks whole rows per call id, so the raw scan reads every column; the
+    stored table (``write_silver``) lets gold jobs read only the columns they use.
+    """
+    if silver_path is not None:
+        return spark.read.parquet(silver_path).select(*SILVER_FIELDS)
     return silver_from_raw(read_table(spark, root, "api_calls"), api_host)
 
 
+def write_silver(spark: SparkSession, root: str, path: str, api_host: str = DEFAULT_API_HOST) -> None:
+    """Overwrite the silver table from all landed calls (deduplicated across every batch)."""
+    silver = silver_from_raw(read_table(spark, root, "api_calls"), api_host)
+    silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(path)
+
+
 def api_calls_silver(spark: SparkSession, root: str) -> DataFrame:
     return silver_calls(spark, root)
 

@@ -9,7 +9,11 @@ from pyspark.errors import AnalysisException
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
-    """Header CSV with every field quoted and quotes doubled; arrays are joined with ';'."""
+    """Header CSV with every field quoted and quotes doubled; arrays are joined with ';'.
+
+    Timestamps keep their microseconds; ``single_file`` gathers the rows into one file,
+    for small reports only.
+    """
     flat = df.select(*[
         F.array_join(F.col(f.name), ";").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
         for f in df.schema.fields
@@ -17,7 +21,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     if single_file:
         flat = flat.coalesce(1)
     (flat.write.mode("overwrite").option("header", True).option("sep", sep).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:
