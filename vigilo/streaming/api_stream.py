@@ -73,30 +73,35 @@ def run_silver_stream(spark: SparkSession, landing: str, schema: StructType, sil
     return read_optional(spark, silver_path, _silver_schema(spark, api_host)).select(*SILVER_FIELDS)
 
 
-def daily_windows(silver_stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Watermarked stream grouped by UTC day of call time, app and category (heartbeats excluded)."""
-    marked = silver_stream.withWatermark("call_time", delay)
-    return marked.filter(F.col("call_id").isNotNull())
+def _watermarked(silver_stream: DataFrame, delay: str) -> DataFrame:
+    """The stream with its event-time watermark.
+
+    Heartbeat rows (no call id) are not filtered here: a filter that does not use the
+    event time would be pushed below the watermark and hide them from it.  They are
+    left out of every count instead, and groups holding only heartbeats are dropped.
+    """
+    return silver_stream.withWatermark("call_time", delay)
 
 
 def gold_stream(silver_stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    calls = daily_windows(silver_stream, delay)
+    calls = _watermarked(silver_stream, delay)
     agg = calls.groupBy(F.window("call_time", "1 day"), "app_id", "endpoint_category").agg(
-        F.count("*").alias("calls"), count_where(F.col("is_error")).alias("error_count"),
+        F.count("call_id").alias("calls"), count_where(F.col("is_error")).alias("error_count"),
         F.avg("duration_ms").alias("avg_duration_ms"),
         approx_distinct(F.col("user_id")).alias("approx_distinct_users"))
-    return agg.select(F.col("window.start").alias("window_start"), "app_id", "endpoint_category", "calls",
-                      "error_count", "avg_duration_ms", "approx_distinct_users")
+    return agg.filter(F.col("calls") > 0).select(
+        F.col("window.start").alias("window_start"), "app_id", "endpoint_category", "calls", "error_count",
+        "avg_duration_ms", "approx_distinct_users")
 
 
 def error_rate_alert_stream(silver_stream: DataFrame, threshold: float = 0.05, delay: str = "1 day") -> DataFrame:
-    calls = daily_windows(silver_stream, delay)
+    calls = _watermarked(silver_stream, delay)
     agg = calls.groupBy(F.window("call_time", "1 day"), "app_id").agg(
-        F.count("*").alias("calls"), count_where(F.col("is_error")).alias("errors"))
+        F.count("call_id").alias("calls"), count_where(F.col("is_error")).alias("errors"))
     rate = ratio(F.col("errors"), F.col("calls"))
-    return agg.select(F.lit("error_rate").alias("rule"), F.to_date("window.start").alias("call_date"), "app_id",
-                      rate.alias("value"), F.lit(float(threshold)).alias("threshold")).filter(
-        F.col("value") > F.col("threshold"))
+    return agg.filter(F.col("calls") > 0).select(
+        F.lit("error_rate").alias("rule"), F.to_date("window.start").alias("call_date"), "app_id",
+        rate.alias("value"), F.lit(float(threshold)).alias("threshold")).filter(F.col("value") > F.col("threshold"))
 
 
 def run_window_stream(windowed: DataFrame, table_path: str, checkpoint: str) -> None:
