@@ -812,3 +812,13 @@ REFERENCE_SQL = {
     "dim_user": DIM_USER_SQL,
     "calendar_dim": CALENDAR_SQL,
 }
+
+
+def export_calls(raw: DataFrame, path: str, as_of=AS_OF, days: int = 7) -> None:
+    """The exported window as CSV (renamed, typed, newest first) and the raw rows as JSON Lines."""
+    from vigilo.sources.files import write_csv, write_json
+
+    hi = F.lit(str(as_of)).cast("timestamp")
+    lo = hi - F.make_interval(hours=F.lit(int(days) * 24))
+    write_csv(calls_export(raw, as_of, days), f"{path}/calls_csv")
+    write_json(raw.filter((F.col("time_generated") >= lo) & (F.col("time_generated") < hi)), f"{path}/raw_json")

@@ -199,3 +199,24 @@ REFERENCE_SQL = {
     "refresh_snapshot_delta": SNAPSHOT_DELTA_SQL,
     "refreshable_measures": REFRESH_MEASURES_SQL,
 }
+
+
+def publish_current(df: DataFrame, table_path: str, csv_path: str | None = None) -> None:
+    """Overwrite a current-state table and, optionally, its CSV export."""
+    df.write.mode("overwrite").parquet(table_path)
+    if csv_path:
+        from vigilo.sources.files import write_csv
+
+        write_csv(spark_table(df, table_path), csv_path)
+
+
+def spark_table(df: DataFrame, path: str) -> DataFrame:
+    return df.sparkSession.read.parquet(path)
+
+
+def export_capacities(pages: DataFrame, table_path: str, csv_path: str, raw_json_path: str) -> None:
+    """Current capacities as a table and CSV, and the raw capacity records (admins as arrays) as JSON."""
+    from vigilo.sources.files import write_json
+
+    publish_current(capacities_of(pages), table_path, csv_path)
+    write_json(current_records(pages, "capacities", "capacities", CAPACITY_FIELDS), raw_json_path)

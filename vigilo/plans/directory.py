@@ -26,6 +26,20 @@ def directory_users(spark: SparkSession, root: str) -> DataFrame:
     return directory_users_of(_pages(spark, root)).select(*USER_FIELDS)
 
 
+def users_from_any_key(pages: DataFrame) -> DataFrame:
+    """Directory users from pages landed under any record key (the first non-empty array of a page)."""
+    from vigilo.operators.dedupe import pick_per_key
+    from vigilo.sources.pages import page_records
+
+    recs = page_records(pages, "users").filter(F.col("id").isNotNull())
+    return pick_per_key(recs, [F.col("id")], [F.col("fetched_at"), F.col("page_id")], USER_FIELDS, latest=True)
+
+
+def write_current(df: DataFrame, table_path: str) -> None:
+    """Overwrite a current-state inventory table."""
+    df.write.mode("overwrite").parquet(table_path)
+
+
 def service_principals(spark: SparkSession, root: str) -> DataFrame:
     return service_principals_of(_pages(spark, root)).select(*SP_FIELDS)
 

@@ -16,20 +16,21 @@ from vigilo.operators.dedupe import pick_per_key
 RECORD_FIELDS = ("value", "workspaces", "item_entities", "capacities")
 
 
-def page_records(pages: DataFrame, resource: str, field: str | None = None) -> DataFrame:
+def page_records(pages: DataFrame, resource: str, field: str | None = None, like: str = "value") -> DataFrame:
     """Records of one resource with their page's ``fetched_at`` and ``page_id``.
 
-    ``field`` names the array holding the records; by default the first non-empty
-    of the known record fields is used, so pages landed under any key are read.
+    ``field`` names the array holding the records.  Without it, each page's first
+    non-empty array among the record fields of the same type as ``like`` is used, so
+    pages landed under any of those keys are read alike.
     """
     kept = pages.filter(F.col("resource") == resource)
     if field is None:
-        present = [f for f in RECORD_FIELDS if f in pages.columns]
-        arrays = F.coalesce(*[F.when(F.size(F.col(f)) > 0, F.col(f)) for f in present]) if len(present) > 1 \
-            else F.col(present[0])
-        records = kept.select("page_id", "fetched_at", F.explode(arrays).alias("r"))
+        target = pages.schema[like].dataType
+        same = [f for f in RECORD_FIELDS if f in pages.columns and pages.schema[f].dataType == target]
+        arrays = F.coalesce(*[F.when(F.size(F.col(f)) > 0, F.col(f)) for f in same])
     else:
-        records = kept.select("page_id", "fetched_at", F.explode(F.col(field)).alias("r"))
+        arrays = F.col(field)
+    records = kept.select("page_id", "fetched_at", F.explode(arrays).alias("r"))
     return records.select("page_id", "fetched_at", "r.*")
 
 
