@@ -525,3 +525,30 @@ REFERENCE_SQL = {
     "connection_audit": CONNECTION_AUDIT_SQL,
     "connection_summary_by_user": CONNECTION_BY_USER_SQL,
 }
+
+RETENTION_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}
+SELECT {', '.join(ARCHIVE_FIELDS)} FROM arch
+WHERE creation_time IS NULL OR creation_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00'
+"""
+
+FAILED_DETAIL_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}
+SELECT id, creation_time, operation, user_id, workspace_name, item_name, client_ip FROM arch
+WHERE NOT coalesce(is_success, false) AND creation_time >= TIMESTAMPTZ '2026-11-24 00:00:00+00'
+  AND creation_time < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+CONNECTION_BY_ACTIVITY_SQL = f"""
+WITH c AS ({CONNECTION_AUDIT_SQL})
+SELECT lower(activity) AS activity, count(*) AS event_count,
+  coalesce(array_to_string(list_sort(list_distinct(list(lower("user")) FILTER (WHERE "user" IS NOT NULL))), ', '), '')
+    AS users
+FROM c GROUP BY 1
+"""
+
+REFERENCE_SQL.update({
+    "activity_retention": RETENTION_SQL,
+    "failed_activity_detail": FAILED_DETAIL_SQL,
+    "connection_summary_by_activity": CONNECTION_BY_ACTIVITY_SQL,
+})

@@ -822,3 +822,115 @@ def export_calls(raw: DataFrame, path: str, as_of=AS_OF, days: int = 7) -> None:
     lo = hi - F.make_interval(hours=F.lit(int(days) * 24))
     write_csv(calls_export(raw, as_of, days), f"{path}/calls_csv")
     write_json(raw.filter((F.col("time_generated") >= lo) & (F.col("time_generated") < hi)), f"{path}/raw_json")
+
+DIM_ENDPOINT_SQL = f"""
+WITH {SILVER_CTE_SQL},
+c AS (SELECT endpoint, endpoint_category, count(*) AS n, bool_or(is_write) AS w FROM silver
+      WHERE endpoint IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT endpoint, endpoint_category AS category FROM (
+  SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY n DESC, endpoint_category) AS rn FROM c) WHERE rn = 1),
+agg AS (SELECT endpoint, bool_or(w) AS is_write_operation, CAST(sum(n) AS BIGINT) AS calls FROM c GROUP BY 1)
+SELECT endpoint, category,
+  regexp_extract(regexp_replace(endpoint, '(?i)^https://graph\\.example\\.com/beta', ''), '^[^/]*/([^/]*)', 1)
+    AS sub_category,
+  CASE WHEN regexp_matches(endpoint, '(?i)^https://graph\\.example\\.com/beta') THEN 'beta' ELSE 'v1.0' END
+    AS api_version,
+  is_write_operation, calls
+FROM best JOIN agg USING (endpoint)
+"""
+
+_TENANT_SQL = """(SELECT resource_tenant_id FROM api_calls GROUP BY 1 ORDER BY count(*) DESC,
+                 resource_tenant_id NULLS LAST LIMIT 1)"""
+
+DIM_APPLICATION_SQL = f"""
+WITH recs AS (SELECT unnest(value, recursive := false) AS r, fetched_at, page_id FROM api_pages
+              WHERE resource = 'servicePrincipals'),
+cur AS (SELECT r FROM (SELECT r, row_number() OVER (PARTITION BY r.id ORDER BY fetched_at DESC, page_id DESC) AS rn
+                       FROM recs WHERE r.id IS NOT NULL) WHERE rn = 1),
+one AS (SELECT r FROM (SELECT r, row_number() OVER (PARTITION BY r.app_id ORDER BY r.id) AS rn FROM cur
+                       WHERE r.app_id IS NOT NULL) WHERE rn = 1)
+SELECT r.app_id, r.display_name AS app_display_name, r.service_principal_type,
+  r.app_owner_organization_id AS app_owner_tenant_id,
+  r.app_owner_organization_id IS NULL OR lower(r.app_owner_organization_id) IS DISTINCT FROM lower({_TENANT_SQL})
+    AS is_external
+FROM one
+"""
+
+RANKINGS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+e AS (SELECT endpoint, count(*) AS calls, count_if(is_error) AS errors, count_if(is_error) / count(*) AS error_rate,
+             avg(duration_ms) AS avg_duration_ms FROM silver WHERE endpoint IS NOT NULL GROUP BY 1)
+SELECT 'volume' AS ranking, CAST(row_number() OVER (ORDER BY calls DESC, endpoint) AS INT) AS rank, endpoint, calls,
+  errors, error_rate, avg_duration_ms FROM e QUALIFY rank <= 10
+UNION ALL
+SELECT 'error_rate', CAST(row_number() OVER (ORDER BY error_rate DESC, calls DESC, endpoint) AS INT) AS rank, endpoint,
+  calls, errors, error_rate, avg_duration_ms FROM e QUALIFY rank <= 10
+"""
+
+GOVERNANCE_SQL = f"""
+WITH {SILVER_CTE_SQL}, apps AS ({DIM_APPLICATION_SQL}),
+c AS (SELECT app_id, max(call_time) AS last_call_time,
+             count_if(call_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND call_time < TIMESTAMPTZ '2026-12-01 00:00:00+00') AS rc,
+             count_if(is_error AND call_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00'
+                      AND call_time < TIMESTAMPTZ '2026-12-01 00:00:00+00') AS re
+      FROM silver GROUP BY 1)
+SELECT coalesce(apps.app_id, c.app_id) AS app_id, apps.app_display_name, apps.app_id IS NOT NULL AS registered,
+  c.last_call_time, coalesce(c.rc, 0) AS recent_calls,
+  CASE WHEN coalesce(c.rc, 0) > 0 THEN c.re / c.rc END AS recent_error_rate, coalesce(c.rc, 0) = 0 AS is_idle,
+  coalesce(CASE WHEN coalesce(c.rc, 0) > 0 THEN c.re / c.rc END > 0.05, false) AS is_high_error
+FROM apps FULL JOIN c ON apps.app_id = c.app_id
+"""
+
+FINDINGS_SQL = f"""
+WITH {SILVER_CTE_SQL}, apps AS ({DIM_APPLICATION_SQL}),
+t AS (SELECT s.*, (endpoint_category = 'Security' OR (is_write AND endpoint_category = 'Identity')) AS sensitive,
+             s.app_id IN (SELECT app_id FROM apps) AS registered FROM silver s),
+f AS (SELECT 'auth_failure' AS finding, app_id, endpoint, status_code FROM t WHERE status_code IN (401, 403)
+      UNION ALL SELECT 'sensitive_access', app_id, endpoint, status_code FROM t WHERE sensitive
+      UNION ALL SELECT 'unregistered_sensitive_access', app_id, endpoint, status_code FROM t
+                WHERE sensitive AND NOT registered)
+SELECT finding, app_id, endpoint, count(*) AS calls, count_if(coalesce(status_code = 401, false)) AS unauthorized_401,
+  count_if(coalesce(status_code = 403, false)) AS forbidden_403
+FROM f GROUP BY 1, 2, 3
+"""
+
+ALERTS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+d AS (SELECT call_date, app_id, count(*) AS calls, count_if(is_error) AS errors,
+             quantile_cont(duration_ms, 0.95) AS p95 FROM silver GROUP BY 1, 2),
+m AS (SELECT *, (calls - avg(calls) OVER (PARTITION BY app_id)) / avg(calls) OVER (PARTITION BY app_id) AS anomaly,
+             errors / calls AS error_rate FROM d)
+SELECT 'p95_latency' AS rule, call_date, app_id, CAST(p95 AS DOUBLE) AS value, 2000.0 AS threshold FROM m
+  WHERE p95 > 2000
+UNION ALL SELECT 'anomaly', call_date, app_id, anomaly, 2.0 FROM m WHERE anomaly > 2.0
+UNION ALL SELECT 'error_rate', call_date, app_id, error_rate, 0.05 FROM m WHERE error_rate > 0.05
+"""
+
+IP_DEPARTMENT_SQL = f"""
+WITH {SILVER_CTE_SQL}, users AS ({DIM_USER_SQL}),
+u AS (SELECT lower(user_id) AS k, department FROM (
+        SELECT *, row_number() OVER (PARTITION BY lower(user_id) ORDER BY user_id) AS rn FROM users) WHERE rn = 1)
+SELECT ip_address, u.department, count(*) AS calls, count(DISTINCT user_id) AS distinct_users
+FROM silver LEFT JOIN u ON NOT silver.is_app_only AND lower(silver.user_id) = u.k
+GROUP BY 1, 2
+"""
+
+EXPORT_SQL = f"""
+SELECT request_id AS call_id, time_generated AS timestamp, app_id, user_id, request_uri,
+  request_method AS http_method, {_whole_number_sql('response_status_code', 'INT')} AS status_code,
+  {_whole_number_sql('duration_ms', 'BIGINT')} AS duration_ms, ip_address, user_agent, resource_tenant_id,
+  operation_id, {ENDPOINT_SQL} AS endpoint
+FROM api_calls WHERE time_generated >= TIMESTAMPTZ '2026-11-24 00:00:00+00'
+  AND time_generated < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+REFERENCE_SQL.update({
+    "dim_endpoint": DIM_ENDPOINT_SQL,
+    "dim_application": DIM_APPLICATION_SQL,
+    "endpoint_rankings": RANKINGS_SQL,
+    "app_governance": GOVERNANCE_SQL,
+    "security_findings": FINDINGS_SQL,
+    "threshold_alerts": ALERTS_SQL,
+    "usage_matrix_ip_department": IP_DEPARTMENT_SQL,
+    "api_calls_export": EXPORT_SQL,
+})
