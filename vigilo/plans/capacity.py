@@ -220,3 +220,14 @@ def export_capacities(pages: DataFrame, table_path: str, csv_path: str, raw_json
 
     publish_current(capacities_of(pages), table_path, csv_path)
     write_json(current_records(pages, "capacities", "capacities", CAPACITY_FIELDS), raw_json_path)
+
+INVENTORY_MEASURES_SQL = f"""
+WITH w AS ({WORKSPACES_SQL}), i AS ({ITEMS_SQL}), c AS ({CAPACITIES_SQL})
+SELECT (SELECT count(*) FROM w) AS total_workspaces, (SELECT count_if(coalesce(lower(state) = 'active', false)) FROM w)
+    AS active_workspaces,
+  (SELECT count(*) FROM i) AS total_items, (SELECT count(DISTINCT type) + max((type IS NULL)::INT) FROM i) AS item_types,
+  (SELECT count(*) FROM c) AS total_capacities,
+  (SELECT count_if(coalesce(lower(state) = 'active', false)) FROM c) AS active_capacities
+"""
+
+REFERENCE_SQL["capacity_inventory_measures"] = INVENTORY_MEASURES_SQL

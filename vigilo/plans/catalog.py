@@ -342,3 +342,14 @@ REFERENCE_SQL = {
     "report_reference_check": REFERENCE_CHECK_SQL,
     "datasource_migration_plan": DATASOURCE_PLAN_SQL,
 }
+
+RECIPIENT_REMAP_SQL = """
+WITH s AS (SELECT path, unnest(subscriptions) AS s FROM catalog_items WHERE lower(type_name) = 'report'),
+p AS (SELECT path, s.subscription_id AS subscription_id, unnest(s.parameter_values) AS p,
+             unnest(generate_series(1, len(s.parameter_values))) AS position FROM s)
+SELECT path, subscription_id, CAST(position AS INT) AS position, p.name AS name, p.value AS value,
+  regexp_replace(p.value, '@example\\.com', '@example.net', 'gi') AS new_value
+FROM p WHERE upper(p.name) IN ('TO', 'CC', 'BCC')
+"""
+
+REFERENCE_SQL["subscription_recipient_remap"] = RECIPIENT_REMAP_SQL

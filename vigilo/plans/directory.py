@@ -139,3 +139,24 @@ REFERENCE_SQL = {
     "sign_ins_flat": SIGN_INS_SQL,
     "directory_audits_flat": AUDITS_SQL,
 }
+
+AUDIT_SUMMARY_SQL = f"""
+WITH a AS ({AUDITS_SQL})
+SELECT CAST(activity_date_time AS DATE) AS activity_date, category, activity_display_name, result, count(*) AS events,
+  count(DISTINCT initiated_by) AS initiators
+FROM a GROUP BY 1, 2, 3, 4
+"""
+
+MEASURES_SQL = f"""
+WITH u AS ({DIRECTORY_USERS_SQL}),
+s AS (WITH {_current_sql('signIns')} SELECT r.app_id, r.is_interactive FROM cur),
+p AS ({SERVICE_PRINCIPALS_SQL})
+SELECT (SELECT count(*) FROM u) AS total_users, (SELECT count_if(coalesce(account_enabled, false)) FROM u) AS active_users,
+  (SELECT count(*) FROM s) AS total_sign_ins,
+  (SELECT count_if(coalesce(is_interactive, false)) FROM s) AS interactive_sign_ins,
+  (SELECT count_if(NOT coalesce(is_interactive, false)) FROM s) AS non_interactive_sign_ins,
+  (SELECT count(DISTINCT app_id) + max((app_id IS NULL)::INT) FROM s) AS distinct_sign_in_apps,
+  (SELECT count(*) FROM p) AS total_service_principals
+"""
+
+REFERENCE_SQL.update({"directory_audit_summary": AUDIT_SUMMARY_SQL, "directory_measures": MEASURES_SQL})

@@ -254,3 +254,36 @@ REFERENCE_SQL = {
     "weekly_top_interactive_users": WEEKLY_TOP_SQL,
     "peak_refresh_concurrency": CONCURRENCY_SQL,
 }
+
+FREQUENCY_SQL = f"""
+WITH {_EXEC_SQL},
+runs AS (SELECT ex.item_path, lower(c.refresh_class) AS refresh_class, ex.execution_id, ex.time_start
+         FROM ex JOIN catalog_items c ON c.path = ex.item_path
+         WHERE lower(ex.request_type) = 'refresh' AND c.refresh_class IS NOT NULL),
+g AS (SELECT *, lag(time_start) OVER (PARTITION BY item_path ORDER BY time_start, execution_id) AS prev FROM runs),
+gaps AS (SELECT 'min_gap' AS rule, item_path, refresh_class, CAST(time_start AS DATE) AS run_date, execution_id,
+                (epoch_us(time_start) - epoch_us(prev)) / 60000000.0 AS value,
+                CASE refresh_class WHEN 'operational' THEN 15.0 WHEN 'analytic' THEN 60.0 END AS "limit" FROM g),
+days AS (SELECT 'max_per_day' AS rule, item_path, refresh_class, CAST(time_start AS DATE) AS run_date,
+                CAST(NULL AS VARCHAR) AS execution_id, CAST(count(*) AS DOUBLE) AS value,
+                CASE refresh_class WHEN 'operational' THEN 24.0 WHEN 'analytic' THEN 4.0 WHEN 'historical' THEN 1.0 END
+                  AS "limit"
+         FROM runs GROUP BY 1, 2, 3, 4)
+SELECT * FROM gaps WHERE "limit" IS NOT NULL AND value < "limit"
+UNION ALL SELECT * FROM days WHERE "limit" IS NOT NULL AND value > "limit"
+"""
+
+POLICY_SQL = f"""
+WITH {_EXEC_SQL},
+runs AS (SELECT item_path, execution_id, (epoch_us(time_end) - epoch_us(time_start)) / 60000000.0 AS value,
+                hour(time_start) AS h FROM ex WHERE lower(request_type) = 'refresh' AND time_end IS NOT NULL),
+reports AS (SELECT path, created_by, coalesce(len(subscriptions), 0) AS n FROM catalog_items
+            WHERE lower(type_name) IN ('report', 'linkedreport'))
+SELECT 'heavy_in_business_hours' AS rule, item_path, execution_id, value, 10.0 AS "limit" FROM runs
+  WHERE value >= 10 AND h BETWEEN 6 AND 21
+UNION ALL SELECT 'long_run', item_path, execution_id, value, 30.0 FROM runs WHERE value >= 30
+UNION ALL SELECT 'too_many_subscriptions', path, NULL, CAST(n AS DOUBLE), 10.0 FROM reports WHERE n > 10
+UNION ALL SELECT 'no_owner', path, NULL, NULL, NULL FROM reports WHERE created_by IS NULL OR trim(created_by) = ''
+"""
+
+REFERENCE_SQL.update({"refresh_frequency_violations": FREQUENCY_SQL, "refresh_policy_violations": POLICY_SQL})

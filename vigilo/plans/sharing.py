@@ -542,3 +542,13 @@ REFERENCE_SQL = {
     "assets_by_customer": ASSETS_SQL,
     "persona_totals": PERSONA_TOTALS_SQL,
 }
+
+REFERENCE_SQL.update({
+    "visible_customers": "SELECT customer_id, name, region, segment FROM customers",
+    "hidden_customers": "SELECT customer_id, segment FROM customers WHERE false",
+    "secured_contracts": "SELECT contract_id, customer_id, contract_type, product_label, premium, status, start_date, "
+                         "end_date FROM contracts",
+    "secured_claims": "SELECT claim_id, contract_id, claim_date, claim_type, amount, status FROM claims",
+    "secured_holdings": "SELECT holding_id, customer_id, domain, product_type, amount, currency FROM holdings",
+    "remap_principals": "SELECT user_email, customer_id, domain FROM entitlements",
+})
