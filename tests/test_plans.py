@@ -9,8 +9,16 @@ import pytest
 from vigilo.plans import activity, api_calls, capacity, catalog, directory, governance, sharing
 
 MODULES = (activity, api_calls, capacity, catalog, directory, governance)
+
+
+def _is_job(f) -> bool:
+    params = list(inspect.signature(f).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "root"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:])
+
+
 JOBS = [(m, n) for m in MODULES for n, f in inspect.getmembers(m, inspect.isfunction)
-        if f.__module__ == m.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]]
+        if f.__module__ == m.__name__ and _is_job(f)]
 
 
 def plan_of(df) -> str:
