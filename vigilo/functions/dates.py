@@ -40,3 +40,24 @@ def as_timestamp(value) -> Column:
 
 def as_date(value) -> Column:
     return F.lit(str(value)[:10]).cast("date")
+
+
+def lookback(ts: str | Column, as_of, days: int, mode: str = "whole_days") -> Column:
+    """Time-window predicate relative to ``as_of`` (which replaces the wall clock).
+
+    ``whole_days``: the ``days`` whole UTC days ending the day before ``as_of``;
+    ``through_today``: from midnight min(days, 30) days back through the end of ``as_of``'s day;
+    ``rolling``: the last ``days`` x 24 hours before the instant ``as_of``.
+    Bounds are literals on the raw column, so the filter reaches the Parquet scan.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    midnight = F.to_timestamp(F.lit(str(as_of)[:10]))
+    if mode == "whole_days":
+        return (c >= midnight - F.make_interval(days=F.lit(int(days)))) & (c < midnight)
+    if mode == "through_today":
+        lo = midnight - F.make_interval(days=F.lit(min(int(days), 30)))
+        return (c >= lo) & (c < midnight + F.make_interval(days=F.lit(1)))
+    if mode == "rolling":
+        hi = F.lit(str(as_of)).cast("timestamp")
+        return (c >= hi - F.make_interval(hours=F.lit(int(days) * 24))) & (c < hi)
+    raise ValueError(f"unknown lookback mode {mode!r}")

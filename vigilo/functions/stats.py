@@ -46,3 +46,12 @@ def approx_distinct(c: Column, lg_k: int = 12) -> Column:
     The sketch ignores null and empty text, so callers pass keys that are never empty.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+
+
+def bucketize(c: Column, bounds, labels, top_label: str) -> Column:
+    """Label of the first band whose exclusive upper bound exceeds the value; null stays null."""
+    expr = None
+    for bound, label in zip(bounds, labels):
+        cond = c < F.lit(bound)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(top_label)))

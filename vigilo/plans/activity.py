@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.functions.dates import ENGLISH_DAY_COLUMNS, french_day_name
+from vigilo.functions.dates import ENGLISH_DAY_COLUMNS, french_day_name, lookback
 from vigilo.functions.stats import count_where, distinct_with_null, distinct_with_null_where, ratio
 from vigilo.functions.text import classify_operation
 from vigilo.operators.archive import ARCHIVE_FIELDS, apply_retention, archive_rows
@@ -97,12 +97,33 @@ def activity_retention(spark: SparkSession, root: str, as_of=AS_OF, days: int =
 
 def activity_window(events: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
     """Events of the ``days`` whole UTC days ending the day before ``as_of``, exact repeats once."""
-    lo = _midnight(as_of) - F.make_interval(days=F.lit(int(days)))
-    hi = _midnight(as_of)
-    kept = events.filter((F.col("creation_time") >= lo) & (F.col("creation_time") < hi))
+    kept = events.filter(lookback("creation_time", as_of, days, "whole_days"))
     return kept.select(*ACTIVITY_FIELDS).distinct()
 
 
+def normalize_activity(events: DataFrame, profile: str = "full") -> DataFrame:
+    """Project events to a layout: ``full`` (25 fields), ``archive`` (15) or ``connection`` (12, renamed).
+
+    Fields absent from the input become typed nulls.
+    """
+    cols = set(events.columns)
+
+    def field(name, dtype="string"):
+        return F.col(name) if name in cols else F.lit(None).cast(dtype).alias(name)
+
+    if profile == "full":
+        return events.select(*[field(c, "timestamp" if c == "creation_time" else "boolean" if c == "is_success"
+                                     else "string") for c in ACTIVITY_FIELDS])
+    if profile == "archive":
+        return events.select(*[field(c, "timestamp" if c == "creation_time" else "string") for c in ARCHIVE_FIELDS])
+    if profile == "connection":
+        renamed = {"event_time": "creation_time", "user": "user_id", "dataset": "dataset_name",
+                   "workspace": "workspace_name", "ip": "client_ip"}
+        return events.select(*[field(renamed.get(c, c), "timestamp" if c == "event_time" else "string").alias(c)
+                               for c in CONNECTION_FIELDS])
+    raise ValueError(f"unknown layout {profile!r}")
+
+
 def activity_window_export(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7) -> DataFrame:
     return activity_window(read_table(spark, root, "activity_events"), as_of, days)
 
@@ -129,22 +150,9 @@ def activity_events_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def connection_events(events: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
     """Connection, gateway and data-source activities from min(days, 30) days back through ``as_of``."""
-    lo = _midnight(as_of) - F.make_interval(days=F.lit(min(int(days), 30)))
-    hi = _midnight(as_of) + F.make_interval(days=F.lit(1))
     names = [n.lower() for n in CONNECTION_ACTIVITIES]
-    kept = events.filter((F.col("creation_time") >= lo) & (F.col("creation_time") < hi)
-                         & F.lower("activity").isin(names))
-    cols = set(events.columns)
-
-    def maybe(name):
-        return F.col(name) if name in cols else F.lit(None).cast("string")
-
-    return kept.select(
-        F.col("creation_time").alias("event_time"), F.col("user_id").alias("user"), "activity",
-        F.col("dataset_name").alias("dataset"), "dataset_id", F.col("workspace_name").alias("workspace"),
-        "workspace_id", maybe("gateway_id").alias("gateway_id"), maybe("datasource_type").alias("datasource_type"),
-        F.lit(None).cast("string").alias("connection_name"), F.col("client_ip").alias("ip"), "user_agent",
-    ).distinct()
+    kept = events.filter(lookback("creation_time", as_of, days, "through_today") & F.lower("activity").isin(names))
+    return normalize_activity(kept, "connection").distinct()
 
 
 def connection_audit(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30) -> DataFrame:

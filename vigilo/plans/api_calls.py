@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.functions.dates import french_day_name, french_month_name, iso_weekday
+from vigilo.functions.dates import french_day_name, french_month_name, iso_weekday, lookback
 from vigilo.functions.stats import (
     approx_distinct, approx_percentile, count_where, distinct_with_null, exact_percentile, ratio,
 )
@@ -148,9 +148,7 @@ def read_bronze(spark: SparkSession, path: str, as_of=AS_OF, keep_days: int = 36
 
 
 def calls_export(raw: DataFrame, as_of=AS_OF, days: int = 7, api_host: str = DEFAULT_API_HOST) -> DataFrame:
-    hi = F.lit(str(as_of)).cast("timestamp")
-    lo = hi - F.make_interval(hours=F.lit(int(days) * 24))
-    kept = raw.filter((F.col("time_generated") >= lo) & (F.col("time_generated") < hi))
+    kept = raw.filter(lookback("time_generated", as_of, days, "rolling"))
     t = typed_calls(kept.drop("ingested_at"))
     return t.withColumn("endpoint", normalize_endpoint("request_uri", api_host)).orderBy(F.desc("timestamp"))
 
@@ -192,10 +190,16 @@ def dim_endpoint(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOS
     return endpoint_dimension(silver_calls(spark, root, api_host), api_host)
 
 
-def calendar_of(df: DataFrame, date_col: str) -> DataFrame:
-    """Dense calendar from the first to the last date, with the model's attributes."""
+def calendar_of(df: DataFrame, date_col: str, whole_years: bool = False) -> DataFrame:
+    """Dense calendar from the first to the last date (or padded to whole years), with the model's attributes."""
     d = F.col("date")
-    return date_span(df, date_col, "date").select(
+    if whole_years:
+        span = df.agg(F.make_date(F.year(F.min(date_col)), F.lit(1), F.lit(1)).alias("lo"),
+                      F.make_date(F.year(F.max(date_col)), F.lit(12), F.lit(31)).alias("hi")).select(
+            F.explode(F.sequence("lo", "hi")).alias("date"))
+    else:
+        span = date_span(df, date_col, "date")
+    return span.select(
         "date", F.year(d).cast("int").alias("year"), F.quarter(d).cast("int").alias("quarter"),
         F.month(d).cast("int").alias("month"), F.dayofmonth(d).cast("int").alias("day"),
         F.lit(0).alias("hour"), iso_weekday(d).alias("day_of_week"),
@@ -299,12 +303,14 @@ def api_calls_star(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- gold and measures
 
 
-def gold_daily(silver: DataFrame) -> DataFrame:
+def gold_daily(silver: DataFrame, exact: bool = False) -> DataFrame:
+    """Daily gold aggregate; ``exact`` gives the interpolated P95 instead of the approximate one."""
     keys = ["call_date", "app_id", "endpoint", "endpoint_category", "http_method"]
+    p95 = exact_percentile(F.col("duration_ms"), 0.95) if exact else \
+        approx_percentile(F.col("duration_ms"), 0.95).cast("bigint")
     return silver.groupBy(*keys).agg(
         F.count("*").alias("total_calls"), count_where(F.col("is_error")).alias("error_count"),
-        F.avg("duration_ms").alias("avg_duration_ms"),
-        approx_percentile(F.col("duration_ms"), 0.95).cast("bigint").alias("p95_duration_ms"),
+        F.avg("duration_ms").alias("avg_duration_ms"), p95.alias("p95_duration_ms"),
         F.count_distinct("user_id").alias("distinct_users"))
 
 

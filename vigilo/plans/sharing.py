@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilo.functions.stats import bucketize
 from vigilo.session import run_dir
 from vigilo.sources.tables import read_table
 
@@ -199,11 +200,7 @@ def contracts_per_premium_customer(spark: SparkSession, root: str, segment: str
 
 def income_band(c: str | Column) -> Column:
     income = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for bound, label in INCOME_BANDS:
-        cond = income < F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(income.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(TOP_INCOME_BAND)))
+    return bucketize(income, [b for b, _ in INCOME_BANDS], [lab for _, lab in INCOME_BANDS], TOP_INCOME_BAND)
 
 
 def restricted_customers(customers: DataFrame) -> DataFrame:

@@ -84,3 +84,13 @@ def read_optional(spark: SparkSession, path: str, schema: StructType, fmt: str =
         if _is_missing_path(exc):
             return empty_table(spark, schema)
         raise
+
+
+def load_table(spark: SparkSession, path: str, name: str, fmt: str = "csv", sep: str = ",") -> int:
+    """Load files (CSV with a header and inferred types, or any Spark format) into a managed table,
+    replacing it, and return its row count."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", True).option("sep", sep)
+    reader.load(path).write.mode("overwrite").saveAsTable(name)
+    return spark.table(name).count()
