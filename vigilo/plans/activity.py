@@ -560,3 +560,40 @@ REFERENCE_SQL.update({
     "failed_activity_detail": FAILED_DETAIL_SQL,
     "connection_summary_by_activity": CONNECTION_BY_ACTIVITY_SQL,
 })
+
+
+def measures_by_capacity(archive: DataFrame) -> DataFrame:
+    """The activity model's measures per capacity and workspace, with a subtotal row per capacity and a
+    grand total (rollup); distinct counts and rates are recomputed at every level."""
+    from vigilo.operators.measures import Measure, summarize
+    from vigilo.plans.measures import ACTIVITY
+
+    names = ["Total Evenements", "Utilisateurs Distincts", "Datasets Utilises", "Rapports Consultes",
+             "Refresh Datasets", "Taux Succes", "% Appels Automatises"]
+    aliases = ["events", "distinct_users", "datasets_used", "reports_viewed", "refreshes", "success_rate",
+               "automated_share"]
+    level = Measure("level", lambda c: F.grouping_id())
+    out = summarize(with_time_parts(archive), [level, *names], ACTIVITY, by=["capacity_id", "workspace_id"],
+                    totals=True)
+    tag = F.when(F.col("level") == 3, F.lit("total")).when(F.col("level") == 1, F.lit("capacity")) \
+        .otherwise(F.lit("workspace"))
+    return out.select(tag.alias("level"), "capacity_id", "workspace_id",
+                      *[F.col(f"`{n}`").alias(a) for n, a in zip(names, aliases)])
+
+
+def activity_measures_by_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return measures_by_capacity(archive_events(spark, root))
+
+MEASURES_BY_CAPACITY_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, ev AS (SELECT *, {CATEGORY_SQL} AS category FROM arch)
+SELECT CASE GROUPING(capacity_id, workspace_id) WHEN 3 THEN 'total' WHEN 1 THEN 'capacity' ELSE 'workspace' END
+    AS level, capacity_id, workspace_id, count(*) AS events, {_dc('lower(user_id)')} AS distinct_users,
+  {_dc('dataset_id')} AS datasets_used,
+  coalesce(count(DISTINCT CASE WHEN category = 'Consultation' THEN report_id END)
+           + max(CASE WHEN category = 'Consultation' THEN (report_id IS NULL)::INT END), 0) AS reports_viewed,
+  count_if(category = 'Refresh') AS refreshes, count_if(is_success) / count(*) AS success_rate,
+  count_if(lower(user_type) = 'serviceprincipal') / count(*) AS automated_share
+FROM ev GROUP BY ROLLUP (capacity_id, workspace_id)
+"""
+
+REFERENCE_SQL["activity_measures_by_capacity"] = MEASURES_BY_CAPACITY_SQL

@@ -940,3 +940,40 @@ REFERENCE_SQL.update({
     "usage_matrix_ip_department": IP_DEPARTMENT_SQL,
     "api_calls_export": EXPORT_SQL,
 })
+
+
+def measures_by_category(silver: DataFrame) -> DataFrame:
+    """The model's call measures per endpoint category and HTTP method, with a subtotal row per
+    category and a grand total (rollup); every level is recomputed, so rates and distinct counts stay exact.
+
+    ``level`` tells the rows apart: method, category or total.
+    """
+    from vigilo.operators.measures import Measure, summarize
+    from vigilo.plans.measures import API_CALLS
+
+    names = ["Total API Calls", "Total Errors", "Error Rate (%)", "Distinct Applications",
+             "Distinct Users Calling API", "Avg Duration (ms)", "P95 Duration (ms)"]
+    level = Measure("level", lambda c: F.grouping_id())
+    out = summarize(silver, [level, *names], API_CALLS, by=["endpoint_category", "http_method"], totals=True)
+    aliases = ["calls", "errors", "error_rate", "distinct_apps", "distinct_users", "avg_duration_ms",
+               "p95_duration_ms"]
+    tag = F.when(F.col("level") == 3, F.lit("total")).when(F.col("level") == 1, F.lit("category")) \
+        .otherwise(F.lit("method"))
+    return out.select(tag.alias("level"), "endpoint_category", "http_method",
+                      *[F.col(f"`{n}`").alias(a) for n, a in zip(names, aliases)])
+
+
+def api_call_measures_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return measures_by_category(silver_calls(spark, root))
+
+MEASURES_BY_CATEGORY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT CASE GROUPING(endpoint_category, http_method) WHEN 3 THEN 'total' WHEN 1 THEN 'category' ELSE 'method' END
+    AS level, endpoint_category, http_method, count(*) AS calls, count_if(is_error) AS errors,
+  count_if(is_error) / count(*) AS error_rate, count(DISTINCT app_id) + max((app_id IS NULL)::INT) AS distinct_apps,
+  count(DISTINCT user_id) + max((user_id IS NULL)::INT) AS distinct_users, avg(duration_ms) AS avg_duration_ms,
+  quantile_cont(duration_ms, 0.95) AS p95_duration_ms
+FROM silver GROUP BY ROLLUP (endpoint_category, http_method)
+"""
+
+REFERENCE_SQL["api_call_measures_by_category"] = MEASURES_BY_CATEGORY_SQL
