@@ -977,3 +977,25 @@ FROM silver GROUP BY ROLLUP (endpoint_category, http_method)
 """
 
 REFERENCE_SQL["api_call_measures_by_category"] = MEASURES_BY_CATEGORY_SQL
+
+STAR_SQL = f"""
+WITH {SILVER_CTE_SQL}, apps AS ({DIM_APPLICATION_SQL}), users AS ({DIM_USER_SQL}),
+u AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(user_id) ORDER BY user_id) AS rn
+                                  FROM users) WHERE rn = 1),
+ep AS (SELECT endpoint, category FROM ({DIM_ENDPOINT_SQL})),
+cal AS (SELECT date, year_month, is_weekend FROM ({CALENDAR_SQL}))
+SELECT s.call_id, s.call_date, s.app_id, apps.app_display_name, apps.is_external AS is_external_app, s.user_id,
+  u.user_principal_name, u.department, s.endpoint, ep.category, cal.year_month, cal.is_weekend, s.status_code,
+  s.duration_ms
+FROM silver s LEFT JOIN apps ON apps.app_id = s.app_id
+LEFT JOIN u ON NOT s.is_app_only AND lower(u.user_id) = lower(s.user_id)
+LEFT JOIN ep ON ep.endpoint = s.endpoint
+LEFT JOIN cal ON cal.date = s.call_date
+"""
+
+TOP_APP_SQL = f"""
+WITH star AS ({STAR_SQL}), c AS (SELECT app_display_name, count(*) AS calls FROM star GROUP BY 1)
+SELECT app_display_name AS top_app, calls FROM c ORDER BY calls DESC, app_display_name DESC NULLS LAST LIMIT 1
+"""
+
+REFERENCE_SQL.update({"api_calls_star": STAR_SQL, "top_app_by_calls": TOP_APP_SQL})

@@ -549,3 +549,7 @@ REFERENCE_SQL.update({
     "secured_holdings": "SELECT holding_id, customer_id, domain, product_type, amount, currency FROM holdings",
     "remap_principals": "SELECT user_email, customer_id, domain FROM entitlements",
 })
+
+LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SHARING_TABLES)
+REFERENCE_SQL["load_sharing_tables"] = LOAD_COUNTS_SQL
