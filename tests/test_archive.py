@@ -68,3 +68,20 @@ def test_retention_keeps_unknown_times_and_switches_versions(spark):
     assert store.apply_retention("2026-12-01 00:00:00", 30) == 3
     assert store.current_version() == v0 + 1
     assert spark.read.parquet(f"{store.path}/v{v0}").count() == 4
+
+
+def test_bronze_appends_once_and_silver_rebuilds_from_it(spark, small_root):
+    from vigilo.plans import api_calls
+
+    raw = read_table(spark, small_root, "api_calls")
+    path = f"{shared_dir(spark)}/test-bronze-{uuid.uuid4().hex}"
+    rows = api_calls.bronze_rows(raw)
+    first, second = rows.filter(F.col("month") <= 10), rows.filter(F.col("month") > 10)
+    assert api_calls.append_bronze(first, path, "batch-1")
+    assert not api_calls.append_bronze(first, path, "batch-1")
+    assert api_calls.append_bronze(second, path, "batch-2")
+    bronze = api_calls.read_bronze(spark, path, keep_days=365)
+    assert bronze.count() == raw.count()
+    rebuilt = api_calls.silver_from_bronze(bronze)
+    direct = api_calls.silver_from_raw(raw)
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)

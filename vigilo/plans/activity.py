@@ -128,14 +128,19 @@ def activity_window_export(spark: SparkSession, root: str, as_of=AS_OF, days: in
     return activity_window(read_table(spark, root, "activity_events"), as_of, days)
 
 
-def export_activity_window(rows: DataFrame, path: str, k: int = 10) -> dict:
-    """Write the window as quoted CSV and return the top ``k`` operations and users."""
+def export_activity_window(rows: DataFrame, path: str, k: int = 10, show: bool = True) -> dict:
+    """Write the window as quoted CSV, then print and return the top ``k`` operations and users
+    (count descending, ties by value)."""
     write_csv(rows, path)
     tops = {}
     for col in ("operation", "user_id"):
         counted = rows.groupBy(col).agg(F.count("*").alias("events"))
         tops[col] = [tuple(r) for r in top_k(counted, [F.desc("events"), F.asc_nulls_last(col)], k)
                      .select(col, "events").collect()]
+        if show:
+            print(f"Top {k} by {col}:")
+            for value, events in tops[col]:
+                print(f"  {events:>8}  {value}")
     return tops
 
 

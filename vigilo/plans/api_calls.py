@@ -999,3 +999,21 @@ SELECT app_display_name AS top_app, calls FROM c ORDER BY calls DESC, app_displa
 """
 
 REFERENCE_SQL.update({"api_calls_star": STAR_SQL, "top_app_by_calls": TOP_APP_SQL})
+
+
+def silver_from_bronze(bronze: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFrame:
+    """Silver calls from the bronze table: every batch ever landed is deduplicated together."""
+    raw_like = bronze.select(
+        F.col("call_id").alias("request_id"), F.col("timestamp").alias("time_generated"), "ingested_at", "app_id",
+        "user_id", "request_uri", F.col("http_method").alias("request_method"),
+        F.col("status_code").cast("string").alias("response_status_code"),
+        F.col("duration_ms").cast("string").alias("duration_ms"), "ip_address", "user_agent", "resource_tenant_id",
+        "operation_id")
+    return silver_from_raw(raw_like, api_host)
+
+
+def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, as_of=AS_OF,
+                   api_host: str = DEFAULT_API_HOST) -> None:
+    """Overwrite the silver table from the bronze partitions kept by retention."""
+    silver = silver_from_bronze(read_bronze(spark, bronze_path, as_of), api_host)
+    silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(silver_path)

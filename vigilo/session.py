@@ -34,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     below it, so that a lost executor or a restarted driver finds the data again.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return base.rstrip("/")
