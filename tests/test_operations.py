@@ -121,3 +121,54 @@ def test_render_results(spark):
     got = {r["path"]: r["status"] for r in results.collect()}
     assert got == {"/A/R1": "OK", "/A/R2": "KO", "/A/R3": "KO", "/A/R4": "KO"}
     assert tuple(catalog.render_counts(results).first()) == (1, 3)
+
+
+def _availability_whole_history(probes, min_minutes=2.0):
+    """Brute force: one window over each server's whole probe history."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("server").orderBy("checked_at")
+    p = probes.withColumn("start", ~F.col("reachable") & F.coalesce(F.lag("reachable").over(w), F.lit(True)))
+    p = p.withColumn("run", F.sum(F.col("start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    p = p.withColumn("next_up", F.min(F.when(F.col("reachable"), F.col("checked_at"))).over(
+        w.rowsBetween(1, Window.unboundedFollowing)))
+    down = p.filter(~F.col("reachable")).groupBy("server", "run").agg(
+        F.min("checked_at").alias("s"), F.max("checked_at").alias("l"), F.min("next_up").alias("e"))
+    down = down.withColumn("m", (F.unix_micros(F.coalesce("e", "l")) - F.unix_micros("s")) / 60e6)
+    return {r["server"]: (r["n"], r["longest"]) for r in down.filter(F.col("m") > min_minutes).groupBy("server").agg(
+        F.count("*").alias("n"), F.max("m").alias("longest")).collect()}
+
+
+def test_availability_across_midnight_matches_whole_history(spark, small_root):
+    from vigilo.plans import governance
+
+    log = governance.executions(read_table(spark, small_root, "report_executions"))
+    probes = log.select(F.col("source").alias("server"), F.col("time_start").alias("checked_at"),
+                        F.coalesce(F.lower("status") == "rssuccess", F.lit(False)).alias("reachable"))
+    # Made-up probes: an outage from 23:58 to 00:05 across two days, then one spanning a whole day.
+    extra = spark.createDataFrame(
+        [("edge", dt.datetime(2026, 11, 1, 23, 56), True), ("edge", dt.datetime(2026, 11, 1, 23, 58), False),
+         ("edge", dt.datetime(2026, 11, 2, 0, 1), False), ("edge", dt.datetime(2026, 11, 2, 0, 5), True),
+         ("edge", dt.datetime(2026, 11, 3, 9, 0), False), ("edge", dt.datetime(2026, 11, 4, 9, 0), False),
+         ("edge", dt.datetime(2026, 11, 5, 9, 0), True), ("edge", dt.datetime(2026, 11, 6, 9, 0), False)],
+        "server string, checked_at timestamp, reachable boolean")
+    probes = probes.unionByName(extra)
+    got = {r["server"]: (r["outages"], r["longest_outage_minutes"])
+           for r in operations.availability(probes).collect() if r["outages"] > 0}
+    assert got == _availability_whole_history(probes)
+    assert got["edge"] == (2, 2 * 24 * 60.0)
+
+
+def test_sequence_operators_do_not_depend_on_the_slice(spark, small_root):
+    from vigilo.operators.sequences import peak_overlap, with_previous_time
+    from vigilo.plans import governance
+
+    runs = governance.refresh_runs(governance.executions(read_table(spark, small_root, "report_executions")))
+    runs = runs.filter(F.col("time_end").isNotNull())
+    by_day = sorted(map(tuple, peak_overlap(runs, "source", "time_start", "time_end").collect()))
+    by_hour = sorted(map(tuple, peak_overlap(runs, "source", "time_start", "time_end", unit="hour").collect()))
+    assert by_day == by_hour
+    cols = ["execution_id", "prev_time"]
+    a = with_previous_time(runs, "item_path", "time_start", "execution_id").select(*cols)
+    b = with_previous_time(runs, "item_path", "time_start", "execution_id", unit="hour").select(*cols)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)

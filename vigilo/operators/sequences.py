@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous_time(df: DataFrame, key: str, ts: str, tie: str, out: str = "prev_time") -> DataFrame:
-    """Add the ``ts`` of the previous row of the same key in (ts, tie) order; null for the first row."""
-    day = F.to_date(ts)
+def with_previous_time(df: DataFrame, key: str, ts: str, tie: str, out: str = "prev_time",
+                       unit: str = "day") -> DataFrame:
+    """Add the ``ts`` of the previous row of the same key in (ts, tie) order; null for the first row.
+
+    ``unit`` ("day" or "hour") is the slice each window works on; use hours for keys so hot
+    that one day of them is too much for a task.
+    """
+    day = F.date_trunc(unit, ts)
     rows = df.withColumn("__day", day)
     local = Window.partitionBy(key, "__day").orderBy(ts, tie)
     rows = rows.withColumn("__local_prev", F.lag(ts).over(local))
@@ -25,18 +30,19 @@ def with_previous_time(df: DataFrame, key: str, ts: str, tie: str, out: str = "p
     return joined.withColumn(out, F.coalesce("__local_prev", "__carry")).drop("__day", "__local_prev", "__carry")
 
 
-def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def peak_overlap(intervals: DataFrame, key: str, start: str, end: str, unit: str = "day") -> DataFrame:
     """Per key, the largest number of half-open intervals [start, end) sharing an instant, and the
     earliest instant at which it is reached.
 
     Each interval contributes +1 at its start and -1 at its end; at one instant ends
     are applied before starts, so touching intervals do not overlap.  The running sum
-    is computed per (key, day) and offset by the net change of the key's earlier days.
+    is computed per (key, day) and offset by the net change of the key's earlier days
+    (``unit="hour"`` slices by hour instead).
     """
     valid = intervals.filter(F.col(end) > F.col(start))
     events = valid.select(key, F.col(start).alias("t"), F.lit(1).alias("d")).unionByName(
         valid.select(key, F.col(end).alias("t"), F.lit(-1).alias("d")))
-    events = events.withColumn("__day", F.to_date("t"))
+    events = events.withColumn("__day", F.date_trunc(unit, "t"))
     per_day = events.groupBy(key, "__day").agg(F.sum("d").alias("__net"))
     offsets = per_day.withColumn(
         "__offset",

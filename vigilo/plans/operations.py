@@ -64,18 +64,36 @@ def availability(probes: DataFrame, key: str = "server", ts: str = "checked_at",
 
     An outage is a run of consecutive failed probes; it lasts from its first failed
     probe to the next successful one (or its last failed probe if none follows).
+    Ordered steps run per (server, day); what crosses midnight (the previous probe's
+    state, the start of an outage still open, the next day's first probe) comes from a
+    small per-(server, day) table, so a server with most of the probes is not one task.
     """
-    p = probes.select(key, ts, F.coalesce(F.col(ok), F.lit(False)).alias("up"))
-    w = Window.partitionBy(key).orderBy(ts)
-    p = p.withColumn("__start", (~F.col("up")) & F.coalesce(F.lag("up").over(w), F.lit(True)))
-    p = p.withColumn("__run", F.sum(F.col("__start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    p = p.withColumn("__next_up", F.min(F.when(F.col("up"), F.col(ts))).over(
-        w.rowsBetween(1, Window.unboundedFollowing)))
-    down = p.filter(~F.col("up")).groupBy(key, "__run").agg(
-        F.min(ts).alias("outage_start"), F.max(ts).alias("__last"), F.min("__next_up").alias("__end"))
-    down = down.withColumn("outage_end", F.coalesce("__end", "__last")).withColumn(
+    p = probes.select(key, F.col(ts).alias("t"), F.coalesce(F.col(ok), F.lit(False)).alias("up"))
+    p = p.withColumn("d", F.to_date("t"))
+    local = Window.partitionBy(key, "d").orderBy("t")
+    p = p.withColumns({"__prev_up": F.lag("up").over(local), "__next_t": F.lead("t").over(local)})
+
+    days = p.groupBy(key, "d").agg(F.max_by("up", "t").alias("last_up"), F.min("t").alias("first_t"))
+    by_day = Window.partitionBy(key).orderBy("d")
+    days = days.withColumns({"carry_up": F.lag("last_up").over(by_day),
+                             "next_day_t": F.lead("first_t").over(by_day)})
+    p = p.join(days.select(key, "d", "carry_up", "next_day_t"), [key, "d"], "left")
+    p = p.withColumn("__start", ~F.col("up") & F.coalesce("__prev_up", "carry_up", F.lit(True)))
+    p = p.withColumn("__next", F.coalesce("__next_t", "next_day_t"))
+    running = local.rowsBetween(Window.unboundedPreceding, 0)
+    p = p.withColumn("__local_start", F.max(F.when(F.col("__start"), F.col("t"))).over(running))
+
+    opened = p.groupBy(key, "d").agg(F.max_by("__local_start", "t").alias("own"), F.max_by("up", "t").alias("lu"))
+    opened = opened.withColumn("own", F.when(~F.col("lu"), F.col("own")))
+    opened = opened.withColumn("inherited", F.last("own", ignorenulls=True).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1))).select(key, "d", "inherited")
+    down = p.filter(~F.col("up")).join(opened, [key, "d"], "left")
+    down = down.withColumn("outage_start", F.coalesce("__local_start", "inherited"))
+    outages = down.groupBy(key, "outage_start").agg(
+        F.max("t").alias("__last"), F.max_by("__next", "t").alias("__after"))
+    outages = outages.withColumn("outage_end", F.coalesce("__after", "__last")).withColumn(
         "minutes", (F.unix_micros("outage_end") - F.unix_micros("outage_start")) / F.lit(60_000_000.0))
-    long = down.filter(F.col("minutes") > min_outage_minutes).groupBy(key).agg(
+    long = outages.filter(F.col("minutes") > min_outage_minutes).groupBy(key).agg(
         F.count("*").alias("outages"), F.max("minutes").alias("longest_outage_minutes"))
     share = p.groupBy(key).agg(F.count("*").alias("probes"), count_where(F.col("up")).alias("up_probes"))
     out = share.join(long, key, "left")
