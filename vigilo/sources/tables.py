@@ -6,5 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet``; Catalyst prunes columns and pushes filters into the scan."""
+    """Read ``{root}/{name}.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    All times are UTC: dates, hours and weekdays are taken in the session time zone,
+    which is set to UTC if it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
