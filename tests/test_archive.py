@@ -85,3 +85,26 @@ def test_bronze_appends_once_and_silver_rebuilds_from_it(spark, small_root):
     rebuilt = api_calls.silver_from_bronze(bronze)
     direct = api_calls.silver_from_raw(raw)
     assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_merge_does_not_shuffle_the_archive(spark, small_root):
+    from vigilo.operators.archive import merge_batch
+
+    events = read_table(spark, small_root, "activity_events")
+    store = ArchiveStore(spark, f"{shared_dir(spark)}/test-archive-{uuid.uuid4().hex}", buckets=16)
+    store.merge(events.filter(F.month("export_run") == 9))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merge_batch(store._stored(), events.filter(F.month("export_run") == 10))
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text.splitlines()
+    join = [i for i, line in enumerate(lines) if "SortMergeJoin" in line][0]
+    indent = len(lines[join]) - len(lines[join].lstrip(" +-"))
+    right = [i for i in range(join + 1, len(lines))
+             if lines[i].startswith(" " * indent + "+-")][0]
+    archive_side = "\n".join(lines[right:])
+    assert "Bucketed: true" in archive_side and "archive_" in archive_side
+    assert "Exchange" not in archive_side

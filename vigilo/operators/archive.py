@@ -8,6 +8,7 @@ to a stored table, appending only new rows.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +51,20 @@ def build_archive(events: DataFrame, as_of="2026-12-01 00:00:00", retention_days
 
 
 def merge_batch(existing: DataFrame | None, batch: DataFrame, run_col: str = "export_run") -> DataFrame:
-    """Rows of ``batch`` whose id is not yet archived (the rows to append), with all their fields.
+    """Rows of ``batch`` whose id is not yet archived (the rows to append), with all their fields
+    and the ``__key`` (lower-cased id) they are stored under.
 
     Keeping every field lets measures read the stored archive directly, with column
     pruning, instead of rebuilding it from the landed events.
     """
-    fresh = first_per_id(batch, run_col)
+    fresh = first_per_id(batch, run_col).withColumn(KEY, F.lower(F.col("id")))
     if existing is None:
         return fresh
-    known = existing.select(F.lower(F.col("id")).alias("__key"))
-    return (fresh.withColumn("__key", F.lower(F.col("id")))
-            .join(known, "__key", "left_anti").drop("__key"))
+    known = existing.select(KEY) if KEY in existing.columns else existing.select(F.lower(F.col("id")).alias(KEY))
+    return fresh.join(known, KEY, "left_anti")
+
+
+KEY = "__key"
 
 
 @dataclass
@@ -71,16 +75,23 @@ class MergeReport:
 
 
 class ArchiveStore:
-    """A stored archive: versioned data folders plus a pointer to the current one.
-
-    Appends go to the current version.  Retention writes the kept rows to a new
-    version and only then moves the pointer, so the folder being read is never
-    overwritten.  Merging the same batch twice adds nothing.
+    """A stored archive: versioned tables plus a pointer to the current one.
+
+    Each version is a Parquet table bucketed and sorted by the lower-cased id, so the
+    anti-join of an incoming batch against the archive reads one column and shuffles
+    only the batch: the archive side is already partitioned by the join key.  Appends
+    go to the current version.  Retention writes the kept rows to a new version and
+    only then moves the pointer, so the folder being read is never overwritten.
+    Merging the same batch twice adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        # At least as many buckets as shuffle partitions, so joins keep the archive's layout.
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.buckets = buckets or max(64, shuffle)
+        self._name = "archive_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
 
     def _pointer(self) -> str:
         return f"{self.path}/_current"
@@ -101,25 +112,53 @@ class ArchiveStore:
     def _data(self, version: int) -> str:
         return f"{self.path}/v{version}"
 
-    def read(self) -> DataFrame | None:
+    def _table(self, version: int) -> str:
+        return f"{self._name}_v{version}"
+
+    def _register(self, version: int) -> str:
+        """Make the version's folder known to this session's catalog as a bucketed table."""
+        name = self._table(version)
+        if not self.spark.catalog.tableExists(name):
+            schema = self.spark.read.parquet(self._data(version)).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet CLUSTERED BY (`{KEY}`) "
+                           f"SORTED BY (`{KEY}`) INTO {self.buckets} BUCKETS LOCATION '{self._data(version)}'")
+        return name
+
+    def _write(self, rows: DataFrame, version: int, mode: str) -> None:
+        name = self._table(version)
+        if mode == "append":
+            self._register(version)
+        (rows.write.mode(mode).format("parquet").option("path", self._data(version))
+         .bucketBy(self.buckets, KEY).sortBy(KEY).saveAsTable(name))
+        # The rows may come from another session (a stream's micro-batch): drop cached file listings.
+        self.spark.catalog.refreshTable(name)
+
+    def _stored(self) -> DataFrame | None:
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(self._data(version))
+        name = self._register(version)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def read(self) -> DataFrame | None:
+        stored = self._stored()
+        return None if stored is None else stored.drop(KEY)
 
     def merge(self, batch: DataFrame, run_col: str = "export_run") -> MergeReport:
         """Insert-only merge of one export batch; reports rows before, added and total."""
         version = self.current_version()
-        existing = self.read()
+        existing = self._stored()
         before = existing.count() if existing is not None else 0
         new_rows = merge_batch(existing, batch, run_col)
         if version is None:
             version = 0
-            new_rows.write.mode("append").parquet(self._data(version))
+            self._write(new_rows, version, "overwrite")
             self._set_version(version)
         else:
-            new_rows.write.mode("append").parquet(self._data(version))
-        total = self.spark.read.parquet(self._data(version)).count()
+            self._write(new_rows, version, "append")
+        total = self.spark.table(self._table(version)).count()
         return MergeReport(before=before, added=total - before, total=total)
 
     def apply_retention(self, as_of, days: int) -> int:
@@ -127,7 +166,7 @@ class ArchiveStore:
         version = self.current_version()
         if version is None or days <= 0:
             return 0 if version is None else self.read().count()
-        kept = apply_retention(self.read(), "creation_time", as_of, days)
-        kept.write.mode("overwrite").parquet(self._data(version + 1))
+        kept = apply_retention(self._stored(), "creation_time", as_of, days)
+        self._write(kept, version + 1, "overwrite")
         self._set_version(version + 1)
         return self.read().count()
