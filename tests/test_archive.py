@@ -26,6 +26,8 @@ def test_batches_fold_to_the_one_pass_archive(spark, small_root):
         reports.append(store.merge(batch))
     assert _rows(store.read()) == _rows(build_archive(events))
     assert all(r.total == r.before + r.added for r in reports)
+    assert store.compact() == build_archive(events).count()
+    assert _rows(store.read()) == _rows(build_archive(events))
     again = store.merge(events.filter(F.date_trunc("week", "export_run") == F.lit(runs[0])))
     assert again.added == 0
     assert _rows(store.read()) == _rows(build_archive(events))

@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
     python -m vigilo <module>.<job> <tables root> <output path> [--format parquet|csv|json] [--param name=value ...]
+    python -m vigilo --list
 
 Example: ``python -m vigilo activity.activity_spikes /lake/landing /lake/gold/spikes --param factor=2``.
 """
@@ -22,7 +23,31 @@ def _value(text: str):
         return text
 
 
+MODULES = ("activity", "api_calls", "directory", "capacity", "catalog", "governance", "sharing")
+
+
+def jobs() -> list[str]:
+    """Every ``module.job`` taking (spark, root) with defaults for the other parameters."""
+    import inspect
+
+    found = []
+    for module in MODULES:
+        mod = importlib.import_module(f"vigilo.plans.{module}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters.values())
+            if fn.__module__ == mod.__name__ and [p.name for p in params[:2]] == ["spark", "root"] and all(
+                    p.default is not inspect.Parameter.empty for p in params[2:]):
+                found.append(f"{module}.{name}")
+    return found
+
+
 def main(argv=None) -> None:
+    import sys
+
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["--list"]:
+        print("\n".join(jobs()))
+        return
     parser = argparse.ArgumentParser(prog="vigilo")
     parser.add_argument("job", help="module.function under vigilo.plans, for example api_calls.api_call_kpis")
     parser.add_argument("root", help="folder holding the landed tables as <name>.parquet")

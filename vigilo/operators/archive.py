@@ -170,3 +170,15 @@ class ArchiveStore:
         self._write(kept, version + 1, "overwrite")
         self._set_version(version + 1)
         return self.read().count()
+
+    def compact(self) -> int:
+        """Rewrite the current version as a new one with one sorted file per bucket, then switch to it.
+
+        Appends add files to every bucket; compacting keeps scans and merges fast.  Returns the row count.
+        """
+        version = self.current_version()
+        if version is None:
+            return 0
+        self._write(self._stored().repartition(self.buckets, KEY), version + 1, "overwrite")
+        self._set_version(version + 1)
+        return self.read().count()
