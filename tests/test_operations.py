@@ -58,6 +58,7 @@ def test_verify_checksums(spark):
             fh.write(data)
     files = operations.read_files(spark, folder, "*.bak").select(
         F.regexp_extract("path", "([^/]+)$", 1).alias("file_name"), "length", "content")
+    # A made-up manifest: one hash matches, one is of other bytes, one file is missing.
     manifest = spark.createDataFrame([
         ("a.bak", hashlib.sha256(b"alpha").hexdigest()), ("b.bak", hashlib.sha256(b"tampered").hexdigest().upper()),
         ("d.bak", "00")], "file_name string, sha256 string")

@@ -368,8 +368,6 @@ def service_principal_activity(spark: SparkSession, root: str) -> DataFrame:
     return service_principal_daily(archive_events(spark, root))
 
 
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ALL_EVENT_COLUMNS = ACTIVITY_FIELDS + ["export_run"]
@@ -520,24 +518,6 @@ SELECT lower("user") AS "user", count(*) AS activity_count,
 FROM c GROUP BY 1
 """
 
-REFERENCE_SQL = {
-    "activity_archive_merge": ARCHIVE_MERGE_SQL,
-    "activity_spikes": ACTIVITY_SPIKES_SQL,
-    "activity_daily_measures": DAILY_MEASURES_SQL,
-    "activity_day_over_day": DAY_OVER_DAY_SQL,
-    "archive_activity_measures": ARCHIVE_MEASURES_SQL,
-    "top_operations": TOP_OPERATIONS_SQL,
-    "top_users": TOP_USERS_SQL,
-    "activity_usage_by_workspace": USAGE_BY_WORKSPACE_SQL,
-    "refresh_failure_rate_by_dataset": REFRESH_BY_DATASET_SQL,
-    "usage_matrix_hour_weekday": HOUR_WEEKDAY_SQL,
-    "usage_matrix_workspace_capacity": WORKSPACE_CAPACITY_SQL,
-    "service_principal_activity": SERVICE_PRINCIPAL_SQL,
-    "activity_events_enriched": ENRICHED_SQL,
-    "activity_window_export": WINDOW_EXPORT_SQL,
-    "connection_audit": CONNECTION_AUDIT_SQL,
-    "connection_summary_by_user": CONNECTION_BY_USER_SQL,
-}
 
 RETENTION_SQL = f"""
 WITH {ARCHIVE_CTE_SQL}
@@ -560,12 +540,6 @@ SELECT lower(activity) AS activity, count(*) AS event_count,
 FROM c GROUP BY 1
 """
 
-REFERENCE_SQL.update({
-    "activity_retention": RETENTION_SQL,
-    "failed_activity_detail": FAILED_DETAIL_SQL,
-    "connection_summary_by_activity": CONNECTION_BY_ACTIVITY_SQL,
-})
-
 
 def measures_by_capacity(archive: DataFrame) -> DataFrame:
     """The activity model's measures per capacity and workspace, with a subtotal row per capacity and a
@@ -601,4 +575,27 @@ SELECT CASE GROUPING(capacity_id, workspace_id) WHEN 3 THEN 'total' WHEN 1 THEN
 FROM ev GROUP BY ROLLUP (capacity_id, workspace_id)
 """
 
-REFERENCE_SQL["activity_measures_by_capacity"] = MEASURES_BY_CAPACITY_SQL
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "activity_archive_merge": ARCHIVE_MERGE_SQL,
+    "activity_spikes": ACTIVITY_SPIKES_SQL,
+    "activity_daily_measures": DAILY_MEASURES_SQL,
+    "activity_day_over_day": DAY_OVER_DAY_SQL,
+    "archive_activity_measures": ARCHIVE_MEASURES_SQL,
+    "top_operations": TOP_OPERATIONS_SQL,
+    "top_users": TOP_USERS_SQL,
+    "activity_usage_by_workspace": USAGE_BY_WORKSPACE_SQL,
+    "refresh_failure_rate_by_dataset": REFRESH_BY_DATASET_SQL,
+    "usage_matrix_hour_weekday": HOUR_WEEKDAY_SQL,
+    "usage_matrix_workspace_capacity": WORKSPACE_CAPACITY_SQL,
+    "service_principal_activity": SERVICE_PRINCIPAL_SQL,
+    "activity_events_enriched": ENRICHED_SQL,
+    "activity_window_export": WINDOW_EXPORT_SQL,
+    "connection_audit": CONNECTION_AUDIT_SQL,
+    "connection_summary_by_user": CONNECTION_BY_USER_SQL,
+    "activity_retention": RETENTION_SQL,
+    "failed_activity_detail": FAILED_DETAIL_SQL,
+    "connection_summary_by_activity": CONNECTION_BY_ACTIVITY_SQL,
+    "activity_measures_by_capacity": MEASURES_BY_CAPACITY_SQL,
+}

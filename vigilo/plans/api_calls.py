@@ -801,24 +801,6 @@ SELECT request_id AS call_id, time_generated AS timestamp, ingested_at, app_id,
 FROM api_calls
 """
 
-REFERENCE_SQL = {
-    "api_calls_silver": SILVER_SQL,
-    "api_calls_bronze": BRONZE_SQL,
-    "endpoint_normalization": ENDPOINT_NORMALIZATION_SQL,
-    "api_call_kpis": KPIS_SQL,
-    "api_call_measures_by_app": MEASURES_BY_APP_SQL,
-    "latency_profile": LATENCY_SQL,
-    "calls_per_active_day": PER_ACTIVE_DAY_SQL,
-    "calls_trailing_totals": TRAILING_SQL,
-    "calls_period_change": PERIOD_CHANGE_SQL,
-    "calls_anomaly_score": ANOMALY_SQL,
-    "api_usage_by_category_day": BY_CATEGORY_DAY_SQL,
-    "top_endpoint_by_calls": TOP_ENDPOINT_SQL,
-    "error_call_detail": ERROR_DETAIL_SQL,
-    "dim_user": DIM_USER_SQL,
-    "calendar_dim": CALENDAR_SQL,
-}
-
 
 def export_calls(raw: DataFrame, path: str, as_of=AS_OF, days: int = 7) -> None:
     """The exported window as CSV (renamed, typed, newest first) and the raw rows as JSON Lines."""
@@ -930,17 +912,6 @@ FROM api_calls WHERE time_generated >= TIMESTAMPTZ '2026-11-24 00:00:00+00'
   AND time_generated < TIMESTAMPTZ '2026-12-01 00:00:00+00'
 """
 
-REFERENCE_SQL.update({
-    "dim_endpoint": DIM_ENDPOINT_SQL,
-    "dim_application": DIM_APPLICATION_SQL,
-    "endpoint_rankings": RANKINGS_SQL,
-    "app_governance": GOVERNANCE_SQL,
-    "security_findings": FINDINGS_SQL,
-    "threshold_alerts": ALERTS_SQL,
-    "usage_matrix_ip_department": IP_DEPARTMENT_SQL,
-    "api_calls_export": EXPORT_SQL,
-})
-
 
 def measures_by_category(silver: DataFrame) -> DataFrame:
     """The model's call measures per endpoint category and HTTP method, with a subtotal row per
@@ -976,7 +947,6 @@ SELECT CASE GROUPING(endpoint_category, http_method) WHEN 3 THEN 'total' WHEN 1
 FROM silver GROUP BY ROLLUP (endpoint_category, http_method)
 """
 
-REFERENCE_SQL["api_call_measures_by_category"] = MEASURES_BY_CATEGORY_SQL
 
 STAR_SQL = f"""
 WITH {SILVER_CTE_SQL}, apps AS ({DIM_APPLICATION_SQL}), users AS ({DIM_USER_SQL}),
@@ -998,8 +968,6 @@ WITH star AS ({STAR_SQL}), c AS (SELECT app_display_name, count(*) AS calls FROM
 SELECT app_display_name AS top_app, calls FROM c ORDER BY calls DESC, app_display_name DESC NULLS LAST LIMIT 1
 """
 
-REFERENCE_SQL.update({"api_calls_star": STAR_SQL, "top_app_by_calls": TOP_APP_SQL})
-
 
 def silver_from_bronze(bronze: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFrame:
     """Silver calls from the bronze table: every batch ever landed is deduplicated together."""
@@ -1017,3 +985,34 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, as_o
     """Overwrite the silver table from the bronze partitions kept by retention."""
     silver = silver_from_bronze(read_bronze(spark, bronze_path, as_of), api_host)
     silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(silver_path)
+
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "api_calls_silver": SILVER_SQL,
+    "api_calls_bronze": BRONZE_SQL,
+    "endpoint_normalization": ENDPOINT_NORMALIZATION_SQL,
+    "api_call_kpis": KPIS_SQL,
+    "api_call_measures_by_app": MEASURES_BY_APP_SQL,
+    "latency_profile": LATENCY_SQL,
+    "calls_per_active_day": PER_ACTIVE_DAY_SQL,
+    "calls_trailing_totals": TRAILING_SQL,
+    "calls_period_change": PERIOD_CHANGE_SQL,
+    "calls_anomaly_score": ANOMALY_SQL,
+    "api_usage_by_category_day": BY_CATEGORY_DAY_SQL,
+    "top_endpoint_by_calls": TOP_ENDPOINT_SQL,
+    "error_call_detail": ERROR_DETAIL_SQL,
+    "dim_user": DIM_USER_SQL,
+    "calendar_dim": CALENDAR_SQL,
+    "dim_endpoint": DIM_ENDPOINT_SQL,
+    "dim_application": DIM_APPLICATION_SQL,
+    "endpoint_rankings": RANKINGS_SQL,
+    "app_governance": GOVERNANCE_SQL,
+    "security_findings": FINDINGS_SQL,
+    "threshold_alerts": ALERTS_SQL,
+    "usage_matrix_ip_department": IP_DEPARTMENT_SQL,
+    "api_calls_export": EXPORT_SQL,
+    "api_call_measures_by_category": MEASURES_BY_CATEGORY_SQL,
+    "api_calls_star": STAR_SQL,
+    "top_app_by_calls": TOP_APP_SQL,
+}

@@ -190,16 +190,6 @@ SELECT count(*) AS total_refreshables, avg(refreshes_per_day) AS avg_refreshes_p
 FROM c
 """
 
-REFERENCE_SQL = {
-    "workspaces_current": WORKSPACES_SQL,
-    "items_current": ITEMS_SQL,
-    "capacities_current": CAPACITIES_SQL,
-    "refreshables_flat": REFRESHABLES_FLAT_SQL,
-    "refreshable_history": HISTORY_SQL,
-    "refresh_snapshot_delta": SNAPSHOT_DELTA_SQL,
-    "refreshable_measures": REFRESH_MEASURES_SQL,
-}
-
 
 def publish_current(df: DataFrame, table_path: str, csv_path: str | None = None) -> None:
     """Overwrite a current-state table and, optionally, its CSV export."""
@@ -230,4 +220,15 @@ SELECT (SELECT count(*) FROM w) AS total_workspaces, (SELECT count_if(coalesce(l
   (SELECT count_if(coalesce(lower(state) = 'active', false)) FROM c) AS active_capacities
 """
 
-REFERENCE_SQL["capacity_inventory_measures"] = INVENTORY_MEASURES_SQL
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "workspaces_current": WORKSPACES_SQL,
+    "items_current": ITEMS_SQL,
+    "capacities_current": CAPACITIES_SQL,
+    "refreshables_flat": REFRESHABLES_FLAT_SQL,
+    "refreshable_history": HISTORY_SQL,
+    "refresh_snapshot_delta": SNAPSHOT_DELTA_SQL,
+    "refreshable_measures": REFRESH_MEASURES_SQL,
+    "capacity_inventory_measures": INVENTORY_MEASURES_SQL,
+}

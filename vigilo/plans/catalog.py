@@ -332,16 +332,6 @@ SELECT item_id, path, replace(connect_string, '.corp.example.com', '.cloud.examp
 FROM catalog_items WHERE lower(type_name) = 'datasource'
 """
 
-REFERENCE_SQL = {
-    "catalog_inventory": CATALOG_INVENTORY_SQL,
-    "flatten_permissions": FLATTEN_PERMISSIONS_SQL,
-    "catalog_summary": CATALOG_SUMMARY_SQL,
-    "subscriptions_per_report": SUBSCRIPTIONS_PER_REPORT_SQL,
-    "failed_subscriptions": FAILED_SUBSCRIPTIONS_SQL,
-    "permission_migration_plan": PERMISSION_PLAN_SQL,
-    "report_reference_check": REFERENCE_CHECK_SQL,
-    "datasource_migration_plan": DATASOURCE_PLAN_SQL,
-}
 
 RECIPIENT_REMAP_SQL = """
 WITH s AS (SELECT path, unnest(subscriptions) AS s FROM catalog_items WHERE lower(type_name) = 'report'),
@@ -352,4 +342,16 @@ SELECT path, subscription_id, CAST(position AS INT) AS position, p.name AS name,
 FROM p WHERE upper(p.name) IN ('TO', 'CC', 'BCC')
 """
 
-REFERENCE_SQL["subscription_recipient_remap"] = RECIPIENT_REMAP_SQL
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "catalog_inventory": CATALOG_INVENTORY_SQL,
+    "flatten_permissions": _FLAT_PERMISSIONS_SQL,
+    "catalog_summary": CATALOG_SUMMARY_SQL,
+    "subscriptions_per_report": SUBSCRIPTIONS_PER_REPORT_SQL,
+    "failed_subscriptions": FAILED_SUBSCRIPTIONS_SQL,
+    "permission_migration_plan": PERMISSION_PLAN_SQL,
+    "report_reference_check": REFERENCE_CHECK_SQL,
+    "datasource_migration_plan": DATASOURCE_PLAN_SQL,
+    "subscription_recipient_remap": RECIPIENT_REMAP_SQL,
+}

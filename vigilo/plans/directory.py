@@ -133,12 +133,6 @@ SELECT r.id, r.activity_date_time, r.activity_display_name, r.category, r.operat
   END AS targets
 FROM cur"""
 
-REFERENCE_SQL = {
-    "directory_users": DIRECTORY_USERS_SQL,
-    "service_principals": SERVICE_PRINCIPALS_SQL,
-    "sign_ins_flat": SIGN_INS_SQL,
-    "directory_audits_flat": AUDITS_SQL,
-}
 
 AUDIT_SUMMARY_SQL = f"""
 WITH a AS ({AUDITS_SQL})
@@ -159,4 +153,13 @@ SELECT (SELECT count(*) FROM u) AS total_users, (SELECT count_if(coalesce(accoun
   (SELECT count(*) FROM p) AS total_service_principals
 """
 
-REFERENCE_SQL.update({"directory_audit_summary": AUDIT_SUMMARY_SQL, "directory_measures": MEASURES_SQL})
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "directory_users": DIRECTORY_USERS_SQL,
+    "service_principals": SERVICE_PRINCIPALS_SQL,
+    "sign_ins_flat": SIGN_INS_SQL,
+    "directory_audits_flat": AUDITS_SQL,
+    "directory_audit_summary": AUDIT_SUMMARY_SQL,
+    "directory_measures": MEASURES_SQL,
+}

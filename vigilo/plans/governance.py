@@ -245,15 +245,6 @@ SELECT pk.source, CAST(pk.peak AS BIGINT) AS peak_concurrency, min(lv.t) AS peak
 FROM pk JOIN lv ON lv.source = pk.source AND lv.level = pk.peak AND lv.d = 1 GROUP BY pk.source, pk.peak
 """
 
-REFERENCE_SQL = {
-    "slowest_reports": SLOWEST_SQL,
-    "failed_executions": FAILED_EXECUTIONS_SQL,
-    "refresh_kpis": REFRESH_KPIS_SQL,
-    "top_refreshed_reports": TOP_REFRESHED_SQL,
-    "interactive_refresh_abuse": ABUSE_SQL,
-    "weekly_top_interactive_users": WEEKLY_TOP_SQL,
-    "peak_refresh_concurrency": CONCURRENCY_SQL,
-}
 
 FREQUENCY_SQL = f"""
 WITH {_EXEC_SQL},
@@ -286,4 +277,16 @@ UNION ALL SELECT 'too_many_subscriptions', path, NULL, CAST(n AS DOUBLE), 10.0 F
 UNION ALL SELECT 'no_owner', path, NULL, NULL, NULL FROM reports WHERE created_by IS NULL OR trim(created_by) = ''
 """
 
-REFERENCE_SQL.update({"refresh_frequency_violations": FREQUENCY_SQL, "refresh_policy_violations": POLICY_SQL})
+
+# Reference SQL of each job, by job name.
+REFERENCE_SQL = {
+    "slowest_reports": SLOWEST_SQL,
+    "failed_executions": FAILED_EXECUTIONS_SQL,
+    "refresh_kpis": REFRESH_KPIS_SQL,
+    "top_refreshed_reports": TOP_REFRESHED_SQL,
+    "interactive_refresh_abuse": ABUSE_SQL,
+    "weekly_top_interactive_users": WEEKLY_TOP_SQL,
+    "peak_refresh_concurrency": CONCURRENCY_SQL,
+    "refresh_frequency_violations": FREQUENCY_SQL,
+    "refresh_policy_violations": POLICY_SQL,
+}

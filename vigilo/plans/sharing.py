@@ -529,6 +529,23 @@ SELECT 'admin@example.com', 'admin', (SELECT count(*) FROM customers),
   (SELECT count(*) FROM contracts), (SELECT coalesce(sum(premium), 0) FROM contracts), (SELECT count(*) FROM claims)
 """
 
+
+# With the default admin role every row is visible and nothing is hidden.
+ADMIN_VISIBLE_CUSTOMERS_SQL = "SELECT customer_id, name, region, segment FROM customers"
+ADMIN_HIDDEN_CUSTOMERS_SQL = "SELECT customer_id, segment FROM customers WHERE false"
+ADMIN_CONTRACTS_SQL = ("SELECT contract_id, customer_id, contract_type, product_label, premium, status, start_date, "
+                       "end_date FROM contracts")
+ADMIN_CLAIMS_SQL = "SELECT claim_id, contract_id, claim_date, claim_type, amount, status FROM claims"
+ADMIN_HOLDINGS_SQL = "SELECT holding_id, customer_id, domain, product_type, amount, currency FROM holdings"
+# With no mapping the entitlements come out unchanged.
+UNMAPPED_ENTITLEMENTS_SQL = "SELECT user_email, customer_id, domain FROM entitlements"
+
+
+LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SHARING_TABLES)
+
+
+# Reference SQL of each job, by job name.
 REFERENCE_SQL = {
     "insurance_measures": INSURANCE_MEASURES_SQL,
     "customers_with_open_claims": OPEN_CLAIMS_BY_TYPE_SQL,
@@ -538,18 +555,11 @@ REFERENCE_SQL = {
     "contracts_per_premium_customer": PREMIUM_CONTRACTS_SQL,
     "assets_by_customer": ASSETS_SQL,
     "persona_totals": PERSONA_TOTALS_SQL,
+    "visible_customers": ADMIN_VISIBLE_CUSTOMERS_SQL,
+    "hidden_customers": ADMIN_HIDDEN_CUSTOMERS_SQL,
+    "secured_contracts": ADMIN_CONTRACTS_SQL,
+    "secured_claims": ADMIN_CLAIMS_SQL,
+    "secured_holdings": ADMIN_HOLDINGS_SQL,
+    "remap_principals": UNMAPPED_ENTITLEMENTS_SQL,
+    "load_sharing_tables": LOAD_COUNTS_SQL,
 }
-
-REFERENCE_SQL.update({
-    "visible_customers": "SELECT customer_id, name, region, segment FROM customers",
-    "hidden_customers": "SELECT customer_id, segment FROM customers WHERE false",
-    "secured_contracts": "SELECT contract_id, customer_id, contract_type, product_label, premium, status, start_date, "
-                         "end_date FROM contracts",
-    "secured_claims": "SELECT claim_id, contract_id, claim_date, claim_type, amount, status FROM claims",
-    "secured_holdings": "SELECT holding_id, customer_id, domain, product_type, amount, currency FROM holdings",
-    "remap_principals": "SELECT user_email, customer_id, domain FROM entitlements",
-})
-
-LOAD_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SHARING_TABLES)
-REFERENCE_SQL["load_sharing_tables"] = LOAD_COUNTS_SQL
