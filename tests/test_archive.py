@@ -110,3 +110,22 @@ def test_merge_does_not_shuffle_the_archive(spark, small_root):
     archive_side = "\n".join(lines[right:])
     assert "Bucketed: true" in archive_side and "archive_" in archive_side
     assert "Exchange" not in archive_side
+
+
+def test_jobs_read_the_stored_archive_and_silver(spark, small_root):
+    from vigilo.plans import activity, api_calls
+
+    store = ArchiveStore(spark, f"{shared_dir(spark)}/test-archive-{uuid.uuid4().hex}")
+    store.merge(read_table(spark, small_root, "activity_events"))
+    for job in (activity.activity_daily_measures, activity.top_users, activity.usage_matrix_hour_weekday):
+        stored = job(spark, small_root, archive_path=store.path)
+        rebuilt = job(spark, small_root)
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
+    silver = f"{shared_dir(spark)}/test-silver-{uuid.uuid4().hex}"
+    api_calls.write_silver(spark, small_root, silver)
+    for job in (api_calls.api_call_kpis, api_calls.calls_period_change, api_calls.usage_matrix_ip_department):
+        stored = job(spark, small_root, silver_path=silver)
+        rebuilt = job(spark, small_root)
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
+    plan = api_calls.api_call_kpis(spark, small_root, silver_path=silver)._jdf.queryExecution().executedPlan()
+    assert "user_agent" not in [line for line in plan.toString().splitlines() if "ReadSchema" in line][0]

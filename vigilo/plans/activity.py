@@ -204,14 +204,16 @@ def connection_summary_by_activity(spark: SparkSession, root: str, as_of=AS_OF,
     return summary_by_activity(connection_audit(spark, root, as_of, days))
 
 
-def top_operations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    counted = archive_events(spark, root).groupBy("operation").agg(F.count("*").alias("events"))
+def top_operations(spark: SparkSession, root: str, k: int = 10, archive_path: str | None = None) -> DataFrame:
+    rows = archive_events(spark, root, archive_path=archive_path)
+    counted = rows.groupBy("operation").agg(F.count("*").alias("events"))
     return top_k(counted, [F.desc("events"), F.asc_nulls_last("operation")], k).select(
         "rank", "operation", "events")
 
 
-def top_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    counted = archive_events(spark, root).groupBy(F.lower(F.trim("user_id")).alias("user")).agg(
+def top_users(spark: SparkSession, root: str, k: int = 10, archive_path: str | None = None) -> DataFrame:
+    rows = archive_events(spark, root, archive_path=archive_path)
+    counted = rows.groupBy(F.lower(F.trim("user_id")).alias("user")).agg(
         F.count("*").alias("events"))
     return top_k(counted, [F.desc("events"), F.asc_nulls_last("user")], k).select("rank", "user", "events")
 
@@ -227,8 +229,9 @@ def archive_measures(archive: DataFrame, as_of=AS_OF) -> DataFrame:
     )
 
 
-def archive_activity_measures(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return archive_measures(archive_events(spark, root), as_of)
+def archive_activity_measures(spark: SparkSession, root: str, as_of=AS_OF,
+                              archive_path: str | None = None) -> DataFrame:
+    return archive_measures(archive_events(spark, root, archive_path=archive_path), as_of)
 
 
 def daily_measures(archive: DataFrame) -> DataFrame:
@@ -262,8 +265,8 @@ def daily_measures(archive: DataFrame) -> DataFrame:
     )
 
 
-def activity_daily_measures(spark: SparkSession, root: str) -> DataFrame:
-    return daily_measures(archive_events(spark, root))
+def activity_daily_measures(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return daily_measures(archive_events(spark, root, archive_path=archive_path))
 
 
 def daily_spikes(archive: DataFrame, factor: float = 1.5) -> DataFrame:
@@ -274,8 +277,9 @@ def daily_spikes(archive: DataFrame, factor: float = 1.5) -> DataFrame:
         "event_date", "category", "events", "moving_avg_7d", "is_spike")
 
 
-def activity_spikes(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
-    return daily_spikes(archive_events(spark, root), factor)
+def activity_spikes(spark: SparkSession, root: str, factor: float = 1.5,
+                    archive_path: str | None = None) -> DataFrame:
+    return daily_spikes(archive_events(spark, root, archive_path=archive_path), factor)
 
 
 def day_over_day(archive: DataFrame) -> DataFrame:
@@ -286,8 +290,8 @@ def day_over_day(archive: DataFrame) -> DataFrame:
                       relative_change("events", "previous_day_events").alias("change_vs_previous_day"))
 
 
-def activity_day_over_day(spark: SparkSession, root: str) -> DataFrame:
-    return day_over_day(archive_events(spark, root))
+def activity_day_over_day(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return day_over_day(archive_events(spark, root, archive_path=archive_path))
 
 
 def usage_by_workspace(archive: DataFrame) -> DataFrame:
@@ -304,8 +308,8 @@ def usage_by_workspace(archive: DataFrame) -> DataFrame:
                       ratio(F.col("__ok"), F.col("events")).alias("success_rate"))
 
 
-def activity_usage_by_workspace(spark: SparkSession, root: str) -> DataFrame:
-    return usage_by_workspace(archive_events(spark, root))
+def activity_usage_by_workspace(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return usage_by_workspace(archive_events(spark, root, archive_path=archive_path))
 
 
 def refresh_failures_by_dataset(archive: DataFrame) -> DataFrame:
@@ -315,8 +319,8 @@ def refresh_failures_by_dataset(archive: DataFrame) -> DataFrame:
     return out.withColumn("failure_rate", ratio(F.col("failed_refreshes"), F.col("refreshes")))
 
 
-def refresh_failure_rate_by_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_failures_by_dataset(archive_events(spark, root))
+def refresh_failure_rate_by_dataset(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return refresh_failures_by_dataset(archive_events(spark, root, archive_path=archive_path))
 
 
 def hour_weekday_matrix(archive: DataFrame) -> DataFrame:
@@ -330,8 +334,8 @@ def hour_weekday_matrix(archive: DataFrame) -> DataFrame:
         "hour", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ENGLISH_DAY_COLUMNS])
 
 
-def usage_matrix_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return hour_weekday_matrix(archive_events(spark, root))
+def usage_matrix_hour_weekday(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return hour_weekday_matrix(archive_events(spark, root, archive_path=archive_path))
 
 
 def workspace_capacity_matrix(archive: DataFrame) -> DataFrame:
@@ -339,8 +343,8 @@ def workspace_capacity_matrix(archive: DataFrame) -> DataFrame:
         F.count("*").alias("events"), distinct_with_null(F.lower("user_id")).alias("distinct_users"))
 
 
-def usage_matrix_workspace_capacity(spark: SparkSession, root: str) -> DataFrame:
-    return workspace_capacity_matrix(archive_events(spark, root))
+def usage_matrix_workspace_capacity(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return workspace_capacity_matrix(archive_events(spark, root, archive_path=archive_path))
 
 
 def failed_detail(archive: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
@@ -351,8 +355,9 @@ def failed_detail(archive: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
                        "client_ip").orderBy(F.desc("creation_time"), F.asc("id"))
 
 
-def failed_activity_detail(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7) -> DataFrame:
-    return failed_detail(archive_events(spark, root), as_of, days)
+def failed_activity_detail(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7,
+                           archive_path: str | None = None) -> DataFrame:
+    return failed_detail(archive_events(spark, root, archive_path=archive_path), as_of, days)
 
 
 def service_principal_daily(archive: DataFrame) -> DataFrame:
@@ -364,8 +369,8 @@ def service_principal_daily(archive: DataFrame) -> DataFrame:
     return out.withColumn("automated_share", ratio(F.col("sp_events"), F.col("events")))
 
 
-def service_principal_activity(spark: SparkSession, root: str) -> DataFrame:
-    return service_principal_daily(archive_events(spark, root))
+def service_principal_activity(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return service_principal_daily(archive_events(spark, root, archive_path=archive_path))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -560,8 +565,8 @@ def measures_by_capacity(archive: DataFrame) -> DataFrame:
                       *[F.col(f"`{n}`").alias(a) for n, a in zip(names, aliases)])
 
 
-def activity_measures_by_capacity(spark: SparkSession, root: str) -> DataFrame:
-    return measures_by_capacity(archive_events(spark, root))
+def activity_measures_by_capacity(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return measures_by_capacity(archive_events(spark, root, archive_path=archive_path))
 
 MEASURES_BY_CAPACITY_SQL = f"""
 WITH {ARCHIVE_CTE_SQL}, ev AS (SELECT *, {CATEGORY_SQL} AS category FROM arch)

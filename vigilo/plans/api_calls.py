@@ -110,8 +110,8 @@ def write_silver(spark: SparkSession, root: str, path: str, api_host: str = DEFA
     silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(path)
 
 
-def api_calls_silver(spark: SparkSession, root: str) -> DataFrame:
-    return silver_calls(spark, root)
+def api_calls_silver(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return silver_calls(spark, root, silver_path=silver_path)
 
 
 def api_calls_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -314,8 +314,8 @@ def gold_daily(silver: DataFrame, exact: bool = False) -> DataFrame:
         F.count_distinct("user_id").alias("distinct_users"))
 
 
-def api_calls_gold_daily(spark: SparkSession, root: str) -> DataFrame:
-    return gold_daily(silver_calls(spark, root))
+def api_calls_gold_daily(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return gold_daily(silver_calls(spark, root, silver_path=silver_path))
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -335,8 +335,9 @@ def rankings(silver: DataFrame, k: int = 10, min_calls: int = 1) -> DataFrame:
     return by_volume.select(*cols).unionByName(by_errors.select(*cols))
 
 
-def endpoint_rankings(spark: SparkSession, root: str, k: int = 10, min_calls: int = 1) -> DataFrame:
-    return rankings(silver_calls(spark, root), k, min_calls)
+def endpoint_rankings(spark: SparkSession, root: str, k: int = 10, min_calls: int = 1,
+                      silver_path: str | None = None) -> DataFrame:
+    return rankings(silver_calls(spark, root, silver_path=silver_path), k, min_calls)
 
 
 def governance(apps: DataFrame, silver: DataFrame, as_of=AS_OF, idle_days: int = 30,
@@ -410,8 +411,8 @@ def alerts(silver: DataFrame, p95_limit: float = 2000.0, anomaly_limit: float =
                                                                    "threshold")
 
 
-def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return alerts(silver_calls(spark, root))
+def threshold_alerts(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return alerts(silver_calls(spark, root, silver_path=silver_path))
 
 
 def ip_department(silver: DataFrame, users: DataFrame) -> DataFrame:
@@ -424,8 +425,9 @@ def ip_department(silver: DataFrame, users: DataFrame) -> DataFrame:
         F.count("*").alias("calls"), F.count_distinct("user_id").alias("distinct_users"))
 
 
-def usage_matrix_ip_department(spark: SparkSession, root: str) -> DataFrame:
-    return ip_department(silver_calls(spark, root), user_dimension(read_table(spark, root, "api_pages")))
+def usage_matrix_ip_department(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    rows = silver_calls(spark, root, silver_path=silver_path)
+    return ip_department(rows, user_dimension(read_table(spark, root, "api_pages")))
 
 
 def error_detail(silver: DataFrame, app_id: str | None = None) -> DataFrame:
@@ -436,8 +438,9 @@ def error_detail(silver: DataFrame, app_id: str | None = None) -> DataFrame:
                        "duration_ms").orderBy(F.desc("call_time"), F.asc("call_id"))
 
 
-def error_call_detail(spark: SparkSession, root: str, app_id: str | None = None) -> DataFrame:
-    return error_detail(silver_calls(spark, root), app_id)
+def error_call_detail(spark: SparkSession, root: str, app_id: str | None = None,
+                      silver_path: str | None = None) -> DataFrame:
+    return error_detail(silver_calls(spark, root, silver_path=silver_path), app_id)
 
 
 def approx_users_daily(silver: DataFrame) -> DataFrame:
@@ -445,8 +448,8 @@ def approx_users_daily(silver: DataFrame) -> DataFrame:
         F.count("*").alias("calls"), approx_distinct(F.col("user_id")).alias("approx_distinct_users"))
 
 
-def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
-    return approx_users_daily(silver_calls(spark, root))
+def approx_distinct_users_daily(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return approx_users_daily(silver_calls(spark, root, silver_path=silver_path))
 
 
 def approx_latency(silver: DataFrame) -> DataFrame:
@@ -457,8 +460,8 @@ def approx_latency(silver: DataFrame) -> DataFrame:
                       F.col("q")[1].cast("bigint").alias("p95_ms"), F.col("q")[2].cast("bigint").alias("p99_ms"))
 
 
-def api_latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx_latency(silver_calls(spark, root))
+def api_latency_percentiles_approx(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return approx_latency(silver_calls(spark, root, silver_path=silver_path))
 
 
 def call_measures(silver: DataFrame, by: list[str]) -> DataFrame:
@@ -499,8 +502,8 @@ def kpis(silver: DataFrame) -> DataFrame:
         "write_calls", "write_rate", "apps_with_errors", "apps_with_errors_share")
 
 
-def api_call_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis(silver_calls(spark, root))
+def api_call_kpis(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return kpis(silver_calls(spark, root, silver_path=silver_path))
 
 
 def measures_by_app(silver: DataFrame) -> DataFrame:
@@ -518,8 +521,8 @@ def measures_by_app(silver: DataFrame) -> DataFrame:
                       "p95_duration_ms", "distinct_users", "distinct_endpoints")
 
 
-def api_call_measures_by_app(spark: SparkSession, root: str) -> DataFrame:
-    return measures_by_app(silver_calls(spark, root))
+def api_call_measures_by_app(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return measures_by_app(silver_calls(spark, root, silver_path=silver_path))
 
 
 def latency_by_endpoint(silver: DataFrame) -> DataFrame:
@@ -530,8 +533,8 @@ def latency_by_endpoint(silver: DataFrame) -> DataFrame:
         exact_percentile(F.col("duration_ms"), 0.95).alias("p95_duration_ms"))
 
 
-def latency_profile(spark: SparkSession, root: str) -> DataFrame:
-    return latency_by_endpoint(silver_calls(spark, root))
+def latency_profile(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return latency_by_endpoint(silver_calls(spark, root, silver_path=silver_path))
 
 
 def _daily_calls(silver: DataFrame) -> DataFrame:
@@ -547,8 +550,8 @@ def period_change(silver: DataFrame) -> DataFrame:
                       relative_change("calls", "calls_prev_month").alias("mom_change"))
 
 
-def calls_period_change(spark: SparkSession, root: str) -> DataFrame:
-    return period_change(silver_calls(spark, root))
+def calls_period_change(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return period_change(silver_calls(spark, root, silver_path=silver_path))
 
 
 def trailing_totals(silver: DataFrame) -> DataFrame:
@@ -556,8 +559,8 @@ def trailing_totals(silver: DataFrame) -> DataFrame:
     return trailing_total(out, "call_date", "calls", 30, out="calls_last_30_days")
 
 
-def calls_trailing_totals(spark: SparkSession, root: str) -> DataFrame:
-    return trailing_totals(silver_calls(spark, root))
+def calls_trailing_totals(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return trailing_totals(silver_calls(spark, root, silver_path=silver_path))
 
 
 def anomaly_by_app(silver: DataFrame) -> DataFrame:
@@ -565,8 +568,8 @@ def anomaly_by_app(silver: DataFrame) -> DataFrame:
     return anomaly_score(daily, "calls", ["app_id"], avg_out="avg_daily_calls", out="anomaly_score")
 
 
-def calls_anomaly_score(spark: SparkSession, root: str) -> DataFrame:
-    return anomaly_by_app(silver_calls(spark, root))
+def calls_anomaly_score(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return anomaly_by_app(silver_calls(spark, root, silver_path=silver_path))
 
 
 def per_active_day(silver: DataFrame) -> DataFrame:
@@ -575,8 +578,8 @@ def per_active_day(silver: DataFrame) -> DataFrame:
     return out.withColumn("avg_calls_per_active_day", ratio(F.col("calls"), F.col("active_days")))
 
 
-def calls_per_active_day(spark: SparkSession, root: str) -> DataFrame:
-    return per_active_day(silver_calls(spark, root))
+def calls_per_active_day(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return per_active_day(silver_calls(spark, root, silver_path=silver_path))
 
 
 def top_app(star_rows: DataFrame) -> DataFrame:
@@ -595,8 +598,8 @@ def top_endpoint_per_category(silver: DataFrame) -> DataFrame:
     return arg_max_label(counted, ["endpoint_category"], "endpoint", "calls", "top_endpoint", "calls")
 
 
-def top_endpoint_by_calls(spark: SparkSession, root: str) -> DataFrame:
-    return top_endpoint_per_category(silver_calls(spark, root))
+def top_endpoint_by_calls(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return top_endpoint_per_category(silver_calls(spark, root, silver_path=silver_path))
 
 
 def usage_by_category_day(silver: DataFrame) -> DataFrame:
@@ -609,8 +612,8 @@ def usage_by_category_day(silver: DataFrame) -> DataFrame:
                       "distinct_users", "distinct_apps")
 
 
-def api_usage_by_category_day(spark: SparkSession, root: str) -> DataFrame:
-    return usage_by_category_day(silver_calls(spark, root))
+def api_usage_by_category_day(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return usage_by_category_day(silver_calls(spark, root, silver_path=silver_path))
 
 
 def calls_from_tabular(rows: DataFrame) -> DataFrame:
@@ -934,8 +937,8 @@ def measures_by_category(silver: DataFrame) -> DataFrame:
                       *[F.col(f"`{n}`").alias(a) for n, a in zip(names, aliases)])
 
 
-def api_call_measures_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return measures_by_category(silver_calls(spark, root))
+def api_call_measures_by_category(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return measures_by_category(silver_calls(spark, root, silver_path=silver_path))
 
 MEASURES_BY_CATEGORY_SQL = f"""
 WITH {SILVER_CTE_SQL}
