@@ -186,8 +186,9 @@ def endpoint_dimension(silver: DataFrame, api_host: str = DEFAULT_API_HOST) -> D
         "is_write_operation", "calls")
 
 
-def dim_endpoint(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOST) -> DataFrame:
-    return endpoint_dimension(silver_calls(spark, root, api_host), api_host)
+def dim_endpoint(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOST,
+                 silver_path: str | None = None) -> DataFrame:
+    return endpoint_dimension(silver_calls(spark, root, api_host, silver_path), api_host)
 
 
 def calendar_of(df: DataFrame, date_col: str, whole_years: bool = False) -> DataFrame:
@@ -288,16 +289,16 @@ def star(silver: DataFrame, apps: DataFrame, users: DataFrame, endpoints: DataFr
                       "status_code", "duration_ms")
 
 
-def star_calls(spark: SparkSession, root: str) -> DataFrame:
+def star_calls(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
     raw = read_table(spark, root, "api_calls")
     pages = read_table(spark, root, "api_pages")
-    silver = silver_from_raw(raw)
+    silver = silver_calls(spark, root, silver_path=silver_path)
     return star(silver, application_dimension(pages, home_tenant(raw)), user_dimension(pages),
                 endpoint_dimension(silver), calendar_of(raw.select(F.to_date("time_generated").alias("d")), "d"))
 
 
-def api_calls_star(spark: SparkSession, root: str) -> DataFrame:
-    return star_calls(spark, root)
+def api_calls_star(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return star_calls(spark, root, silver_path)
 
 
 # ---------------------------------------------------------------- gold and measures
@@ -360,10 +361,10 @@ def governance(apps: DataFrame, silver: DataFrame, as_of=AS_OF, idle_days: int =
 
 
 def app_governance(spark: SparkSession, root: str, as_of=AS_OF, idle_days: int = 30,
-                   error_threshold: float = 0.05) -> DataFrame:
+                   error_threshold: float = 0.05, silver_path: str | None = None) -> DataFrame:
     raw = read_table(spark, root, "api_calls")
     apps = application_dimension(read_table(spark, root, "api_pages"), home_tenant(raw))
-    return governance(apps, silver_from_raw(raw), as_of, idle_days, error_threshold)
+    return governance(apps, silver_calls(spark, root, silver_path=silver_path), as_of, idle_days, error_threshold)
 
 
 def findings(silver: DataFrame, apps: DataFrame) -> DataFrame:
@@ -384,10 +385,10 @@ def findings(silver: DataFrame, apps: DataFrame) -> DataFrame:
         count_where(F.col("status_code") == 403).alias("forbidden_403"))
 
 
-def security_findings(spark: SparkSession, root: str) -> DataFrame:
+def security_findings(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
     raw = read_table(spark, root, "api_calls")
     apps = application_dimension(read_table(spark, root, "api_pages"), home_tenant(raw))
-    return findings(silver_from_raw(raw), apps)
+    return findings(silver_calls(spark, root, silver_path=silver_path), apps)
 
 
 def app_day_metrics(silver: DataFrame) -> DataFrame:
@@ -588,8 +589,8 @@ def top_app(star_rows: DataFrame) -> DataFrame:
     return best.select(F.col("b.app_display_name").alias("top_app"), F.col("b.calls").alias("calls"))
 
 
-def top_app_by_calls(spark: SparkSession, root: str) -> DataFrame:
-    return top_app(star_calls(spark, root))
+def top_app_by_calls(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
+    return top_app(star_calls(spark, root, silver_path))
 
 
 def top_endpoint_per_category(silver: DataFrame) -> DataFrame:
