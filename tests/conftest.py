@@ -23,8 +23,11 @@ def spark():
     from vigilo.session import build_session
 
     session = build_session("vigilo-tests", master="local[4]", conf={
-        "spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4",
-        "spark.driver.memory": "4g"})
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-", dir="/tmp"),
+    })
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
