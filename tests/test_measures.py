@@ -74,3 +74,16 @@ def test_load_table_replaces_and_counts(spark, small_root):
     n = spark.read.parquet(f"{small_root}/contracts.parquet").count()
     assert load_table(spark, out, name) == n
     assert load_table(spark, out, name) == n
+
+
+def test_activity_layouts(spark, small_root):
+    from vigilo.operators.archive import ARCHIVE_FIELDS
+    from vigilo.sources.tables import read_table
+
+    events = read_table(spark, small_root, "activity_events")
+    assert activity.normalize_activity(events, "full").columns == activity.ACTIVITY_FIELDS
+    assert activity.normalize_activity(events, "archive").columns == ARCHIVE_FIELDS
+    conn = activity.normalize_activity(events.select("id", "creation_time", "user_id"), "connection")
+    assert conn.columns == activity.CONNECTION_FIELDS
+    row = conn.first()
+    assert row["event_time"] is not None and row["user"] is not None and row["gateway_id"] is None
