@@ -173,3 +173,18 @@ def test_sequence_operators_do_not_depend_on_the_slice(spark, small_root):
     a = with_previous_time(runs, "item_path", "time_start", "execution_id").select(*cols)
     b = with_previous_time(runs, "item_path", "time_start", "execution_id", unit="hour").select(*cols)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_peak_overlap_half_open_intervals(spark):
+    from vigilo.operators.sequences import peak_overlap
+
+    h = dt.timedelta(hours=1)
+    # Made-up refresh runs on two sources.
+    runs = spark.createDataFrame([
+        ("s1", T0, T0 + h), ("s1", T0 + h, T0 + 2 * h),            # touching: never two at once
+        ("s1", T0 + 3 * h, T0 + 3 * h),                              # empty: counts nowhere
+        ("s2", T0, T0 + 3 * h), ("s2", T0 + h, T0 + 2 * h), ("s2", T0 + h, T0 + 5 * h),
+        ("s2", T0 + 23 * h, T0 + 26 * h), ("s2", T0 + 24 * h, T0 + 25 * h),   # across midnight
+    ], "source string, time_start timestamp, time_end timestamp")
+    got = {r["source"]: (r["peak"], r["peak_start"]) for r in peak_overlap(runs, "source", "time_start", "time_end").collect()}
+    assert got == {"s1": (1, T0), "s2": (3, T0 + h)}
