@@ -87,3 +87,16 @@ def test_activity_layouts(spark, small_root):
     assert conn.columns == activity.CONNECTION_FIELDS
     row = conn.first()
     assert row["event_time"] is not None and row["user"] is not None and row["gateway_id"] is None
+
+
+def test_connection_summaries_on_made_up_rows(spark):
+    # Made-up connection audit rows: mixed case, a null user and repeats.
+    rows = spark.createDataFrame([
+        (None, "BindToGateway", "u@example.com"), (None, "bindtogateway", "U@EXAMPLE.COM"),
+        (None, "CreateConnection", None), (None, "BindToGateway", "a@example.com"),
+    ], "event_time timestamp, activity string, user string")
+    by_act = {r["activity"]: (r["event_count"], r["users"]) for r in activity.summary_by_activity(rows).collect()}
+    assert by_act == {"bindtogateway": (3, "a@example.com, u@example.com"), "createconnection": (1, "")}
+    by_user = [tuple(r) for r in activity.summary_by_user(rows).collect()]
+    assert by_user == [("u@example.com", 2, "bindtogateway"), ("a@example.com", 1, "bindtogateway"),
+                       (None, 1, "createconnection")]
