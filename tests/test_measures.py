@@ -100,3 +100,16 @@ def test_connection_summaries_on_made_up_rows(spark):
     by_user = [tuple(r) for r in activity.summary_by_user(rows).collect()]
     assert by_user == [("u@example.com", 2, "bindtogateway"), ("a@example.com", 1, "bindtogateway"),
                        (None, 1, "createconnection")]
+
+
+def test_snapshot_delta_uses_group_first_and_last_snapshot(spark):
+    from vigilo.plans.capacity import snapshot_delta
+
+    t1, t2, t3 = (dt.datetime(2026, 11, d) for d in (1, 2, 3))
+    # Made-up history: a counter that falls back, an item seen only at the last snapshot, a null capacity.
+    rows = spark.createDataFrame([
+        ("c1", t1, 100, 5), ("c1", t2, 120, 6), ("c1", t3, 3, 0), ("c1", t3, 40, 1),
+        (None, t1, 10, 1), (None, t2, 12, 1),
+    ], "capacity_id string, snapshot_time timestamp, refresh_count long, refresh_failures long")
+    got = {r["capacity_id"]: (r["refresh_count_delta"], r["failures_delta"]) for r in snapshot_delta(rows).collect()}
+    assert got == {"c1": (43 - 100, 1 - 5), None: (2, 0)}
