@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from vigilo.llm.learning import held_out, sample_per_class
 from vigilo.sources.tables import read_table
@@ -163,19 +164,21 @@ def train(labelled: DataFrame, vocabulary: str) -> tuple[list[str], list[str], n
     return languages, pieces, np.array(models).T.reshape(len(pieces) + 2, len(languages))
 
 
-def classify(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray]) -> DataFrame:
-    """The documents' `doc_id` with `lang_pred` and `score`, the probability of that language given the whole text.
+def classify(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray], carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns named by `carry` with `lang_pred` and `score`, the probability of that language given the whole text.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
     """
     languages, pieces, chances = model
+    given = docs.select(*[F.col(f"`{c}`") for c in carry], F.col("text").alias("_text"))
+    carried = given.drop("_text")
 
     def predict(batches):
         lattice = PieceLattice(pieces)
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 part = batch.slice(at, TOGETHER)
-                words, position, bounds = word_table(part["text"])
+                words, position, bounds = word_table(part["_text"])
                 words = words.to_pylist()
                 logs = np.zeros((len(words), len(languages)))
                 for k in range(0, len(words), WORDS_TOGETHER):
@@ -195,12 +198,20 @@ def classify(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray]) ->
                 best = total.argmax(axis=1)
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"].cast(pa.int64()), pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)]),
-                    pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"])
+                    *[part[c] for c in carry], pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)]),
+                    pa.array(np.where(known, score, 0.0))], [*carry, "lang_pred", "score"])
 
     if not languages:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        return carried.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+    schema = StructType([*carried.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return given.mapInArrow(predict, schema)
+
+
+def in_a_language(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray], least: float = 0.5) -> DataFrame:
+    """The documents whose text is in one of the learned languages with at least that probability, as they are."""
+    packed = docs.select("text", F.struct("*").alias("_doc"))
+    return (classify(packed, model, ("_doc",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+            .select("_doc.*"))
 
 
 def default_vocabulary() -> str:

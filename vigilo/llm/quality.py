@@ -19,8 +19,8 @@ from vigilo.sources.tables import read_table
 
 WORD_SLOTS = 1 << 14
 FACTORS = 8
-LEARNED_DOCS = 1500  # per label
-STEPS = 150
+LEARNED_DOCS = 1000  # per label
+STEPS = 60
 TOGETHER = 1000  # texts at a time
 
 _CLASSES = {"upper": lambda b: (b >= 65) & (b <= 90), "digit": lambda b: (b >= 48) & (b <= 57), "space": lambda b: b == 32,
@@ -46,8 +46,9 @@ def statistics(texts: pa.Array, words: np.ndarray, bounds: np.ndarray) -> np.nda
     repeated[1:] = words[1:] == words[:-1]
     repeated[bounds[:-1][counts > 0]] = False
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
-    distinct = np.unique((words >> np.uint64(24)) | (owner << np.uint64(40)))
-    kinds = np.bincount((distinct >> np.uint64(40)).astype(np.int64), minlength=len(texts))
+    ordered = np.sort((words >> np.uint64(24)) | (owner << np.uint64(40)))
+    new = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    kinds = np.bincount((ordered[new] >> np.uint64(40)).astype(np.int64), minlength=len(texts))
     return np.column_stack(
         [share(test(data), offsets, size) for test in _CLASSES.values()]
         + [np.log1p(size) / 10, np.log1p(counts) / 10, size / np.maximum(counts, 1) / 20,
@@ -115,7 +116,7 @@ class FactorisationMachine:
             slope += 1e-4 * np.column_stack([self.vectors, self.weights])
             first = 0.9 * first + 0.1 * slope
             second = 0.99 * second + 0.01 * slope ** 2
-            move = 0.03 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
+            move = 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
             self.vectors -= move[:, :FACTORS].astype(np.float32)
             self.weights -= move[:, FACTORS].astype(np.float32)
             self.bias -= float(error.sum())
@@ -133,7 +134,7 @@ def _examples(batches):
 
 
 def train(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
-    """A model from at most 1,500 documents of each label; `labels` has `doc_id` and `quality`, 0 or 1.
+    """A model from at most 1,000 documents of each label; `labels` has `doc_id` and `quality`, 0 or 1.
 
     Labels of equal id must agree; null ones don't count. Without labels every text scores 0.5.
     """

@@ -19,7 +19,6 @@ def _gamma_table(seed: int) -> np.ndarray:
 
 _R = _gamma_table(1)
 _LOG_C = np.log(_gamma_table(2))
-_BETA = ((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
 
 
 def weighted_samples(elements: np.ndarray, log_weights: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
@@ -35,18 +34,25 @@ def weighted_samples(elements: np.ndarray, log_weights: np.ndarray, bounds: np.n
     log_weights = log_weights.astype(np.float32)
     order = np.empty(len(elements), np.float32)
     level = np.empty(len(elements), np.int8)
+    low = np.uint64(0xFFFF)
     for k, seed in enumerate(seeds):
         for a in range(0, len(elements), CHUNK):
             b = min(a + CHUNK, len(elements))
             drawn = (elements[a:b] ^ seed) * seed
             drawn ^= drawn >> np.uint64(32)
             drawn *= np.uint64(0xD6E8FEB86659FD93)
-            lanes = drawn.view(np.uint16).reshape(-1, 4)
-            r = _R[lanes[:, 1]]
-            beta = _BETA[lanes[:, 2]]
-            steps = np.floor(log_weights[a:b] / r + beta)
-            order[a:b] = _LOG_C[lanes[:, 3]] - r * (steps - beta + 1)
+            r = _R.take((drawn >> np.uint64(48)).view(np.int64), mode="clip")
+            log_c = _LOG_C.take(((drawn >> np.uint64(32)) & low).view(np.int64), mode="clip")
+            beta = ((drawn >> np.uint64(16)) & low).astype(np.float32)
+            beta *= np.float32(1 / 65536)
+            steps = log_weights[a:b] / r
+            steps += beta
+            np.floor(steps, out=steps)
             level[a:b] = steps
+            steps -= beta
+            steps += np.float32(1)
+            steps *= r
+            np.subtract(log_c, steps, out=order[a:b])
         least = np.minimum.reduceat(order, starts)
         hits = np.flatnonzero(order == np.repeat(least, np.diff(bounds)[sets]))
         owner = np.searchsorted(starts, hits, "right") - 1

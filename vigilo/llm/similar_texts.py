@@ -192,6 +192,12 @@ def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
 
 
+def without_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The documents that are the first of their class; rows without an id stay."""
+    copies = staged(similar_texts(docs, least).where("NOT kept").select(F.col("doc_id").alias("_copy")), "copies")
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+
+
 def text_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents that are copies or near copies of each other, with the one to keep."""
     return similar_texts(read_table(spark, root, "documents"))
