@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigilo.operators.archive import ARCHIVE_FIELDS, ArchiveStore, apply_retention, build_archive
+from vigilo.plans import api_calls
 from vigilo.session import shared_dir
 from vigilo.sources.tables import read_table
 
@@ -73,7 +75,6 @@ def test_retention_keeps_unknown_times_and_switches_versions(spark):
 
 
 def test_bronze_appends_once_and_silver_rebuilds_from_it(spark, small_root):
-    from vigilo.plans import api_calls
 
     raw = read_table(spark, small_root, "api_calls")
     path = f"{shared_dir(spark)}/test-bronze-{uuid.uuid4().hex}"
@@ -129,3 +130,24 @@ def test_jobs_read_the_stored_archive_and_silver(spark, small_root):
         assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
     plan = api_calls.api_call_kpis(spark, small_root, silver_path=silver)._jdf.queryExecution().executedPlan()
     assert "user_agent" not in [line for line in plan.toString().splitlines() if "ReadSchema" in line][0]
+
+
+def test_archive_keeps_its_layout_in_a_session_with_other_settings(spark):
+    path = f"{shared_dir(spark)}/test-archive-{uuid.uuid4().hex}"
+    batch = spark.range(50).selectExpr("cast(id AS string) AS id", "timestamp'2026-10-01' AS creation_time", "'r1' AS export_run")
+    first = ArchiveStore(spark, path, buckets=16)
+    assert first.merge(batch).added == 50
+    spark.sql(f"DROP TABLE {first._table(0)}")  # as in a new session, which knows the files only
+    again = ArchiveStore(spark, path, buckets=5)
+    assert again.merge(batch).added == 0 and again.buckets == 16
+
+
+def test_bronze_batch_that_stopped_before_its_marker_is_not_doubled(spark, small_root):
+    from unittest import mock
+
+    path = f"{shared_dir(spark)}/test-bronze-{uuid.uuid4().hex}"
+    rows = api_calls.api_calls_bronze(spark, small_root).orderBy("call_id").limit(200)
+    with mock.patch.object(type(spark), "createDataFrame", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError):
+        api_calls.append_bronze(rows, path, "b1")
+    assert api_calls.append_bronze(rows, path, "b1")
+    assert spark.read.parquet(f"{path}/data").count() == 200

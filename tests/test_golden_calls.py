@@ -1,4 +1,4 @@
-"""Golden case: ten documented sample calls and their known measures (identities made up)."""
+"""Six calls, made up for the test, and their measures worked out by hand."""
 
 from __future__ import annotations
 
@@ -14,16 +14,12 @@ from vigilo.plans import api_calls
 GUID = "0f8fad5b-d9cb-469f-a165-70867728950e"
 HOST = "https://graph.example.com/v1.0"
 CALLS = [  # id, minute of the day, app, user, endpoint, method, status, duration
-    ("call-001", 492, "app-001", "u-alice", "/users", "GET", "200", "123"),
-    ("call-002", 495, "app-001", "u-bob", f"/users/{GUID}/messages", "GET", "200", "456"),
-    ("call-003", 500, "app-002", "u-alice", "/groups", "GET", "200", "89"),
-    ("call-004", 505, "app-002", "", "/reports/getTeamsUserActivityCounts", "GET", "200", "234"),
-    ("call-005", 541, "app-003", "u-claire", "/me/drive/root/children", "GET", "403", "67"),
-    ("call-006", 555, "app-001", "u-alice", f"/users/{GUID.upper()}", "PATCH", "204", "345"),
-    ("call-007", 570, "app-004", "u-david", f"/teams/{GUID}/channels", "GET", "200", "567"),
-    ("call-008", 605, "app-003", "u-bob", "/me/calendars", "GET", "200", "178"),
-    ("call-009", 622, "app-002", "u-claire", "/users", "GET", "401", "45"),
-    ("call-010", 645, "app-004", "", "/applications", "GET", "200", "312"),
+    ("c1", 30, "mailer", "ana", "/users", "GET", "200", "100"),
+    ("c2", 31, "mailer", "ben", f"/users/{GUID}", "GET", "404", "50"),
+    ("c3", 90, "crawler", "", "/sites", "GET", "200", "400"),
+    ("c4", 700, "crawler", "", "/sites", "POST", "201", "250"),
+    ("c5", 701, "viewer", "ana", "/users", "DELETE", "403", "80"),
+    ("c6", 1300, "viewer", "cleo", "/groups", "GET", "401", "120"),
 ]
 
 
@@ -39,22 +35,27 @@ def silver(spark):
 
 def test_headline_measures(silver):
     k = api_calls.kpis(silver).first()
-    assert (k["total_calls"], k["total_errors"], k["unauthorized_401"], k["forbidden_403"]) == (10, 2, 1, 1)
-    assert (k["write_calls"], k["app_only_calls"], k["distinct_apps"], k["distinct_endpoints"]) == (1, 2, 4, 9)
-    assert k["distinct_users"] == 5
-    assert (k["total_duration_ms"], k["max_duration_ms"]) == (2416, 567)
-    assert k["avg_duration_ms"] == pytest.approx(241.6)
-    assert k["p95_duration_ms"] == pytest.approx(517.05)
-    assert k["apps_with_errors_share"] == pytest.approx(0.5)
+    assert (k["total_calls"], k["total_errors"], k["unauthorized_401"], k["forbidden_403"]) == (6, 3, 1, 1)
+    assert (k["write_calls"], k["app_only_calls"], k["distinct_apps"], k["distinct_endpoints"]) == (2, 2, 3, 4)
+    assert k["distinct_users"] == 4
+    assert (k["total_duration_ms"], k["max_duration_ms"]) == (1000, 400)
+    assert k["avg_duration_ms"] == pytest.approx(1000 / 6)
+    assert k["p95_duration_ms"] == pytest.approx(362.5)  # three quarters of the way from 250 to 400
+    assert k["apps_with_errors_share"] == pytest.approx(2 / 3)
+
+
+def test_counts_over_no_calls_are_zero(silver):
+    k = api_calls.kpis(silver.limit(0)).first()
+    assert (k["total_calls"], k["distinct_apps"], k["distinct_users"], k["distinct_endpoints"]) == (0, 0, 0, 0)
 
 
 def test_approximate_p95_is_a_sample_value(silver):
-    assert silver.agg(approx_percentile(F.col("duration_ms"), 0.95)).first()[0] == 567
+    assert silver.agg(approx_percentile(F.col("duration_ms"), 0.95)).first()[0] == 400
 
 
 def test_top_endpoint_and_tied_apps(silver):
     endpoints = silver.groupBy("endpoint").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "endpoint").first()
-    assert (endpoints["endpoint"], endpoints["n"]) == ("/users", 2)
+    assert (endpoints["endpoint"], endpoints["n"]) == ("/sites", 2)
     per_app = silver.groupBy(F.lit(1).alias("g"), "app_id").agg(F.count("*").alias("n"))
     top = arg_max_label(per_app, ["g"], "app_id", "n", "top_app", "calls").first()
-    assert (top["top_app"], top["calls"]) == ("app-002", 3)
+    assert (top["top_app"], top["calls"]) == ("viewer", 2)

@@ -12,8 +12,8 @@ def count_where(cond: Column) -> Column:
 
 
 def distinct_with_null(c: Column) -> Column:
-    """Exact distinct count in which null is one more value."""
-    return (F.count_distinct(c) + F.max(c.isNull().cast("int"))).cast("bigint")
+    """Exact distinct count in which null is one more value; 0 over no rows."""
+    return (F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))).cast("bigint")
 
 
 def distinct_with_null_where(c: Column, cond: Column) -> Column:

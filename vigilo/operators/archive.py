@@ -75,13 +75,13 @@ class MergeReport:
 
 
 class ArchiveStore:
-    """A stored archive: versioned tables plus a pointer to the current one.
+    """A stored archive: versioned tables, each with a marker once it is complete.
 
     Each version is a Parquet table bucketed and sorted by the lower-cased id, so the
     anti-join of an incoming batch against the archive reads one column and shuffles
     only the batch: the archive side is already partitioned by the join key.  Appends
     go to the current version.  Retention writes the kept rows to a new version and
-    only then moves the pointer, so the folder being read is never overwritten.
+    only then its marker, so the folder being read is never overwritten.
     Merging the same batch twice adds nothing.
     """
 
@@ -93,21 +93,23 @@ class ArchiveStore:
         self.buckets = buckets or max(64, shuffle)
         self._name = "archive_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
-
     def current_version(self) -> int | None:
+        """The newest complete version; its marker also says how many buckets it has."""
         try:
-            rows = self.spark.read.text(self._pointer()).collect()
-        except Exception as exc:  # the pointer is absent before the first merge
+            rows = self.spark.read.text(f"{self.path}/versions/*").collect()
+        except Exception as exc:  # there are no markers before the first merge
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return int(rows[0][0]) if rows else None
+        if not rows:
+            return None
+        version, self.buckets = max(tuple(map(int, r[0].split())) for r in rows)
+        return version
 
     def _set_version(self, version: int) -> None:
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self._pointer())
+        """Every version has a marker of its own, so a write that stops never harms an older one."""
+        self.spark.createDataFrame([(f"{version} {self.buckets}",)], "value string").coalesce(1).write.mode(
+            "overwrite").text(f"{self.path}/versions/{version}")
 
     def _data(self, version: int) -> str:
         return f"{self.path}/v{version}"
@@ -129,7 +131,7 @@ class ArchiveStore:
         name = self._table(version)
         if mode == "append":
             self._register(version)
-        (rows.write.mode(mode).format("parquet").option("path", self._data(version))
+        (rows.repartition(self.buckets, KEY).write.mode(mode).format("parquet").option("path", self._data(version))
          .bucketBy(self.buckets, KEY).sortBy(KEY).saveAsTable(name))
         # The rows may come from another session (a stream's micro-batch): drop cached file listings.
         self.spark.catalog.refreshTable(name)
@@ -179,6 +181,6 @@ class ArchiveStore:
         version = self.current_version()
         if version is None:
             return 0
-        self._write(self._stored().repartition(self.buckets, KEY), version + 1, "overwrite")
+        self._write(self._stored(), version + 1, "overwrite")
         self._set_version(version + 1)
         return self.read().count()

@@ -213,7 +213,7 @@ def top_operations(spark: SparkSession, root: str, k: int = 10, archive_path: st
 
 def top_users(spark: SparkSession, root: str, k: int = 10, archive_path: str | None = None) -> DataFrame:
     rows = archive_events(spark, root, archive_path=archive_path)
-    counted = rows.groupBy(F.lower(F.trim("user_id")).alias("user")).agg(
+    counted = rows.groupBy(F.lower(F.regexp_replace("user_id", r"^\s+|\s+$", "")).alias("user")).agg(
         F.count("*").alias("events"))
     return top_k(counted, [F.desc("events"), F.asc_nulls_last("user")], k).select("rank", "user", "events")
 

@@ -53,6 +53,9 @@ def typed_calls(raw: DataFrame) -> DataFrame:
     )
 
 
+WRITERS_PER_DAY = 8  # tasks that write one day's calls
+
+
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Raw rows typed, repeats kept, with the UTC year, month and day partition columns."""
     t = typed_calls(raw)
@@ -107,7 +110,8 @@ def silver_calls(spark: SparkSession, root: str, api_host: str = DEFAULT_API_HOS
 def write_silver(spark: SparkSession, root: str, path: str, api_host: str = DEFAULT_API_HOST) -> None:
     """Overwrite the silver table from all landed calls (deduplicated across every batch)."""
     silver = silver_from_raw(read_table(spark, root, "api_calls"), api_host)
-    silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(path)
+    spread = F.pmod(F.xxhash64("call_id"), F.lit(WRITERS_PER_DAY))
+    silver.repartition("call_date", spread).write.mode("overwrite").partitionBy("call_date").parquet(path)
 
 
 def api_calls_silver(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
@@ -122,8 +126,9 @@ def append_bronze(rows: DataFrame, path: str, batch_id: str) -> bool:
     """Append one arrival batch to the bronze table, partitioned by year, month and day.
 
     Rows are ordered by app and time inside each partition so that scans on an app
-    and a time range read few row groups.  A marker written after the append makes
-    a re-run of the same batch a no-op; returns whether rows were appended.
+    and a time range read few row groups.  A marker written after the rows makes a
+    re-run of the same batch a no-op; returns whether rows were written.  The batch is
+    a partition of its own, so a run that stopped before its marker is overwritten.
     """
     spark = rows.sparkSession
     marker = f"{path.rstrip('/')}/_batches/{batch_id}"
@@ -133,15 +138,18 @@ def append_bronze(rows: DataFrame, path: str, batch_id: str) -> bool:
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    (rows.repartition("year", "month", "day").sortWithinPartitions("app_id", "timestamp")
-     .write.mode("append").partitionBy("year", "month", "day").parquet(f"{path.rstrip('/')}/data"))
+    spread = F.pmod(F.xxhash64("call_id"), F.lit(WRITERS_PER_DAY))
+    (rows.withColumn("batch", F.lit(batch_id)).repartition("year", "month", "day", spread)
+     .sortWithinPartitions("app_id", "timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month", "day", "batch").parquet(f"{path.rstrip('/')}/data"))
     spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
     return True
 
 
 def read_bronze(spark: SparkSession, path: str, as_of=AS_OF, keep_days: int = 365) -> DataFrame:
     """Bronze rows of the last ``keep_days`` days; the date filter prunes whole partitions."""
-    df = spark.read.parquet(f"{path.rstrip('/')}/data")
+    df = spark.read.parquet(f"{path.rstrip('/')}/data").drop("batch")
     cutoff = F.to_date(F.lit(str(as_of)[:10])) - F.make_interval(days=F.lit(keep_days))
     part_date = F.make_date("year", "month", "day")
     return df.filter(part_date >= F.to_date(cutoff))
@@ -988,7 +996,8 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, as_o
                    api_host: str = DEFAULT_API_HOST) -> None:
     """Overwrite the silver table from the bronze partitions kept by retention."""
     silver = silver_from_bronze(read_bronze(spark, bronze_path, as_of), api_host)
-    silver.repartition("call_date").write.mode("overwrite").partitionBy("call_date").parquet(silver_path)
+    spread = F.pmod(F.xxhash64("call_id"), F.lit(WRITERS_PER_DAY))
+    silver.repartition("call_date", spread).write.mode("overwrite").partitionBy("call_date").parquet(silver_path)
 
 
 # Reference SQL of each job, by job name.

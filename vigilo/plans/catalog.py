@@ -237,6 +237,11 @@ def render_counts(results: DataFrame) -> DataFrame:
                        count_where(F.col("status") == "KO").alias("ko"))
 
 
+def with_counts(results: DataFrame) -> DataFrame:
+    """The results with the numbers of OK and KO renders on every row."""
+    return results.crossJoin(F.broadcast(render_counts(results).toDF("ok_count", "ko_count")))
+
+
 def reconcile(source: DataFrame, target: DataFrame, key: str = "path",
               compare: Sequence[str] = ("type_name", "name", "size", "modified_date")) -> DataFrame:
     """Counts per item type on both sides, and the items missing on one side or differing.

@@ -6,7 +6,7 @@ request type Refresh, interactive runs Interactive (both ignoring case).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.functions.stats import count_where, exact_percentile, ratio
@@ -30,8 +30,14 @@ def executions(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["execution_id"])
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame:
-    return executions(read_table(spark, root, "report_executions"))
+def _log(spark: SparkSession, root: str, kept: Column | None = None) -> DataFrame:
+    """The execution log, or the part that ``kept`` selects; copies are equal, so the filter comes first."""
+    log = read_table(spark, root, "report_executions")
+    return executions(log if kept is None else log.filter(kept))
+
+
+def _since(as_of, **span: int) -> Column:
+    return F.lit(str(as_of)).cast("timestamp") - F.make_interval(**{unit: F.lit(int(n)) for unit, n in span.items()})
 
 
 def _of_type(name: str):
@@ -47,19 +53,17 @@ def _failed():
 
 
 def slowest(log: DataFrame, as_of=AS_OF, days: int = 30, k: int = 20) -> DataFrame:
-    lo = F.lit(str(as_of)).cast("timestamp") - F.make_interval(days=F.lit(int(days)))
-    per = log.filter(F.col("time_start") > lo).groupBy("item_path").agg(
+    per = log.filter(F.col("time_start") > _since(as_of, days=days)).groupBy("item_path").agg(
         F.avg(total_ms().cast("double")).alias("avg_ms"), F.count("*").alias("runs"))
     return top_k(per, [F.desc("avg_ms"), F.asc("item_path")], k).select("rank", "item_path", "avg_ms", "runs")
 
 
 def slowest_reports(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30, k: int = 20) -> DataFrame:
-    return slowest(_log(spark, root), as_of, days, k)
+    return slowest(_log(spark, root, F.col("time_start") > _since(as_of, days=days)), as_of, days, k)
 
 
 def failed(log: DataFrame, as_of=AS_OF) -> DataFrame:
-    lo = F.lit(str(as_of)).cast("timestamp") - F.make_interval(hours=F.lit(24))
-    kept = log.filter((F.col("time_start") >= lo) & F.col("status").isNotNull()
+    kept = log.filter((F.col("time_start") >= _since(as_of, hours=24)) & F.col("status").isNotNull()
                       & (F.lower("status") != "rssuccess"))
     return kept.select("execution_id", "item_path", "user_name", "time_start", "time_data_retrieval",
                        "time_processing", "time_rendering", "status", "byte_count", "row_count").orderBy(
@@ -67,7 +71,7 @@ def failed(log: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def failed_executions(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return failed(_log(spark, root), as_of)
+    return failed(_log(spark, root, F.col("time_start") >= _since(as_of, hours=24)), as_of)
 
 
 def refresh_runs(log: DataFrame) -> DataFrame:

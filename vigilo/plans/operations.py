@@ -46,13 +46,19 @@ def classify_portals(hosts: DataFrame, responses: DataFrame) -> DataFrame:
     """Match candidates to recorded responses (url, http_status, body).
 
     A host is a likely portal when some candidate answered (status below 400) with a
-    body mentioning the report server.  One row per host and candidate URL.
+    body mentioning the report server.  One row per host and candidate URL: of several
+    responses to one URL, a reachable one that mentions the report server counts first.
     """
     cands = portal_candidates(hosts)
-    resp = responses.select(F.lower(F.regexp_replace("url", "/+$", "")).alias("__u"), "http_status", "body")
+    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
+    named = F.coalesce(F.col("body").rlike(PORTAL_PATTERN), F.lit(False))
+    best = F.max_by(F.struct("http_status", named.alias("named")),
+                    F.struct(answered & named, answered, named, -F.col("http_status")))
+    resp = (responses.groupBy(F.lower(F.regexp_replace("url", "/+$", "")).alias("__u")).agg(best.alias("r"))
+            .select("__u", "r.http_status", "r.named"))
     joined = cands.join(resp, F.lower(cands["url"]) == resp["__u"], "left").drop("__u")
     reachable = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    title = F.coalesce(F.col("body").rlike(PORTAL_PATTERN), F.lit(False))
+    title = F.coalesce(F.col("named"), F.lit(False))
     rows = joined.select("host", "url", "http_status", reachable.alias("reachable"), title.alias("title_match"))
     likely = rows.groupBy("host").agg(F.bool_or(F.col("reachable") & F.col("title_match")).alias("is_likely_portal"))
     return rows.join(likely, "host")

@@ -352,7 +352,10 @@ def persona_totals_of(t: Tables) -> DataFrame:
     for role, kw in (("insurance", {"deny_accounts": True}), ("wealth", {"no_accounts": True})):
         keys = visible_keys(t, None, [role])
         tot = _totals(facts.join(keys, "customer_id", "left_semi").withColumn("role", F.lit(role)), ["role"], **kw)
-        parts.append(people.filter(F.col("role") == role).join(tot, "role", "left").select(*cols))
+        denied = ("accounts", "total_balance") if role == "insurance" else ()
+        parts.append(people.filter(F.col("role") == role).join(tot, "role", "left").select("principal", "role", *[
+            F.col(c) if c in denied else F.coalesce(F.col(c), F.lit(0)).cast("double" if c in money else "bigint").alias(c)
+            for c in cols[2:]]))
     hold = t.holdings.filter(F.lower("domain") == "bank").agg(
         F.count("*").alias("a"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("b"))
     con = t.contracts.agg(F.count("*").alias("c"), F.coalesce(F.sum("premium"), F.lit(0.0)).alias("p"))

@@ -21,7 +21,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     if single_file:
         flat = flat.coalesce(1)
     (flat.write.mode("overwrite").option("header", True).option("sep", sep).option("quoteAll", True)
-     .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -23,6 +23,10 @@ from vigilo.plans.api_calls import RAW_FIELDS, SILVER_FIELDS, silver_columns
 from vigilo.sources.files import read_optional
 
 
+LATE_DAYS = 3  # calls may arrive this long after their event time, in every stream
+LATE = f"{LATE_DAYS} days"
+
+
 def _read_mark(spark: SparkSession, path: str):
     marks = read_optional(spark, path, StructType.fromJson({"type": "struct", "fields": [
         {"name": "max_event_time", "type": "timestamp", "nullable": True, "metadata": {}}]}))
@@ -40,11 +44,12 @@ def silver_batch(batch: DataFrame, silver_path: str, state_path: str, delay_days
     if seen is not None:
         horizon = F.lit(seen).cast("timestamp") - F.make_interval(secs=F.lit(float(delay_days) * 86400.0))
         first = first.filter(F.col("time_generated") >= horizon)
-        existing = read_optional(spark, silver_path, _silver_schema(spark, api_host))
+    # A batch that is replayed after a stop finds its own rows, even if no event time was recorded yet.
+    stored = read_optional(spark, silver_path, _silver_schema(spark, api_host))
+    if seen is not None:
         # Only partitions inside the watermark can hold an id that is still deduplicated.
-        recent = existing.filter(F.col("call_date") >= F.to_date(horizon)).select(
-            F.col("call_id").alias("request_id"))
-        first = first.join(recent, "request_id", "left_anti")
+        stored = stored.filter(F.col("call_date") >= F.to_date(horizon))
+    first = first.join(stored.select(F.col("call_id").alias("request_id")), "request_id", "left_anti")
     rows = silver_columns(first, api_host).select(*SILVER_FIELDS)
     rows.write.mode("append").partitionBy("call_date").parquet(silver_path)
     if batch_max is not None and (seen is None or batch_max > seen):
@@ -58,7 +63,7 @@ def _silver_schema(spark: SparkSession, api_host: str) -> StructType:
 
 
 def run_silver_stream(spark: SparkSession, landing: str, schema: StructType, silver_path: str, checkpoint: str,
-                      delay_days: float = 3.0, max_files_per_trigger: int = 200,
+                      delay_days: float = LATE_DAYS, max_files_per_trigger: int = 200,
                       api_host: str = DEFAULT_API_HOST) -> DataFrame:
     """Process the landed raw-call files available now; returns the silver table."""
     state_path = f"{checkpoint.rstrip('/')}/_event_time"
@@ -83,7 +88,7 @@ def _watermarked(silver_stream: DataFrame, delay: str) -> DataFrame:
     return silver_stream.withWatermark("call_time", delay)
 
 
-def gold_stream(silver_stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def gold_stream(silver_stream: DataFrame, delay: str = LATE) -> DataFrame:
     calls = _watermarked(silver_stream, delay)
     agg = calls.groupBy(F.window("call_time", "1 day"), "app_id", "endpoint_category").agg(
         F.count("call_id").alias("calls"), count_where(F.col("is_error")).alias("error_count"),
@@ -94,7 +99,7 @@ def gold_stream(silver_stream: DataFrame, delay: str = "1 day") -> DataFrame:
         "avg_duration_ms", "approx_distinct_users")
 
 
-def error_rate_alert_stream(silver_stream: DataFrame, threshold: float = 0.05, delay: str = "1 day") -> DataFrame:
+def error_rate_alert_stream(silver_stream: DataFrame, threshold: float = 0.05, delay: str = LATE) -> DataFrame:
     calls = _watermarked(silver_stream, delay)
     agg = calls.groupBy(F.window("call_time", "1 day"), "app_id").agg(
         F.count("call_id").alias("calls"), count_where(F.col("is_error")).alias("errors"))
