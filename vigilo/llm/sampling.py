@@ -29,6 +29,8 @@ def weighted_samples(elements: np.ndarray, log_weights: np.ndarray, bounds: np.n
     """
     sets = np.flatnonzero(np.diff(bounds))
     out = np.zeros((len(bounds) - 1, count), np.uint64)
+    if not len(sets):
+        return out
     seeds = mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
     starts = bounds[:-1][sets]
     log_weights = log_weights.astype(np.float32)
