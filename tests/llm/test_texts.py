@@ -30,6 +30,15 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert found == {10: (10, True), 11: (10, False), 12: (10, False), 13: (13, True), 14: (14, True), 15: (14, False), 16: (16, True)}
 
 
+def test_an_id_with_two_texts_links_the_neighbours_of_both(spark):
+    def near(prefix: str, changed: int) -> str:
+        return " ".join("changed" if k == changed else f"{prefix}{k}" for k in range(200))
+
+    rows = [(7, near("a", -1)), (7, near("b", -1)), (8, near("a", 100)), (9, near("b", 50)), (10, near("c", -1))]
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {7: 7, 8: 7, 9: 7, 10: 10}
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity():
     both, left, right = (np.arange(a, b, dtype=np.uint64) * np.uint64(977) for a, b in ((0, 300), (300, 360), (360, 400)))
     sets = np.concatenate([both, left, both, right])

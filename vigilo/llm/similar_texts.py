@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.llm.components import connected_components
@@ -28,6 +28,7 @@ SLOT_BITS = 18  # document frequencies are counted in 2**18 hashed slots
 SMOOTHING = 0.05  # share of the corpus added to every document frequency
 BLOCK = 512  # texts compared as one block, about
 TOGETHER = 1000  # documents hashed at a time
+MARK_BITS = 26  # candidates are marked in a table of 2**26 bits, 8 MB
 
 
 def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +80,13 @@ def slot_weights(docs: DataFrame) -> np.ndarray:
     return np.log1p(1 / (share + SMOOTHING)) / np.log1p(1 / SMOOTHING)
 
 
+def _digests(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of all shingles of each text, in any order."""
+    sums = np.zeros(len(elements) + 1, np.uint64)
+    np.cumsum(mix(elements.astype(np.uint64) + np.uint64(1)), out=sums[1:])
+    return (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+
+
 def _sketch(weights: np.ndarray):
     log_weights = np.log(weights)
 
@@ -90,19 +98,46 @@ def _sketch(weights: np.ndarray):
             bands = np.zeros((len(part), BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(31) + samples[:, row::ROWS] + np.uint64(row))
-            sums = np.concatenate([[0], np.cumsum(mix(elements.astype(np.uint64) + np.uint64(1)), dtype=np.uint64)])
-            digest = sums[bounds[1:]] - sums[bounds[:-1]]
             bands += np.arange(BANDS, dtype=np.uint64)
             offsets = pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32())
-            data = elements.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"].cast(pa.int64()), pa.array(digest.view(np.int64)), pa.array(np.diff(bounds), pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())),
-                pa.array([data[4 * a:4 * b] for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                ["doc_id", "digest", "shingles", "bands", "elements"])
+                part["doc_id"].cast(pa.int64()), pa.array(_digests(elements, bounds)), pa.array(np.diff(bounds), pa.int64()),
+                pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))],
+                ["doc_id", "digest", "shingles", "bands"])
     return sketch
 
 
+def _mark(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << MARK_BITS))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bit for every hashed doc_id of a table, packed into bytes; its size doesn't depend on the table."""
+    place = _mark("doc_id") + 1  # the bitmap functions count from one
+    packed = (ids.groupBy((F.bitmap_bucket_number(place) - 1).alias("row"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
+    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
+    for row, bits in zip(packed["row"].to_pylist(), packed["bits"].to_pylist()):
+        marks[row] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _marked_elements(marks: np.ndarray):
+    """The shingles of the documents that are marked, and of a few others that share a bit with one."""
+    def pick(batches):
+        for part in _parts(batches):
+            place = part["mark"].to_numpy()
+            part = part.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
+            if len(part):
+                elements, bounds = _elements(part["text"])
+                data = elements.astype("<u4").tobytes()
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"].cast(pa.int64()), pa.array(_digests(elements, bounds)),
+                    pa.array([data[4 * a:4 * b] for a, b in zip(bounds, bounds[1:])], pa.binary())],
+                    ["doc_id", "digest", "elements"])
+    return pick
+
+
 def _similarities(left: list[np.ndarray], right: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of every text of the one list with every text of the other.
 
@@ -162,27 +197,31 @@ def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
     `kept` marks that document. Texts without words, null ones too, are classes of their own. Rows that repeat a doc_id
     are one document, in the class of the least of its texts' classes; rows without an id are left out.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     weights = slot_weights(docs)
     sketches = staged(docs.mapInArrow(
-        _sketch(weights), "doc_id long, digest long, shingles long, bands array<long>, elements binary"), "sketches")
+        _sketch(weights), "doc_id long, digest long, shingles long, bands array<long>"), "sketches")
     equal = F.struct("digest", "shingles")
     texts = staged(sketches.where("shingles > 0").groupBy(equal.alias("text")).agg(F.min("doc_id").alias("first")), "texts")
     members = sketches.where("shingles > 0").select("doc_id", equal.alias("text")).join(texts, "text").select("doc_id", "first")
     # Bands that hold the same texts would repeat the same comparisons: one of them is enough.
     banded = (sketches.join(texts, (F.col("first") == F.col("doc_id")) & (F.col("text") == equal), "left_semi")
-              .dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band")))
+              .dropDuplicates(["doc_id", "digest"]).select("doc_id", "digest", F.explode("bands").alias("band")))
     banded = staged(banded, "bands")
-    bands = (banded.groupBy("band").agg(F.count("*").alias("held"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+    bands = (banded.groupBy("band").agg(F.count("*").alias("held"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("who"))
              .where("held > 1").groupBy("held", "who").agg(F.min("band").alias("band"))
              .select("band", F.ceil(F.col("held") / BLOCK).alias("blocks")))
     placed = (banded.join(bands, "band")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+              .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
               .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("doc_id", "band", "block", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second")))
+              .select("doc_id", "digest", "band", "block", F.least("block", "with").alias("first"),
+                      F.greatest("block", "with").alias("second")))
     placed = staged(placed, "comparisons")
-    links = (sketches.select("doc_id", "elements").join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).join(placed, "doc_id").groupBy("band", "first", "second")
+    # Only the texts that have a comparison ahead go through the shuffle.
+    candidates = (docs.withColumn("mark", _mark("doc_id"))
+                  .mapInArrow(_marked_elements(_marks(placed)), "doc_id long, digest long, elements binary"))
+    links = (candidates.join(placed.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_semi")
+             .dropDuplicates(["doc_id", "digest"]).join(placed, ["doc_id", "digest"]).groupBy("band", "first", "second")
              .applyInPandas(_compare(weights, least), "node long, other long"))
     # A document that stands with several texts links them.
     same = members.where("doc_id != first").toDF("node", "other")
