@@ -28,6 +28,7 @@ INDEX_BLOCK = 8192  # vectors per block of the index, about
 QUERY_BLOCK = 2048  # queries per block, about
 WINDOW = 1.0  # half width of a window, per unit of radius
 FIRST_RADIUS, GROWTH, LAST_RADIUS = 0.25, 1.15, 2.0  # of unit vectors; no two are further apart than 2
+RADII = np.append(FIRST_RADIUS * GROWTH ** np.arange(np.ceil(np.log(LAST_RADIUS / FIRST_RADIUS) / np.log(GROWTH))), LAST_RADIUS)
 
 
 def needed_collisions(lines: int, recall: float) -> int:
@@ -52,34 +53,38 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
         self.needed = needed_collisions(lines, recall)
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """Ids and cosines of the k nearest vectors found, nearest first, ties to the smaller id."""
-        centres = self.directions @ query
-        low = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centres)])
-        high = low.copy()
+    def nearest(self, query_ids: list[int], queries: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+        """Query id, id and cosine of the k nearest vectors found for each query, nearest first, ties to the smaller id."""
+        centres = self.directions @ queries.T
+        wide = np.append(WINDOW * RADII[:-1], np.inf)[:, None]
+        # Where each window begins and ends on each line: lines x radii x queries, with the empty window first.
+        low, high = (np.empty((len(centres), len(RADII) + 1, len(queries)), np.int32) for _ in range(2))
+        for line, (row, centre) in enumerate(zip(self.sorted, centres)):
+            low[line, 0] = high[line, 0] = np.searchsorted(row, centre)
+            low[line, 1:] = np.searchsorted(row, centre - wide)
+            high[line, 1:] = np.searchsorted(row, centre + wide, "right")
+        return [(query_id, *hit) for at, query_id in enumerate(query_ids)
+                for hit in self._widen(query_id, queries[at], k, low[:, :, at].T.tolist(), high[:, :, at].T.tolist())]
+
+    def _widen(self, query_id: int, query: np.ndarray, k: int, low: list, high: list) -> list[tuple[int, float]]:
         counts = np.zeros(len(self.ids), np.int64)
         found_ids, found = np.zeros(0, self.ids.dtype), np.zeros(0)
         verified = np.zeros(len(self.ids), bool)
-        radius = FIRST_RADIUS
-        while True:
-            last = radius >= LAST_RADIUS
-            wide = np.inf if last else WINDOW * radius
-            new_low = [np.searchsorted(row, c - wide) for row, c in zip(self.sorted, centres)]
-            new_high = [np.searchsorted(row, c + wide, "right") for row, c in zip(self.sorted, centres)]
-            rings = [line[a:b] for line, a, b in zip(self.order, new_low, low)]
-            rings += [line[a:b] for line, a, b in zip(self.order, high, new_high)]
+        for step, radius in enumerate(RADII.tolist(), 1):
+            rings = [line[a:b] for line, a, b in zip(self.order, low[step], low[step - 1])]
+            rings += [line[a:b] for line, a, b in zip(self.order, high[step - 1], high[step])]
             counts += np.bincount(np.concatenate(rings), minlength=len(counts))
-            low, high = new_low, new_high
             fresh = np.flatnonzero((counts >= self.needed) & ~verified)
-            verified[fresh] = True
-            fresh = fresh[self.ids[fresh] != query_id]
-            found_ids = np.concatenate([found_ids, self.ids[fresh]])
-            found = np.concatenate([found, cosines(query, self.vectors[fresh])])
-            best = np.lexsort((found_ids, -found))[:k]
-            found_ids, found = found_ids[best], found[best]
-            if last or (len(found) == k and 2 - 2 * found[-1] <= radius * radius):
-                return list(zip(found_ids.tolist(), found.tolist()))
-            radius = min(radius * GROWTH, LAST_RADIUS)
+            if len(fresh):
+                verified[fresh] = True
+                fresh = fresh[self.ids[fresh] != query_id]
+                found_ids = np.concatenate([found_ids, self.ids[fresh]])
+                found = np.concatenate([found, cosines(query, self.vectors[fresh])])
+                best = np.lexsort((found_ids, -found))[:k]
+                found_ids, found = found_ids[best], found[best]
+            if len(found) == k and 2 - 2 * found[-1] <= radius * radius:
+                break
+        return list(zip(found_ids.tolist(), found.tolist()))
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.98) -> DataFrame:
@@ -104,8 +109,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0
         rows = []
         if len(index) and len(asked):
             table = CollisionIndex(index["vec_id"].to_numpy(), unit_rows(index["embedding"]), recall=recall)
-            for query_id, query in zip(asked["vec_id"].tolist(), unit_rows(asked["embedding"])):
-                rows += [(query_id, *hit) for hit in table.nearest(query_id, query, k)]
+            rows = table.nearest(asked["vec_id"].tolist(), unit_rows(asked["embedding"]), k)
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     met = (dealt(clean[0], "block", blocks, "chunk", chunks).groupBy("block", "chunk")
