@@ -74,6 +74,21 @@ def test_ledger_scans_a_content_once_per_rule_version(spark):
     assert masked == {1: "[SECRET]", 2: "[SECRET]", 3: "clean"}
 
 
+def test_texts_that_share_an_id_or_lack_one_are_masked_each_by_its_own_spans(spark):
+    rows = [(None, "token=abcdefgh"), (None, "a clean text"), (None, "see passwd=12345678 here"), (5, "secret=abcdefgh"),
+            (5, "another clean text"), (5, "x api_key=abcdefgh")]  # credentials made up for the test
+    masked = secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string"), scratch_dir(spark, "ledger"))
+    assert sorted(r["text"] for r in masked.collect()) == [
+        "[SECRET]", "[SECRET]", "a clean text", "another clean text", "see [SECRET] here", "x [SECRET]"]
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{p}{k}" for k in range(100)) for p in "abc")
+    rows = [(None, a), (None, a), (4, a), (3, a + " more"), (7, b), (7, b), (4, c), (None, "no copy of this one")]
+    left = similar_texts.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([(3, a + " more"), (7, b), (4, c), (None, "no copy of this one")])
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(1)
     rows = [(k, "w " * rng.randint(1, 40), rng.choice(["a", "b", "c", "d", None])) for k in range(3000)]

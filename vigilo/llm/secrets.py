@@ -52,18 +52,20 @@ def find_secrets(text: Column) -> Column:
     return F.when(F.size(spans) > 0, spans)
 
 
-def scan_versions(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION) -> DataFrame:
-    """The documents' `doc_id` and `spans` (null if none), after scanning the contents that the ledger lacks.
+def _blob() -> Column:
+    """The address of a row's text."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def scan_contents(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """`blob` and `spans` of every content with secrets, after scanning those of the documents that the ledger lacks.
 
     `ledger` is a folder; it may not exist yet. It gets one sub-folder for each run, which counts once Spark has
-    marked it complete, so a run that stops is repeated in full. A null text is an empty one. Rows that repeat give
-    repeated rows.
+    marked it complete, so a run that stops is repeated in full. A null text is an empty one.
     """
     spark = docs.sparkSession
-    versions = docs.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob"),
-                           F.coalesce("text", F.lit("")).alias("text"))
     known = _completed(spark, ledger)
-    unseen = versions.select("blob", "text")
+    unseen = docs.select(_blob().alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     if known:
         seen = spark.read.parquet(*known).where(F.col("rule_version") == rule_version)
         unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
@@ -71,9 +73,14 @@ def scan_versions(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION
     (unseen.dropDuplicates(["blob"])
      .select("blob", F.lit(rule_version).alias("rule_version"), find_secrets(F.col("text")).alias("spans"))
      .write.mode("overwrite").parquet(run))
-    findings = (spark.read.parquet(*known, run)
-                .where((F.col("rule_version") == rule_version) & F.col("spans").isNotNull()).select("blob", "spans"))
-    return versions.select("doc_id", "blob").join(findings, "blob", "left").drop("blob")
+    return (spark.read.parquet(*known, run)
+            .where((F.col("rule_version") == rule_version) & F.col("spans").isNotNull()).select("blob", "spans"))
+
+
+def scan_versions(docs: DataFrame, ledger: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """The documents' `doc_id` and `spans` (null if none). Rows that repeat give repeated rows."""
+    findings = scan_contents(docs, ledger, rule_version)
+    return docs.select("doc_id", _blob().alias("blob")).join(findings, "blob", "left").drop("blob")
 
 
 def _completed(spark: SparkSession, ledger: str) -> list[str]:
@@ -107,10 +114,10 @@ def secret_report(docs: DataFrame, ledger: str) -> DataFrame:
 def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every found span replaced by `mask`, overlapping spans by one; other texts stay as they are.
 
-    Each doc_id must stand for one text. Other columns stay, but `n_chars`, if there is one, follows the new text.
+    Spans belong to the text itself, so ids may repeat or be null. Other columns stay, but `n_chars`, if there is one,
+    follows the new text.
     """
-    spans = (scan_versions(docs, ledger).where(F.col("spans").isNotNull()).dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("secret_doc"), F.col("spans").alias("secret_spans")))
+    spans = scan_contents(docs, ledger).select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"))
     text = F.col("text")
     masked = F.aggregate(
         "secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -119,7 +126,7 @@ def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[SECRET]") -> DataFr
             F.when(s["start"] < acc["at"], acc["out"]).otherwise(
                 F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).alias("out")),
         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    out = docs.join(spans, docs["doc_id"].eqNullSafe(spans["secret_doc"]), "left").withColumn(
+    out = docs.withColumn("secret_blob", _blob()).join(spans, "secret_blob", "left").withColumn(
         "text", F.when(F.col("secret_spans").isNull(), text).otherwise(masked))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("secret_spans").isNull(), F.col("n_chars"))

@@ -232,9 +232,18 @@ def similar_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """The documents that are the first of their class; rows without an id stay."""
-    copies = staged(similar_texts(docs, least).where("NOT kept").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each class of copies and near copies: the one with the least doc_id, or any if none has an id.
+
+    Every row is compared by itself, so rows that repeat or lack an id are copies only if their texts are.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), least).select(
+        F.col("doc_id").alias("_row"), "class_id")
+    members = staged(rows.select("_row", "doc_id").join(classes, "_row"), "members")
+    first = members.groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    copies = staged(members.select("_row").join(first, "_row", "left_anti"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def text_duplicates(spark: SparkSession, root: str) -> DataFrame:
