@@ -18,6 +18,7 @@ from vigilo.llm.cutting_stock import cutting_patterns
 from vigilo.llm.sampling import weighted_samples
 from vigilo.llm.staging import scratch_dir
 from vigilo.llm.word_tokens import WordTokenizer
+from vigilo.llm.words import word_hashes
 
 
 def test_near_copies_share_a_class_and_others_do_not(spark):
@@ -30,6 +31,15 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert found == {10: (10, True), 11: (10, False), 12: (10, False), 13: (13, True), 14: (14, True), 15: (14, False), 16: (16, True)}
 
 
+def test_hashes_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["漢字" * 30_000, "a few words", "0af9" * 150_000, "", "ไทย" * 20_000 + " end", "x" * (1 << 18), "漢字" * 30_000, "last"]
+    for order in (texts, texts[::-1], ["y" * 4097, *texts]):
+        hashes, bounds = word_hashes(pa.array(order))
+        for k, text in enumerate(order):
+            assert hashes[bounds[k]:bounds[k + 1]].tolist() == word_hashes(pa.array([text]))[0].tolist()
+            assert bounds[k + 1] - bounds[k] == len(text.split())
+
+
 def test_an_id_with_two_texts_links_the_neighbours_of_both(spark):
     def near(prefix: str, changed: int) -> str:
         return " ".join("changed" if k == changed else f"{prefix}{k}" for k in range(200))

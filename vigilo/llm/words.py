@@ -34,20 +34,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _segments(is_word: np.ndarray) -> list[tuple[int, int]]:
-    """Cut the bytes into segments that end between words; a longer run of word bytes is cut where it must be."""
-    cuts, start = [], 0
-    while start < len(is_word):
-        end = min(start + SEGMENT_BYTES, len(is_word))
-        if end < len(is_word):
-            gaps = np.flatnonzero(~is_word[max(start, end - 4096):end])
-            if len(gaps):
-                end = max(start, end - 4096) + int(gaps[-1]) + 1
-        cuts.append((start, end))
-        start = end
-    return cuts
-
-
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a column, and the position of each text's first word (one more entry than texts).
 
@@ -69,16 +55,25 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     last = is_word.copy()
     last[:-1] &= ~is_word[1:]
     last[inner - 1] = is_word[inner - 1]
-    parts, starts = [], []
-    for a, b in _segments(is_word):
-        begin, end = first[a:b].copy(), last[a:b].copy()
-        begin[0], end[-1] = is_word[a], is_word[b - 1]
-        s, e = np.flatnonzero(begin), np.flatnonzero(end)
+    parts = []
+    held, size = np.zeros(1, np.uint64), 0  # sum and bytes so far of a word that began in an earlier segment
+    for a in range(0, len(data), SEGMENT_BYTES):
+        b = min(a + SEGMENT_BYTES, len(data))
+        s, e = np.flatnonzero(first[a:b]), np.flatnonzero(last[a:b])
+        if size:
+            s = np.concatenate([[0], s])
         total = np.zeros(b - a + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data[a:b]] * _UP[:b - a], out=total[1:])
-        parts.append(mix((total[e + 1] - total[s]) * _DOWN[s]))
-        starts.append(s + a)
-    return np.concatenate(parts), np.searchsorted(np.concatenate(starts), offsets)
+        ends = np.concatenate([e + 1, [b - a]])[:len(s)]  # a word that goes on ends with the segment for now
+        sums = (total[ends] - total[s]) * _DOWN[s]
+        if size:
+            sums[:1] = held + sums[:1] * np.uint64(pow(_MULTIPLIER, size, 1 << 64))
+        if len(s) > len(e):
+            held, size = sums[-1:], b - a - int(s[-1]) + (size if len(s) == 1 else 0)
+        else:
+            size = 0
+        parts.append(mix(sums[:len(e)]))
+    return np.concatenate(parts), np.searchsorted(np.flatnonzero(first), offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
