@@ -31,6 +31,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert found == {10: (10, True), 11: (10, False), 12: (10, False), 13: (13, True), 14: (14, True), 15: (14, False), 16: (16, True)}
 
 
+def test_near_copies_in_a_large_group_are_found_by_their_plain_similarity(spark):
+    """Each of 30 texts, a third of the corpus, has a plain similarity of 0.82 with every other one."""
+    base = [f"w{k}" for k in range(404)]
+    group = [base] + [base[:364] + [f"c{n}x{k}" for k in range(40)] for n in range(29)]
+    others = [[f"o{n}x{k}" for k in range(50)] for n in range(60)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(group + others)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in similar_texts.similar_texts(docs).collect()}
+    assert found == {k: 0 if k < 30 else k for k in range(90)}
+
+
 def test_hashes_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["漢字" * 30_000, "a few words", "0af9" * 150_000, "", "ไทย" * 20_000 + " end", "x" * (1 << 18), "漢字" * 30_000, "last"]
     for order in (texts, texts[::-1], ["y" * 4097, *texts]):

@@ -1,5 +1,5 @@
-"""Consistent samples of weighted sets: two sets draw the same element with the probability of their weighted Jaccard
-similarity (improved consistent weighted sampling)."""
+"""Consistent samples of sets: two sets draw the same element with the probability of their Jaccard similarity, weighted
+(improved consistent weighted sampling) or plain (minwise hashing)."""
 
 from __future__ import annotations
 
@@ -21,6 +21,23 @@ _R = _gamma_table(1)
 _LOG_C = np.log(_gamma_table(2))
 
 
+def plain_samples(elements: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """`count` samples of each set of 64-bit elements that all weigh the same: sets x samples. Empty sets give zeros."""
+    sets = np.flatnonzero(np.diff(bounds))
+    out = np.zeros((len(bounds) - 1, count), np.uint64)
+    if not len(sets):
+        return out
+    seeds = mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
+    drawn = np.empty(len(elements), np.uint64)
+    for k, seed in enumerate(seeds):
+        for a in range(0, len(elements), CHUNK):
+            part = (elements[a:a + CHUNK] ^ seed) * seed
+            part ^= part >> np.uint64(32)
+            np.multiply(part, np.uint64(0x9E3779B97F4A7C15), out=drawn[a:a + CHUNK])
+        out[sets, k] = np.minimum.reduceat(drawn, bounds[:-1][sets])
+    return out
+
+
 def weighted_samples(elements: np.ndarray, log_weights: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     """`count` samples of each set of 64-bit elements: sets x samples. Empty sets give zeros.
 

@@ -1,8 +1,10 @@
-"""Near-duplicate documents by the weighted Jaccard similarity of their TF-IDF shingles.
+"""Near-duplicate documents by the Jaccard similarity of their shingles, weighted by TF-IDF or plain.
 
 A shingle is a run of five words; a repeated one counts as often as it occurs. Its weight falls with the share of
-documents that hold it, smoothed so that only shingles in a few per cent of the corpus or more lose much. Consistent
-weighted samples of each document are banded: documents that agree on a band are compared in full.
+documents that hold it, smoothed so that only shingles in a few per cent of the corpus or more lose much. What a large
+group of near copies shares weighs little for that reason, so a pair also counts if its plain similarity is high enough.
+Consistent samples of each document, weighted and plain ones, are banded: documents that agree on a band are compared
+in full.
 
 Documents with equal words are one text from the start. Texts of a band that many share are compared in blocks, each
 pair of blocks in a task of its own, which returns one link for each text instead of all pairs.
@@ -17,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.llm.components import connected_components
-from vigilo.llm.sampling import weighted_samples
+from vigilo.llm.sampling import plain_samples, weighted_samples
 from vigilo.llm.staging import staged
 from vigilo.llm.words import mix, shingle_hashes, word_hashes
 from vigilo.sources.tables import read_table
 
 SHINGLE = 5
-BANDS, ROWS = 12, 4  # 0.2 % of pairs at similarity 0.8 agree on no band
+BANDS, ROWS = 12, 4  # of each kind of sample; 0.2 % of pairs at similarity 0.8 agree on no band
 SLOT_BITS = 18  # document frequencies are counted in 2**18 hashed slots
 SMOOTHING = 0.05  # share of the corpus added to every document frequency
 BLOCK = 512  # texts compared as one block, about
@@ -95,11 +97,12 @@ def _sketch(weights: np.ndarray):
             elements, bounds = _elements(part["text"])
             samples = weighted_samples(elements.astype(np.uint64), log_weights[elements >> np.uint32(32 - SLOT_BITS)],
                                        bounds, BANDS * ROWS)
-            bands = np.zeros((len(part), BANDS), np.uint64)
+            samples = np.hstack([samples, plain_samples(elements.astype(np.uint64), bounds, BANDS * ROWS)])
+            bands = np.zeros((len(part), 2 * BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(31) + samples[:, row::ROWS] + np.uint64(row))
-            bands += np.arange(BANDS, dtype=np.uint64)
-            offsets = pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32())
+            bands += np.arange(2 * BANDS, dtype=np.uint64)
+            offsets = pa.array(np.arange(0, bands.size + 1, 2 * BANDS), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"].cast(pa.int64()), pa.array(_digests(elements, bounds)), pa.array(np.diff(bounds), pa.int64()),
                 pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))],
@@ -166,6 +169,17 @@ def _similarities(left: list[np.ndarray], right: list[np.ndarray], weights: np.n
     return common / np.maximum(totals - common, 1e-12)
 
 
+def _near(left: list[np.ndarray], right: list[np.ndarray], weights: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs have a weighted or a plain similarity of at least `least`."""
+    weighted = _similarities(left, right, weights)
+    near = weighted >= least
+    # A pair of that plain similarity has at least this weighted one: all it shares has the least weight, the rest weighs 1.
+    lowest = least * weights.min() / (least * weights.min() + 1 - least) - 1e-4
+    if (~near & (weighted >= lowest)).any():
+        near |= _similarities(left, right, np.ones_like(weights)) >= least
+    return near
+
+
 def _compare(weights: np.ndarray, least: float):
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         first, second = key[1:]
@@ -174,8 +188,7 @@ def _compare(weights: np.ndarray, least: float):
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
         if not len(left) or not len(right):
             return pd.DataFrame({"node": [], "other": []})
-        near = _similarities([texts[k] for k in left], [texts[k] for k in right], weights) >= least
-        a, b = np.nonzero(near)
+        a, b = np.nonzero(_near([texts[k] for k in left], [texts[k] for k in right], weights, least))
         a, b = left[a], right[b]
         root = np.arange(len(ids))
         while True:
