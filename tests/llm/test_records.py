@@ -95,3 +95,15 @@ def test_page_texts_leave_out_what_is_not_the_article(spark):
     got = {r["page_id"]: r for r in pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3]["text"] == "Title & 3\nFirst bold line 3\nSecond" and got[3]["n_chars"] == len(got[3]["text"])
     assert got[8]["text"] == got[9]["text"] == "" and len(got) == 10
+
+
+def _texts(spark, bodies):
+    rows = [(k, f"http://h.example.com/{k}", f"<html><body>{body}</body></html>") for k, body in enumerate(bodies)]
+    found = pages.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r["page_id"]: r["text"] for r in found.collect()}
+
+
+def test_articles_in_several_parts_stay_whole(spark):
+    got = _texts(spark, [f"<article><h1>Title {k}</h1><div class=intro>Short start {k}</div><div class=body>A longer rest of text {k}</div></article>"
+                         for k in range(8)])
+    assert got == {k: f"Title {k}\nShort start {k}\nA longer rest of text {k}" for k in range(8)}

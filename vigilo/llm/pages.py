@@ -2,8 +2,7 @@
 
 Elements are named by their path of tags. Over the pages of a host, elements with the same occurrence vector (how often
 each page has them) form an equivalence class; a class that most pages have belongs to the template. The template's
-elements are nested by their paths, and from the body down, the one that holds most of the text is the slot of the
-article. A page's text is what stands in that slot, without parts whose tag or class says that they are something else.
+elements are nested by their paths, and the innermost one that holds all text is the slot of the article. A page's text is what stands in that slot, without parts whose tag or class says that they are something else.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from vigilo.sources.tables import read_table
 
 FEW_PAGES = 5  # hosts with fewer pages use the template of all pages
 TEMPLATE_SHARE = 0.5  # of a host's pages that have a class of the template
-SLOT_SHARE = 0.5  # of an element's text that one part must hold for the slot to be inside it
 ALL_HOSTS = "*"
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
@@ -144,7 +142,7 @@ def main_slot(elements: pd.DataFrame) -> str:
     while True:
         parts = [p for p in template - repeated if p.rpartition("/")[0] == slot]
         best = max(parts, key=lambda p: (inside[p], p), default=None)
-        if best is None or inside[best] <= SLOT_SHARE * inside[slot]:
+        if best is None or inside[best] < inside[slot] or not inside[slot]:
             return slot
         slot = best
 
