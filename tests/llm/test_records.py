@@ -107,3 +107,9 @@ def test_articles_in_several_parts_stay_whole(spark):
     got = _texts(spark, [f"<article><h1>Title {k}</h1><div class=intro>Short start {k}</div><div class=body>A longer rest of text {k}</div></article>"
                          for k in range(8)])
     assert got == {k: f"Title {k}\nShort start {k}\nA longer rest of text {k}" for k in range(8)}
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    article = "<article class=related><h1>Title</h1><p>The text of the article</article><div class=sidebar>Other</div>"
+    for before in ("<body class='has-sidebar'>", "<body><div class='layout with-sidebar'>", "<body><div id=header-fixed><main id=search>"):
+        assert pages.main_text(f"<html>{before}{article}", "") == "Title\nThe text of the article"

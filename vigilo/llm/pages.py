@@ -31,6 +31,7 @@ _CHROME_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "s
 _CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|"
                            r"side-?bar|cookies?|consent|notice|popup|modal|comments?|disqus|share|social|related|newsletter|"
                            r"subscribe|login|search|pagination)(?=$|[\s_-])", re.IGNORECASE)
+_WRAPPERS = {"html", "body", "main", "article"}  # hold the article, whatever they are called
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
@@ -40,31 +41,48 @@ _CLOSED_BY = {"p": {"p", "div", "ul", "ol", "table", "section", "article", "h1",
 
 
 class Element:
-    __slots__ = ("tag", "path", "chrome")
+    __slots__ = ("tag", "path", "parent", "named", "chars", "chrome")
 
-    def __init__(self, tag: str, path: str, chrome: bool):
-        self.tag, self.path, self.chrome = tag, path, chrome
+    def __init__(self, tag: str, path: str, parent: Element | None, named: bool):
+        self.tag, self.path, self.parent, self.named = tag, path, parent, named
+        self.chars, self.chrome = 0, False
 
 
-def _open(stack: list[Element], tag: str, attributes: str) -> None:
+def _open(stack: list[Element], tag: str, attributes: str) -> Element:
     for k in range(len(stack) - 1, 0, -1):
         if tag in _CLOSED_BY.get(stack[k].tag, ()):
             del stack[k:]
             break
         if stack[k].tag not in _INLINE:
             break
-    named = _NAMED.findall(attributes) if "=" in attributes else []
-    names = " ".join(filter(None, (a or b or c for a, b, c in named))).replace("/", "_")
-    chrome = stack[-1].chrome or tag in _CHROME_TAGS or bool(names and _CHROME_NAMES.search(names))
-    stack.append(Element(tag, f"{stack[-1].path}/{tag}{'.' + '.'.join(names.split()) if names else ''}", chrome))
+    given = _NAMED.findall(attributes) if "=" in attributes else []
+    names = " ".join(filter(None, (a or b or c for a, b, c in given))).replace("/", "_")
+    named = tag not in _WRAPPERS and bool(names and _CHROME_NAMES.search(names))
+    stack.append(Element(tag, f"{stack[-1].path}/{tag}{'.' + '.'.join(names.split()) if names else ''}", stack[-1], named))
+    return stack[-1]
 
 
-def blocks(page: str) -> Iterator[tuple[Element | None, Element, str]]:
+def blocks(page: str) -> list[tuple[Element | None, Element, str]]:
     """The elements of a page as they open, and its blocks of text with the element that each begins in.
 
-    Inline elements belong to the block around them; any other tag ends the block.
+    Inline elements belong to the block around them; any other tag ends the block. An element is chrome by its tag, or by
+    its names unless it holds most of the page's text, and so is all inside it.
     """
-    stack = [Element("", "", False)]
+    made = [Element("", "", None, False)]
+    read = list(_read(page, made))
+    for _, element, text in read:
+        element.chars += len(text)
+    for element in reversed(made[1:]):
+        if element.tag not in _CHROME_TAGS:
+            element.parent.chars += element.chars
+    for element in made[1:]:
+        element.chrome = (element.parent.chrome or element.tag in _CHROME_TAGS
+                          or element.named and 2 * element.chars <= made[0].chars)
+    return read
+
+
+def _read(page: str, made: list[Element]) -> Iterator[tuple[Element | None, Element, str]]:
+    stack = made[:1]
     held: list[str] = []
     holder, at = stack[0], 0
 
@@ -90,7 +108,7 @@ def blocks(page: str) -> Iterator[tuple[Element | None, Element, str]]:
                     del stack[k:]
                     break
         elif tag not in _VOID:
-            _open(stack, tag, token[4])
+            made.append(_open(stack, tag, token[4]))
             if tag not in _INLINE:
                 yield stack[-1], stack[-1], ""
     if at < len(page):
