@@ -113,3 +113,9 @@ def test_names_of_wrappers_do_not_hide_the_article():
     article = "<article class=related><h1>Title</h1><p>The text of the article</article><div class=sidebar>Other</div>"
     for before in ("<body class='has-sidebar'>", "<body><div class='layout with-sidebar'>", "<body><div id=header-fixed><main id=search>"):
         assert pages.main_text(f"<html>{before}{article}", "") == "Title\nThe text of the article"
+
+
+def test_notices_repeated_under_a_neutral_name_are_left_out(spark):
+    got = _texts(spark, [f"<article><h1>Title {k}</h1><p>Text {k}</p><div class=x1>Buy <b>two</b> for one</div><p>The end</p></article>"
+                         f"<div class=x2><p>Open from nine to five</p></div>" for k in range(8)])
+    assert got == {k: f"Title {k}\nText {k}\nThe end" for k in range(8)}

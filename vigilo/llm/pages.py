@@ -1,17 +1,20 @@
 """Main text of web pages, from templates deduced for each host.
 
-Elements are named by their path of tags. Over the pages of a host, elements with the same occurrence vector (how often
-each page has them) form an equivalence class; a class that most pages have belongs to the template. The template's
-elements are nested by their paths, and the innermost one that holds all text is the slot of the article. A page's text is what stands in that slot, without parts whose tag or class says that they are something else.
+The tokens of a page are its elements, named by their path of tags, and its blocks of text at their place. Over the pages
+of a host, tokens with the same occurrence vector (how often each page has them) form an equivalence class; a class that
+most pages have belongs to the template. The template's elements are nested by their paths, and the innermost one that
+holds all text outside the template is the slot of the article. A page's text is what stands in that slot, without the
+template's texts and without parts whose tag or class says that they are something else.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from vigilo.sources.tables import read_table
 FEW_PAGES = 5  # hosts with fewer pages use the template of all pages
 TEMPLATE_SHARE = 0.5  # of a host's pages that have a class of the template
 ALL_HOSTS = "*"
+ELEMENT = 0  # stands for the text of a token that is an element
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
                     re.IGNORECASE | re.DOTALL)
@@ -31,6 +35,7 @@ _CHROME_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "s
 _CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|"
                            r"side-?bar|cookies?|consent|notice|popup|modal|comments?|disqus|share|social|related|newsletter|"
                            r"subscribe|login|search|pagination)(?=$|[\s_-])", re.IGNORECASE)
+_REPEATED = re.compile(r"/(?:p|li|td|h\d)(?:\.|/|$)")
 _WRAPPERS = {"html", "body", "main", "article"}  # hold the article, whatever they are called
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -41,11 +46,11 @@ _CLOSED_BY = {"p": {"p", "div", "ul", "ol", "table", "section", "article", "h1",
 
 
 class Element:
-    __slots__ = ("tag", "path", "parent", "named", "chars", "chrome")
+    __slots__ = ("tag", "path", "parent", "named", "chars", "articles", "chrome")
 
     def __init__(self, tag: str, path: str, parent: Element | None, named: bool):
         self.tag, self.path, self.parent, self.named = tag, path, parent, named
-        self.chars, self.chrome = 0, False
+        self.chars, self.articles, self.chrome = 0, int(tag in ("main", "article")), False
 
 
 def _open(stack: list[Element], tag: str, attributes: str) -> Element:
@@ -66,7 +71,7 @@ def blocks(page: str) -> list[tuple[Element | None, Element, str]]:
     """The elements of a page as they open, and its blocks of text with the element that each begins in.
 
     Inline elements belong to the block around them; any other tag ends the block. An element is chrome by its tag, or by
-    its names unless it holds most of the page's text, and so is all inside it.
+    its names unless it holds most of the page's text and every article, and so is all inside it.
     """
     made = [Element("", "", None, False)]
     read = list(_read(page, made))
@@ -75,9 +80,10 @@ def blocks(page: str) -> list[tuple[Element | None, Element, str]]:
     for element in reversed(made[1:]):
         if element.tag not in _CHROME_TAGS:
             element.parent.chars += element.chars
+            element.parent.articles += element.articles
     for element in made[1:]:
         element.chrome = (element.parent.chrome or element.tag in _CHROME_TAGS
-                          or element.named and 2 * element.chars <= made[0].chars)
+                          or element.named and (2 * element.chars <= made[0].chars or element.articles < made[0].articles))
     return read
 
 
@@ -124,56 +130,118 @@ def _host(url: str | None) -> str:
     return found[1].rpartition("@")[2].lower() if found else ""
 
 
+def _token(path: str, text: str) -> int:
+    """A number for a block of text at its place."""
+    return int.from_bytes(hashlib.blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and element: pages that have it, a sum that tells occurrence vectors apart, and text that isn't chrome."""
+    """Per host and token: pages that have it, a sum that tells occurrence vectors apart, and its text that isn't chrome.
+
+    Tokens are elements, with all text inside them, and blocks of text. The root, an empty path, is on every page.
+    """
     for batch in batches:
-        seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+        seen: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
         for page_id, url, page in zip(batch["page_id"], batch["url"], batch["html"]):
-            times, texts = defaultdict(int), defaultdict(int)
+            times, chars = defaultdict(int, {("", ELEMENT): 1}), defaultdict(int)
+            inside: dict[str, int] = defaultdict(int)
             for opened, element, text in blocks(page or ""):
                 if opened:
-                    times[element.path] += 1
+                    times[element.path, ELEMENT] += 1
                 elif not element.chrome:
-                    texts[element.path] += len(text)
-            for path, count in times.items():
+                    token = element.path, _token(element.path, text)
+                    times[token] += 1
+                    chars[token] += len(text)
+                    inside[element.path] += len(text)
+            for path, size in inside.items():
+                for holder in _holders(path):
+                    chars[holder, ELEMENT] += size
+            host = _host(url)
+            for token, count in times.items():
                 mark = zlib.crc32(f"{page_id} {count}".encode())
-                for host in (_host(url), ALL_HOSTS):
-                    sums = seen[host, path]
+                for key in ((host, *token), (ALL_HOSTS, *token)):
+                    sums = seen[key]
                     sums[0] += 1
                     sums[1] += mark
-                    sums[2] += texts[path]
-        yield pd.DataFrame([(*key, *sums) for key, sums in seen.items()], columns=["host", "path", "pages", "vector", "chars"])
-
-
-def main_slot(elements: pd.DataFrame) -> str:
-    """The path of the template's element that holds the article; empty if the pages have no common one."""
-    pages = elements["pages"].max()
-    classes = elements.groupby(["pages", "vector"])["path"].apply(list)
-    template = {path for (held, _), paths in classes.items() if held >= TEMPLATE_SHARE * pages for path in paths}
-    inside: dict[str, int] = defaultdict(int)
-    for path, chars in zip(elements["path"], elements["chars"]):
-        while path:
-            inside[path] += chars
-            path = path.rpartition("/")[0]
-        inside[""] += chars
-    slot, repeated = "", set(elements["path"][elements["path"].str.contains(r"/(?:p|li|td|h\d)(?:\.|$)")])
+                    sums[2] += chars[token]
+        yield pd.DataFrame([(*key, *sums) for key, sums in seen.items()], columns=["host", "path", "text", "pages", "vector", "chars"])
+
+
+def _holders(path: str) -> Iterator[str]:
+    """An element's path and those of all elements around it, up to the root."""
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+    yield ""
+
+
+def template_classes(pages: DataFrame) -> DataFrame:
+    """Per host, the equivalence classes of tokens that enough of its pages have: `host`, `held` pages and `tokens`."""
+    surveyed = staged(pages.mapInPandas(_survey, "host string, path string, text long, pages long, vector long, chars long")
+                      .groupBy("host", "path", "text")
+                      .agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"),
+                           F.sum("chars").alias("chars"))
+                      .where(f"pages > 1 OR text = {ELEMENT}"), "page_tokens")
+    hosts = surveyed.where("path = ''").where(F.col("text") == ELEMENT).select("host", F.col("pages").alias("held"))
+    return (surveyed.join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("held"))
+            .groupBy("host", "held", "pages", "vector").agg(F.collect_list(F.struct("path", "text", "chars")).alias("tokens")))
+
+
+def _text_inside(classes: list[list[tuple[str, int, int]]], without: Collection[int] | None) -> dict[str, int]:
+    """Length of the text in each element, without the given blocks or, for None, without any that a class holds."""
+    inside = {path: chars for tokens in classes for path, text, chars in tokens if text == ELEMENT}
+    for tokens in classes:
+        for path, text, chars in tokens:
+            if text != ELEMENT and (without is None or text in without):
+                for holder in _holders(path):
+                    if holder in inside:
+                        inside[holder] -= chars
+    return inside
+
+
+def repeated_texts(classes: list[list[tuple[str, int, int]]]) -> set[int]:
+    """The template's blocks of text. Where other text stands in the same elements, a repeated line belongs to the content."""
+    left = _text_inside(classes, None)
+    return {text for tokens in classes for path, text, _ in tokens
+            if text != ELEMENT and not left[next(h for h in _holders(path) if h in left)]}
+
+
+def main_slot(classes: list[list[tuple[str, int, int]]]) -> str:
+    """The path of the template's element that holds the article; empty if the pages have no common one.
+
+    Tokens are path, text and length. An element whose vector no other token shares, such as
+    paragraphs, repeats with the content and is no part of the frame.
+    """
+    inside = _text_inside(classes, repeated_texts(classes))
+    frame = {path for tokens in classes if len(tokens) > 1 for path, text, _ in tokens
+             if text == ELEMENT and path and not _REPEATED.search(path)}
+    slot = ""
     while True:
-        parts = [p for p in template - repeated if p.rpartition("/")[0] == slot]
-        best = max(parts, key=lambda p: (inside[p], p), default=None)
+        best = max((p for p in frame if p.rpartition("/")[0] == slot), key=lambda p: (inside[p], p), default=None)
         if best is None or inside[best] < inside[slot] or not inside[slot]:
             return slot
         slot = best
 
 
-def main_text(page: str, slot: str) -> str:
-    """The blocks in the slot, or in the whole page if it lacks the slot, one a line."""
+def main_text(page: str, slot: str, template: Collection[int] = ()) -> str:
+    """The blocks in the slot, or in the whole page if it lacks the slot, one a line.
+
+    Blocks of the template are left out, unless the page has no others.
+    """
     texts, has_slot = [], False
     for opened, element, text in blocks(page):
         within = element.path == slot or element.path.startswith(slot + "/")
         has_slot |= within
         if not opened and not element.chrome:
-            texts.append((within, text))
-    return "\n".join(text for within, text in texts if within or not has_slot)
+            texts.append((within, text, bool(template) and _token(element.path, text) in template))
+    held = [(text, repeated) for within, text, repeated in texts if within or not has_slot]
+    return "\n".join([text for text, repeated in held if not repeated] or [text for text, _ in held])
+
+
+def _template(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The slot and the repeated texts of one host."""
+    classes = [[(t["path"], t["text"], t["chars"]) for t in tokens] for tokens in rows["tokens"]]
+    return pd.DataFrame({"host": key, "slot": main_slot(classes), "repeated": [sorted(repeated_texts(classes))], "pages": rows["held"].max()})
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -182,24 +250,21 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Pages without a url share a host of their own. Repeated rows give repeated rows.
     """
     pages = pages.select("page_id", "url", "html")
-    surveyed = (pages.mapInPandas(_survey, "host string, path string, pages long, vector long, chars long")
-                .groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)"))
-                                             .cast("string").alias("vector"), F.sum("chars").alias("chars")))
-    slots = staged(surveyed.groupBy("host").applyInPandas(
-        lambda key, rows: pd.DataFrame({"host": key, "slot": main_slot(rows), "pages": rows["pages"].max()}),
-        "host string, slot string, pages long"), "page_slots")
-    common = slots.where(F.col("host") == ALL_HOSTS).select("slot").first()
-    common = common["slot"] if common else ""
+    templates = staged(template_classes(pages).groupBy("host").applyInPandas(
+        _template, "host string, slot string, repeated array<long>, pages long"), "page_templates")
+    common = templates.where((F.col("host") == ALL_HOSTS) & (F.col("pages") >= FEW_PAGES)).first()
+    common = (common["slot"], frozenset(common["repeated"])) if common else ("", frozenset())
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(page or "", common if pd.isna(slot) else slot) for page, slot in zip(batch["html"], batch["slot"])]
+            texts = [main_text(page or "", *(common if pd.isna(slot) else (slot, frozenset(repeated))))
+                     for page, slot, repeated in zip(batch["html"], batch["slot"], batch["repeated"])]
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\s]*@)?([^/?#\s@]*)", 1))
-    known = slots.where((F.col("pages") >= FEW_PAGES) & (F.col("host") != ALL_HOSTS)).select("host", "slot")
-    return (pages.withColumn("host", host).join(known, "host", "left").select("page_id", "url", "html", "slot")
+    known = templates.where((F.col("pages") >= FEW_PAGES) & (F.col("host") != ALL_HOSTS)).select("host", "slot", "repeated")
+    return (pages.withColumn("host", host).join(known, "host", "left").select("page_id", "url", "html", "slot", "repeated")
             .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
 
 
