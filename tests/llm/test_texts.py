@@ -191,6 +191,16 @@ def test_held_out_documents_are_classified_well(spark, root):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_texts_in_none_of_the_languages_are_dropped(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(5)
+    rows = [(-1, "мы купили большой дом в центре города и теперь там живём", None),
+            (-2, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)), None)]
+    for known in (docs, docs.where("lang = 'en'")):
+        kept = language.in_a_language(known.unionByName(spark.createDataFrame(rows, docs.schema)), language.trained_on(known))
+        assert kept.where("doc_id < 0").count() == 0 and kept.count() >= 0.99 * known.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_odd_and_empty_tables(spark, odd_docs, no_docs, name):
     docs = odd_docs if name == "odd" else no_docs

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from vigilo.llm.learning import held_out, sample_per_class
+from vigilo.llm.staging import staged
 from vigilo.sources.tables import read_table
 
 LONGEST_PIECE = 6
@@ -28,6 +29,10 @@ LEARNED_DOCS = 500  # per language
 LEARNED_WORDS = 20_000  # most frequent ones per language
 ROUNDS = 4
 UNKNOWN = "und"
+SHORT = 3  # standard errors of the fit that short texts are spared
+MARGIN = 1.2  # how much worse than all learned documents a text of the language may fit
+
+Model = tuple[list[str], list[str], np.ndarray, np.ndarray]  # languages, pieces, probabilities, least fit of each language
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -147,29 +152,36 @@ def _most_frequent(counted: DataFrame) -> DataFrame:
     return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEARNED_WORDS).drop("place")
 
 
-def train(labelled: DataFrame, vocabulary: str) -> tuple[list[str], list[str], np.ndarray]:
-    """Languages, pieces and probabilities from documents with `text` and `lang`.
+def train(labelled: DataFrame, vocabulary: str) -> Model:
+    """A model from documents with `text` and `lang`.
 
     Learns from the 20,000 most frequent words of at most 500 documents per language.
     """
     pieces = vocabulary_pieces(vocabulary)
     chosen = sample_per_class(labelled, "lang", LEARNED_DOCS)
-    counted = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
-               .select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long")
+    learned = staged(labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+                     .select("lang", "text"), "learned")
+    counted = (learned.mapInArrow(_word_counts, "lang string, word string, n long")
                .where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     frequent = _most_frequent(counted).toPandas()
     languages = sorted(frequent["lang"].unique())
     models = [learn(rows["word"].tolist(), rows["n"].to_numpy(), pieces)
               for _, rows in sorted(frequent.groupby("lang"), key=lambda group: group[0])]
-    return languages, pieces, np.array(models).T.reshape(len(pieces) + 2, len(languages))
+    chances = np.array(models).T.reshape(len(pieces) + 2, len(languages))
+    fits = classify(learned, (languages, pieces, chances, np.zeros(len(languages))), ("lang",)).where("lang = lang_pred")
+    least = {r["lang"]: r["fit"] for r in fits.groupBy("lang").agg(F.min("fit").alias("fit")).collect()}
+    return languages, pieces, chances, np.array([MARGIN * least.get(lang, -np.inf) for lang in languages])
+
 
+def classify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns named by `carry` with `lang_pred`, `score` and `fit`.
 
-def classify(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray], carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns named by `carry` with `lang_pred` and `score`, the probability of that language given the whole text.
+    The score is the probability of that language among the learned ones, given the whole text. The fit tells whether it
+    is the language at all: the text's log-likelihood per letter, eased for short texts.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
     """
-    languages, pieces, chances = model
+    languages, pieces, chances, _ = model
     given = docs.select(*[F.col(f"`{c}`") for c in carry], F.col("text").alias("_text"))
     carried = given.drop("_text")
 
@@ -196,22 +208,32 @@ def classify(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray], ca
                 total = ends[bounds[1:]] - ends[bounds[:-1]]
                 known = total.min(axis=1, initial=0) < -1e-9
                 best = total.argmax(axis=1)
+                letters = np.concatenate([[0], np.cumsum(np.array([len(word) for word in words], np.int64)[position])])
+                letters = np.maximum(letters[bounds[1:]] - letters[bounds[:-1]], 1)
+                fit = total.max(axis=1) / (letters + SHORT * np.sqrt(letters))
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.RecordBatch.from_arrays([
                     *[part[c] for c in carry], pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)]),
-                    pa.array(np.where(known, score, 0.0))], [*carry, "lang_pred", "score"])
+                    pa.array(np.where(known, score, 0.0)), pa.array(np.where(known, fit, 0.0))],
+                    [*carry, "lang_pred", "score", "fit"])
 
     if not languages:
-        return carried.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
-    schema = StructType([*carried.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+        return carried.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0)).withColumn("fit", F.lit(0.0))
+    schema = StructType([*carried.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("fit", DoubleType())])
     return given.mapInArrow(predict, schema)
 
 
-def in_a_language(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray], least: float = 0.5) -> DataFrame:
-    """The documents whose text is in one of the learned languages with at least that probability, as they are."""
+def in_a_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The documents whose text is in one of the learned languages with at least that probability, as they are.
+
+    A text that fits its likeliest language worse than what that language was learned from is in none of them.
+    """
     packed = docs.select("text", F.struct("*").alias("_doc"))
-    return (classify(packed, model, ("_doc",)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-            .select("_doc.*"))
+    fits = F.lit(False)
+    for lang, worst in zip(model[0], model[3].tolist()):
+        fits |= (F.col("lang_pred") == lang) & (F.col("fit") >= worst)
+    return classify(packed, model, ("_doc",)).where(fits & (F.col("score") >= least)).select("_doc.*")
 
 
 def default_vocabulary() -> str:
@@ -219,7 +241,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def trained_on(docs: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
+def trained_on(docs: DataFrame) -> Model:
     """A model from the documents that are not held out and have a language."""
     return train(docs.where(~held_out(F.col("doc_id"), 4, 2) & F.col("lang").isNotNull()), default_vocabulary())
 
