@@ -30,7 +30,7 @@ LEARNED_WORDS = 20_000  # most frequent ones per language
 ROUNDS = 4
 UNKNOWN = "und"
 SHORT = 3  # standard errors of the fit that short texts are spared
-MARGIN = 1.2  # how much worse than all learned documents a text of the language may fit
+MARGIN = 1.2  # how much further than the oddest learned document a text may fall behind the usual fit
 
 Model = tuple[list[str], list[str], np.ndarray, np.ndarray]  # languages, pieces, probabilities, least fit of each language
 
@@ -169,8 +169,11 @@ def train(labelled: DataFrame, vocabulary: str) -> Model:
               for _, rows in sorted(frequent.groupby("lang"), key=lambda group: group[0])]
     chances = np.array(models).T.reshape(len(pieces) + 2, len(languages))
     fits = classify(learned, (languages, pieces, chances, np.zeros(len(languages))), ("lang",)).where("lang = lang_pred")
-    least = {r["lang"]: r["fit"] for r in fits.groupBy("lang").agg(F.min("fit").alias("fit")).collect()}
-    return languages, pieces, chances, np.array([MARGIN * least.get(lang, -np.inf) for lang in languages])
+    found = fits.groupBy("lang").agg(F.min("fit").alias("least"), F.median("fit").alias("usual")).collect()
+    # How far odd texts fall behind usual ones is taken from all languages, as few documents of one may hold no odd text.
+    tail = MARGIN * max((r["least"] / r["usual"] for r in found), default=1)
+    usual = {r["lang"]: r["usual"] for r in found}
+    return languages, pieces, chances, np.array([tail * usual.get(lang, -np.inf) for lang in languages])
 
 
 def classify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -227,7 +230,7 @@ def classify(docs: DataFrame, model: Model, carry: tuple[str, ...] = ("doc_id",)
 def in_a_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
     """The documents whose text is in one of the learned languages with at least that probability, as they are.
 
-    A text that fits its likeliest language worse than what that language was learned from is in none of them.
+    A text that fits its likeliest language far worse than what that language was learned from is in none of them.
     """
     packed = docs.select("text", F.struct("*").alias("_doc"))
     fits = F.lit(False)
