@@ -171,15 +171,25 @@ def test_patterns_hold_exactly_the_items():
 
 
 def test_forward_sums_all_segmentations():
-    lattice = language.PieceLattice(["a", "b", "ab", "ba", "aba"])
-    sizes, found = lattice.of(["abab"])
-    p = {"a": 0.3, "b": 0.2, "ab": 0.1, "ba": 0.25, "aba": 0.15}
-    chances = np.array([[p[x]] for x in ("a", "b", "ab", "ba", "aba")] + [[1e-7], [0]])
+    p = {"a": 0.3, "b": 0.2, "ab": 0.1, "ba": 0.25, "aba": 0.15, "ababababa": 0.1}
+    words = ["abab", "b", "ab" * 8, "ac"]
+    sizes, lattice = language.Pieces(list(p)).lattice(words)
+    logs = np.log([[x] for x in (*p.values(), 1e-7)])
 
     def total(word):
+        if word.startswith("c"):
+            return 1e-7 * total(word[1:])
         return 1.0 if not word else sum(p[q] * total(word[len(q):]) for q in p if word.startswith(q))
 
-    assert language.forward(found, chances)[0, sizes[0], 0] == pytest.approx(total("abab"))
+    whole = language.forward(lattice, sizes, logs)[np.arange(len(words)), sizes, 0]
+    assert np.exp(whole) == pytest.approx([total(word) for word in words])
+
+
+def test_long_runs_of_letters_are_one_word():
+    sizes, lattice = language.Pieces(["a", "ab"]).lattice(["ab" * 5000])
+    logs = np.log([[0.01], [0.02], [1e-7]])
+    # Each pair of letters is one piece or a piece and an unknown letter.
+    assert language.forward(lattice, sizes, logs)[0, -1, 0] == pytest.approx(5000 * np.log(0.02 + 0.01 * 1e-7))
 
 
 def test_held_out_documents_are_classified_well(spark, root):
