@@ -135,6 +135,21 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix(docs).count() == sum(r["taken"] // max(r["size"], 1) for r in plan)
 
 
+def test_an_extra_copy_follows_the_fraction(spark):
+    """Over many seeds, the only document of a source gets its extra copy as often as the source's rate asks for."""
+    docs = spark.createDataFrame([(k, "w " * 10, "a") for k in range(40)] + [(50, "w " * 400, "b")], "doc_id long, text string, source string")
+    taken, seeds = Counter(), 40
+    for seed in range(seeds):
+        plan = mixing.mixing_plan(docs, weights=(2, 3), share=1.25, seed=seed).collect()
+        targets = {r["source"]: r["target"] for r in plan}
+        words = Counter()
+        for r in plan:
+            words[r["source"]] += r["taken"]
+        assert words["b"] in (400, 800) and abs(words["a"] - targets["a"]) <= 20
+        taken += words
+    assert targets == {"a": 400, "b": 600} and 0.3 < taken["b"] / seeds / 400 - 1 < 0.7
+
+
 def test_token_ids_are_the_tokenizers_own():
     tokenizer = WordTokenizer(packing.default_tokenizer())
     rng = random.Random(2)
@@ -211,6 +226,17 @@ def test_texts_in_none_of_the_languages_are_dropped(spark, root):
         assert kept.where("doc_id < 0").count() == 0 and kept.count() >= 0.99 * known.where(F.col("text").rlike(r"\p{L}")).count()
 
 
+def test_extra_columns_of_any_name_stay(spark):
+    names = ["mix_source", "mix_copies", "secret_blob", "secret_spans", "_row", "row", "doc", "text_hash", "spans", "copies", "a.b"]
+    rows = [(k, "one two three password=hunter22", "en", "a", *[f"{name}{k}" for name in names]) for k in range(3)]  # a made-up password
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for out in (mixing.mix(docs), secrets.mask_secrets(docs, scratch_dir(spark, "ledger")), similar_texts.without_near_copies(docs),
+                language.in_a_language(docs, language.trained_on(docs))):
+        assert out.columns == docs.columns
+        kept = out.drop("text").collect()
+        assert kept and {tuple(r) for r in kept} <= {(r[0], *r[2:]) for r in rows}
+
+
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_odd_and_empty_tables(spark, odd_docs, no_docs, name):
     docs = odd_docs if name == "odd" else no_docs

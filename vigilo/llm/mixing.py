@@ -1,9 +1,10 @@
 """Mix documents so that each source contributes a wanted number of words.
 
-A source below its wanted share is repeated, one above it is thinned. Every document is emitted floor(rate) times,
-and once more if its hash falls below the source's cut-off. The cut-off is the point in hash order at which the
-source's words reach the target, so a document's chance of the extra copy is the fraction of the rate. Of a few hash
-orders, each source uses the one that comes nearest to its target.
+A source below its wanted share is repeated, one above it is thinned. Every document is emitted floor(rate) times, and
+once more with a probability equal to the fraction of the rate. For that, a source's documents lie on a circle in hash
+order, each as long as its text. A stretch of the length that is still wanted starts at a point drawn from the seed, and the
+documents that begin in it get the extra copy. So the chance is the fraction for every document, also for the only one of a
+source, and the words taken stay within about a document of the target.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from vigilo.llm.staging import staged
 from vigilo.sources.tables import read_table
 
-SLOTS = 4096  # resolution of the cut-off in hash order
-ORDERS = 8  # hash orders tried for each source
+SLOTS = 1 << 14  # resolution of the circle
 
 
 def word_count(text: Column) -> Column:
@@ -23,28 +23,26 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _slot(doc_id: Column, seed: int, order: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), order, doc_id), F.lit(SLOTS)).cast("int")
+def _slot(doc_id: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(SLOTS)).cast("int")
 
 
 def source_rates(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                  max_repeats: float = 2.0, seed: int = 17) -> DataFrame:
-    """Target, certain copies and cut-off per source, from documents with `doc_id`, `source` and `size`.
+    """Target, certain copies and stretch of slots with an extra copy per source, from documents with `doc_id`, `source` and `size`.
 
     Sources in code-point order (null last) take the weights in turn and share `share` times all words by them.
     No target exceeds `max_repeats` times its source's words; what that leaves over goes to the others by weight.
     Needs max_repeats >= share. A source without words has target 0.
     """
     slots = staged(
-        sized.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
-        .groupBy("source", "order", _slot(F.col("doc_id"), seed, F.col("order")).alias("slot"))
-        .agg(F.sum("size").alias("words")), "mixing_slots")
+        sized.groupBy("source", _slot(F.col("doc_id"), seed).alias("slot")).agg(F.sum("size").alias("words")), "mixing_slots")
     everything = Window.partitionBy()
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     by_limit = (Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
                 .rowsBetween(Window.unboundedPreceding, -1))
     rates = (
-        slots.where("order = 0").groupBy("source").agg(F.sum("words").alias("source_size"))
+        slots.groupBy("source").agg(F.sum("words").alias("source_size"))
         .withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                                            (F.row_number().over(in_order) - 1) % len(weights) + 1))
         .withColumn("limit", F.col("source_size") * F.lit(float(max_repeats)))
@@ -57,32 +55,28 @@ def source_rates(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
         .withColumn("target", F.least("limit", F.max("per_weight").over(everything) * F.col("weight")))
         .withColumn("copies", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("extra", F.col("target") - F.col("copies") * F.col("source_size"))
-        .select("source", "source_size", "target", "copies", "extra"))
-    passed = Window.partitionBy("s.source", "order").orderBy("slot")
-    miss = F.abs(F.col("total") - F.col("extra"))
-    cuts = (
-        slots.alias("s").join(rates.alias("r"), F.col("s.source").eqNullSafe(F.col("r.source")))
-        .select("s.source", "order", "slot", "extra", F.sum("words").over(passed).alias("total"))
-        .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "order", (F.col("slot") + 1).alias("cut"))).alias("at"),
-                               F.first("extra").alias("extra"))
-        .where(F.col("at.miss") < F.col("extra"))
-        .select("source", "at.order", "at.cut"))
+        .withColumn("drawn", F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "source"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("source_size"))
+        .withColumn("end", F.col("drawn") + F.col("extra"))
+        .select("source", "source_size", "target", "copies", "drawn", (F.col("end") > F.col("source_size")).alias("wraps"),
+                F.when(F.col("end") > F.col("source_size"), F.col("end") - F.col("source_size")).otherwise(F.col("end")).alias("end")))
+    before = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    passed = slots.select("source", "slot", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("passed"))
+
+    def first_from(point: str) -> Column:
+        return F.coalesce(F.min(F.when(F.col("passed") >= F.col(point), F.col("slot"))), F.lit(SLOTS)).alias(point)
+
     return staged(
-        rates.alias("r").join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")), "left")
-        .select("r.source", "source_size", "target", "copies", F.coalesce("order", F.lit(0)).alias("order"),
-                F.coalesce("cut", F.lit(0)).alias("cut")),
-        "mixing_rates")
+        rates.alias("r").join(passed.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")))
+        .groupBy("r.source", "source_size", "target", "copies", "wraps").agg(first_from("drawn"), first_from("end")), "mixing_rates")
 
 
 def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
-    """The documents with `mix_source_size`, `mix_target` and `mix_copies`, the times that each is emitted."""
-    r = rates.select(F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"),
-                     F.col("target").alias("mix_target"), F.col("copies").alias("mix_sure"),
-                     F.col("order").alias("mix_order"), F.col("cut").alias("mix_cut"))
-    extra = _slot(F.col("doc_id"), seed, F.col("mix_order")) < F.col("mix_cut")
-    return (docs.join(r, docs["source"].eqNullSafe(r["mix_source"]))
-            .withColumn("mix_copies", F.col("mix_sure") + extra.cast("long"))
-            .drop("mix_source", "mix_sure", "mix_order", "mix_cut"))
+    """Each row as `doc`, with its source's `source_size` and `target` and the `copies` to emit of it."""
+    slot = _slot(F.col("doc.doc_id"), seed)
+    after, ahead = slot >= F.col("drawn"), slot < F.col("end")
+    extra = F.when(F.col("wraps"), after | ahead).otherwise(after & ahead)
+    return (docs.select(F.struct("*").alias("doc")).join(rates, F.col("doc.source").eqNullSafe(rates["source"]))
+            .select("doc", "source_size", "target", (F.col("copies") + extra.cast("long")).alias("copies")))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
@@ -93,17 +87,15 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     out = with_copies(docs, source_rates(sized, **options), options.get("seed", 17))
-    return (out.where("mix_copies > 0")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (out.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select(*[F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def mixing_plan(docs: DataFrame, **options) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words that the mix takes of it."""
     sized = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing_sizes")
     return (with_copies(sized, source_rates(sized, **options), options.get("seed", 17))
-            .select("doc_id", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
-                    (F.col("size") * F.col("mix_copies")).alias("taken"), "source"))
+            .select("doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.col("copies")).alias("taken"), "doc.source"))
 
 
 def source_mixing(spark: SparkSession, root: str) -> DataFrame:

@@ -117,21 +117,19 @@ def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[SECRET]") -> DataFr
     Spans belong to the text itself, so ids may repeat or be null. Other columns stay, but `n_chars`, if there is one,
     follows the new text.
     """
-    spans = scan_contents(docs, ledger).select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans"))
-    text = F.col("text")
+    text, spans = F.col("doc.text"), F.col("spans")
     masked = F.aggregate(
-        "secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["stop"]).alias("at"),
             F.when(s["start"] < acc["at"], acc["out"]).otherwise(
                 F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).alias("out")),
         lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    out = docs.withColumn("secret_blob", _blob()).join(spans, "secret_blob", "left").withColumn(
-        "text", F.when(F.col("secret_spans").isNull(), text).otherwise(masked))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("secret_spans").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast("long")))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    out = docs.select(F.struct("*").alias("doc"), _blob().alias("blob")).join(scan_contents(docs, ledger), "blob", "left").select(
+        "doc", "spans", F.when(spans.isNull(), text).otherwise(masked).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(spans.isNull(), F.col("doc.n_chars")).otherwise(F.length("text").cast("long"))
+           if "n_chars" in docs.columns else None}
+    return out.select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -249,14 +249,14 @@ def without_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Every row is compared by itself, so rows that repeat or lack an id are copies only if their texts are.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    classes = similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"), least).select(
-        F.col("doc_id").alias("_row"), "class_id")
-    members = staged(rows.select("_row", "doc_id").join(classes, "_row"), "members")
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    classes = similar_texts(rows.select(F.col("row").alias("doc_id"), "doc.text"), least).select(
+        F.col("doc_id").alias("row"), "class_id")
+    members = staged(rows.select("row", "doc.doc_id").join(classes, "row"), "members")
     first = members.groupBy("class_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    copies = staged(members.select("_row").join(first, "_row", "left_anti"), "copies")
-    return rows.join(copies, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+    copies = staged(members.select("row").join(first, "row", "left_anti"), "copies")
+    return rows.join(copies, "row", "left_anti").select(*[F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def text_duplicates(spark: SparkSession, root: str) -> DataFrame:
