@@ -11,6 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilo.llm.staging import staged
 from vigilo.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -40,9 +41,10 @@ def repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH, least_docu
              .withColumn("line", F.translate(line, ascii_uppercase, ascii_lowercase))
              # Two hashes with different seeds make 128 bits.
              .select("doc_id", "text_hash", "at", F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit(1), "line").alias("line_b")))
-    common = (lines.groupBy("line_a", "line_b")
-              .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-              .where(F.col("documents") >= least_documents))
+    # As a table of its own, this side doesn't keep Spark from splitting a line that very many documents hold.
+    common = staged(lines.groupBy("line_a", "line_b")
+                    .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+                    .where(F.col("documents") >= least_documents), "common_lines")
     return (lines.join(common, ["line_a", "line_b"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("dropped")))
 
