@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.session import run_dir
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared one; a local session without a shared folder gets its own."""
-    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.master.startswith("local["):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    """A fresh folder below the shared one."""
     return run_dir(spark, name)
 
 
