@@ -75,6 +75,74 @@ def test_latest_backups(spark):
     assert got == {"Sales": ("Sales_20261130_020000.bak", 2), "HR_Model": ("HR_Model_20261129_230000.abf", 1)}
 
 
+def test_files_are_hashed_from_their_blocks(spark):
+    # Made-up files: whole, damaged, without a stored hash, lacking a block, cut short, empty, deleted.
+    data = {name: [os.urandom(1000 + k) for k in range(5)] for name in ("whole", "damaged", "new", "gap", "short")}
+    blocks = [(name, k, part) for name, parts in data.items() for k, part in enumerate(parts) if (name, k) not in (("gap", 2), ("short", 4))]
+    blocks = blocks[::-1] + blocks[3:5]  # in no order, some landed twice
+    listing = [(name, sum(map(len, parts))) for name, parts in data.items()] + [("empty", 0)]
+    hashes = [(name, hashlib.sha256(b"".join(parts)).hexdigest()) for name, parts in data.items() if name != "new"]
+    hashes = [(name, sha[::-1] if name == "damaged" else sha) for name, sha in hashes] + [("gone", "00"), ("empty", hashlib.sha256().hexdigest())]
+    got = operations.backup_checksums(
+        spark.createDataFrame(listing, "path string, size_bytes long"),
+        spark.createDataFrame(blocks, "path string, number long, data binary").repartition(4),
+        spark.createDataFrame(hashes, "path string, sha256 string"))
+    assert {r["path"]: r["status"] for r in got.collect()} == {
+        "whole": "ok", "damaged": "mismatch", "new": "not_in_manifest", "gap": "incomplete", "short": "incomplete", "empty": "ok",
+        "gone": "missing_file"}
+
+
+def test_latest_backups_in_either_case_per_folder(spark):
+    listing = spark.createDataFrame([
+        ("a", "Sales_20261130_020000.BAK", T0), ("a", "Sales_20261129_020000.bak", T0), ("b", "Sales_20261128_020000.bak", T0),
+        ("a", "Sales_20261201_020000.bak.tmp", T0), ("a", "rskey_20261201.snk", T0)], "folder string, file_name string, modified_at timestamp")
+    got = {(r["folder"], r["database"]): r["file_name"] for r in operations.latest_backups(listing, by=["folder"]).collect()}
+    assert got == {("a", "Sales"): "Sales_20261130_020000.BAK", ("b", "Sales"): "Sales_20261128_020000.bak"}
+
+
+def test_suspect_backups(spark):
+    # A made-up server log; events are a start (1) or an end (2).
+    def event(kind, database, when="2026-11-30 02:00:00"):
+        return f"{when} EventClass=32 EventSubclass={kind} Database={database}"
+
+    lines = [event(1, "A"), "noise", event(1, "B"), event(2, "A"), event(1, "A"), event(1, "A"), event(2, "A"), event(2, "C"),
+             event(1, "C d"), event(2, "C d", "2026-11-31 02:00:00"), event(3, "B"), event(2, "b")]
+    rows = [("x.log", k + 99_997, text) for k, text in enumerate(lines, 1)] + [("y.log", 1, event(2, "B"))]
+    got = operations.suspect_starts(spark.createDataFrame(rows, "path string, number long, text string")).collect()
+    assert sorted((r["log_file"], r["line_number"] - 99_997, r["database"]) for r in got) == [("x.log", 3, "B"), ("x.log", 5, "A"), ("x.log", 9, "C d")]
+
+
+def test_probes_of_one_server_count_once(spark):
+    # Made-up probes: two spellings of one server, one probe recorded twice.
+    checks = spark.createDataFrame([("uptime", "P1.example.com", T0, 200, None), ("uptime", "p1.example.com", T0, 200, None),
+                                    ("uptime", "p1.example.com", T0 + dt.timedelta(minutes=1), None, "timeout"),
+                                    ("render", "/A", T0, 200, None)], "kind string, target string, checked_at timestamp, http_status long, error string")
+    r = operations.availability(operations.portal_probes(checks)).collect()
+    assert [(x["server"], x["probes"], x["up_probes"]) for x in r] == [("p1.example.com", 2, 1)]
+
+
+def test_render_address_escapes_parameters(spark):
+    rows = [("/A b", " ", "Region=Nord & Sud;Year=2026;broken;=x"), ("/A", "EXCEL", None), ("/A", None, "q=a=b+c")]
+    got = spark.createDataFrame(rows, "p string, f string, q string").select(catalog.test_url("p", "f", "q", "https://r/")).collect()
+    assert [r[0] for r in got] == ["https://r?/A%20b&rs:Format=PDF&rs:Command=Render&Region=Nord%20%26%20Sud&Year=2026",
+                                   "https://r?/A&rs:Format=EXCEL&rs:Command=Render", "https://r?/A&rs:Format=PDF&rs:Command=Render&q=a%3Db%2Bc"]
+
+
+def test_access_review_inherits_from_the_nearest_folder(spark):
+    # A made-up catalog: /A/B is missing from it, /a stands there twice, and /C has no folder of its own.
+    def item(item_id, path, kind, inherits, *grants):
+        return item_id, path, kind, inherits, [(who, list(roles)) for who, *roles in grants]
+
+    rows = [item("0", "/", "Folder", False, ("Root", "Browser")), item("1", "/A", "Folder", False, ("G1", "Browser", "Publisher")),
+            item("2", "/a", "folder", False, ("g1", "Browser"), ("G2", "Browser"), (None, "Browser")), item("3", "/A/B/r1", "Report", True),
+            item("4", "/A/r2", "LinkedReport", False, ("G3", "Browser")), item("5", "/C/r3", "Report", True), item("6", "/A/r4", "Report", False)]
+    got = catalog.access_review(spark.createDataFrame(rows, "item_id string, path string, type_name string, inherit_parent boolean, "
+                                                      "policies array<struct<group_user_name string, roles array<string>>>"))
+    assert sorted((r["item_id"], r["principal"], r["role"], r["granted_at"]) for r in got.collect()) == [
+        ("3", "g1", "Browser", "/a"), ("3", "g1", "Publisher", "/a"), ("3", "g2", "Browser", "/a"), ("4", "g3", "Browser", "/a/r2"),
+        ("5", "root", "Browser", "/")]
+
+
 def test_scan_log_keeps_last_matches(spark):
     # A made-up server log.
     lines = [f"2026-11-30 10:{i:02d}:00 {'ERROR disk' if i % 3 == 0 else 'info ok'}" for i in range(60)]

@@ -11,9 +11,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
-from vigilo.plans import activity, api_calls, capacity, catalog, directory, governance, sharing
+from vigilo.plans import activity, api_calls, capacity, catalog, directory, governance, operations, sharing
 
-MODULES = (activity, api_calls, capacity, catalog, directory, governance, sharing)
+MODULES = (activity, api_calls, capacity, catalog, directory, governance, operations, sharing)
 CASES = [(mod, name) for mod in MODULES for name in getattr(mod, "REFERENCE_SQL", {})]
 _DUCK = {}
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from vigilo.plans import api_calls, directory
 from vigilo.session import shared_dir
 from vigilo.sources.files import read_optional, read_typed_csv, write_csv
+from vigilo.sources.pages import landed_records, record_copies
 from vigilo.sources.tables import read_table
 from vigilo.sources.tabular import read_tabular
 
@@ -95,3 +96,21 @@ def test_page_records_keep_the_latest_copy(spark):
     ], schema)
     got = {r["id"]: (r["display_name"], r["department"]) for r in directory.directory_users_of(pages).collect()}
     assert got == {"u1": ("New", "Ops"), "u2": ("B", None)}
+
+
+def test_landed_records_under_any_key(spark):
+    # Made-up pages: each service names its records differently, and one page is an array.
+    pages = {"users/1": '{"value": [{"id": "a", "mail": "x"}, null, {"id": "a"}]}', "users/2": '{"value": []}', "users/3": "not json",
+             "items/1": '{"value": [], "itemEntities": [{"id": "b", "size": {"mb": 3}}]}', "items/2": '{"items": [{"id": 7}, {"name": "n"}]}',
+             "capacities/1": '[{"id": "c", "admins": ["p", "q"]}]'}
+    folder = _folder(spark)
+    for name, text in pages.items():
+        resource, page = name.split("/")
+        os.makedirs(f"{folder}/resource={resource}", exist_ok=True)
+        with open(f"{folder}/resource={resource}/{page}.json", "w") as fh:
+            fh.write(text)
+    records = landed_records(spark, folder)
+    assert {(r["resource"], r["record_id"], r["copies"]) for r in record_copies(records).collect()} == {
+        ("users", "a", 2), ("items", "b", 1), ("items", "7", 1), ("items", None, 1), ("capacities", "c", 1)}
+    assert records.select(F.try_variant_get("record", "$.size.mb", "int").alias("mb")).where("mb IS NOT NULL").first()["mb"] == 3
+    assert record_copies(landed_records(spark, folder, keys=["items"])).where("resource = 'users'").count() == 0

@@ -8,6 +8,8 @@ active days, not with the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def with_previous_time(df: DataFrame, key: str, ts: str, tie: str, out: str = "p
     return joined.withColumn(out, F.coalesce("__local_prev", "__carry")).drop("__day", "__local_prev", "__carry")
 
 
+def with_next_value(df: DataFrame, keys: Sequence[str], number: str, value: str, out: str, rows: int = 100_000) -> DataFrame:
+    """Add the ``value`` of the next row of the same keys in order of ``number`` (distinct per key); null for the last row.
+
+    Each window works on a slice of ``rows`` numbers, so one long file is not one task.
+    """
+    sliced = df.withColumn("__slice", F.floor(F.col(number) / rows))
+    sliced = sliced.withColumn("__next", F.lead(value).over(Window.partitionBy(*keys, "__slice").orderBy(number)))
+    first = sliced.groupBy(*keys, "__slice").agg(F.min_by(value, number).alias("__first"))
+    ahead = first.withColumn("__ahead", F.lead("__first").over(Window.partitionBy(*keys).orderBy("__slice"))).drop("__first")
+    return (sliced.join(ahead, [*keys, "__slice"]).withColumn(out, F.coalesce("__next", "__ahead"))
+            .drop("__slice", "__next", "__ahead"))
+
+
 def peak_overlap(intervals: DataFrame, key: str, start: str, end: str, unit: str = "day") -> DataFrame:
     """Per key, the largest number of half-open intervals [start, end) sharing an instant, and the
     earliest instant at which it is reached.

@@ -7,7 +7,7 @@ tables and measures aggregate silver; the star join attaches the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.functions.dates import french_day_name, french_month_name, iso_weekday, lookback
@@ -19,11 +19,12 @@ from vigilo.functions.text import (
 )
 from vigilo.operators.dedupe import pick_per_key
 from vigilo.operators.ranking import arg_max_label, top_k
+from vigilo.operators.sequences import with_previous_time
 from vigilo.operators.timeseries import (
     anomaly_score, date_span, densify, relative_change, shifted_value, trailing_total,
 )
 from vigilo.sources.pages import current_records
-from vigilo.sources.tables import read_table
+from vigilo.sources.tables import read_table, stored
 
 AS_OF = "2026-12-01 00:00:00"
 
@@ -175,6 +176,42 @@ def endpoint_normalization(spark: SparkSession, root: str, api_host: str = DEFAU
     return endpoints_of(read_table(spark, root, "api_calls"), api_host)
 
 
+# ---------------------------------------------------------------- throttling
+
+
+def throttling_episodes(silver: DataFrame, gap_minutes: float = 60) -> DataFrame:
+    """Per application, runs of calls rejected with status 429 that are at most ``gap_minutes`` apart, and the calls around them.
+
+    Starts are found per application and day, with the last call of earlier days carried over. All other calls meet the
+    episodes by time slice: episodes are further apart than a slice is long, so a call meets two of them at most.
+    """
+    width = int(max(gap_minutes, 1) * 60_000_000)
+    micros, slice_of = F.unix_micros("call_time"), lambda t: F.floor(F.unix_micros(t) / width)
+    throttled = with_previous_time(silver.where("status_code = 429").select("app_id", "call_time", "call_id"), "app_id", "call_time", "call_id")
+    starts = throttled.withColumn("start", F.when(
+        F.col("prev_time").isNull() | (micros - F.unix_micros("prev_time") > gap_minutes * 60_000_000), F.col("call_time")))
+    starts = starts.withColumn("day", F.to_date("call_time"))
+    so_far = Window.partitionBy("app_id", "day").orderBy("call_time").rangeBetween(Window.unboundedPreceding, 0)
+    days = starts.groupBy("app_id", "day").agg(F.max("start").alias("last_start"))
+    earlier = Window.partitionBy("app_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("carried", F.max("last_start").over(earlier)).drop("last_start")
+    episodes = (starts.withColumn("start", F.max("start").over(so_far)).join(days, ["app_id", "day"])
+                .groupBy("app_id", F.coalesce("start", "carried").alias("episode_start"))
+                .agg(F.max("call_time").alias("episode_end"), F.count("*").alias("throttled_calls")))
+    episodes = stored(episodes, "throttling_episodes")
+    sliced = episodes.select("*", F.explode(F.sequence(slice_of("episode_start"), slice_of("episode_end"))).alias("slice"))
+    around = (silver.select("app_id", "call_time", slice_of("call_time").alias("slice")).join(sliced, ["app_id", "slice"])
+              .where(F.col("call_time").between(F.col("episode_start"), F.col("episode_end")))
+              .groupBy("app_id", "episode_start").agg(F.count("*").alias("all_calls")))
+    return episodes.join(around, ["app_id", "episode_start"]).select(
+        "app_id", "episode_start", "episode_end", "throttled_calls", "all_calls",
+        (F.col("throttled_calls") / F.col("all_calls")).alias("throttled_share"))
+
+
+def api_throttling_episodes(spark: SparkSession, root: str, gap_minutes: float = 60, silver_path: str | None = None) -> DataFrame:
+    return throttling_episodes(silver_calls(spark, root, silver_path=silver_path), gap_minutes)
+
+
 # ---------------------------------------------------------------- dimensions
 
 

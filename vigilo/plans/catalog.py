@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.functions.stats import count_where
 from vigilo.functions.text import percent_encode_uri, replace_literals
+from vigilo.operators.dedupe import pick_per_key
 from vigilo.sources.files import write_csv, write_json
 from vigilo.sources.tables import read_table
 
@@ -72,6 +73,34 @@ def flatten_permissions(spark: SparkSession, root: str) -> DataFrame:
     return permissions_of(_catalog(spark, root))
 
 
+def access_review(catalog: DataFrame) -> DataFrame:
+    """Who may use each report in which role, with permissions inherited from the nearest folder that has its own.
+
+    Paths compare ignoring case, and folders missing from the catalog are skipped. ``granted_at`` is the path that the
+    permission comes from. An item's ancestors are listed and looked up, so no join compares paths by their beginnings.
+    """
+    path = F.lower("path")
+    own = ~F.coalesce(F.col("inherit_parent"), F.lit(True))
+    policies = catalog.filter(own).select(path.alias("granted_at"), "policies").distinct()
+    reports = catalog.filter(_type_is("Report", "LinkedReport"))
+    parts = F.split(path, "/")
+    above = F.when(path != "/", F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))), lambda k: F.struct(
+        k.alias("depth"), F.when(k < F.size(parts), F.array_join(F.slice(parts, 1, k), "/")).otherwise(F.lit("")).alias("at"))))
+    folders = catalog.filter(own).select(path.alias("at")).distinct()
+    nearest = (reports.filter(~own).select("item_id", "path", F.explode(above).alias("a"))
+               .select("item_id", "path", "a.depth", F.when(F.col("a.at") == "", F.lit("/")).otherwise(F.col("a.at")).alias("at"))
+               .join(folders, "at", "left_semi").groupBy("item_id", "path").agg(F.max_by("at", "depth").alias("granted_at")))
+    granted = nearest.join(policies, "granted_at").select("item_id", "path", "granted_at", "policies").unionByName(
+        reports.filter(own).select("item_id", "path", path.alias("granted_at"), "policies"))
+    rows = granted.select("item_id", "path", "granted_at", F.explode("policies").alias("p")).select(
+        "item_id", "path", F.lower("p.group_user_name").alias("principal"), F.explode("p.roles").alias("role"), "granted_at")
+    return rows.filter("principal IS NOT NULL AND role IS NOT NULL").distinct()
+
+
+def catalog_access_review(spark: SparkSession, root: str) -> DataFrame:
+    return access_review(_catalog(spark, root))
+
+
 def nest(rows: DataFrame) -> DataFrame:
     """The nested policy form: per path, one element per principal with its sorted distinct roles."""
     per_principal = rows.groupBy("path", "type_name", "inherit_parent", "group_user_name").agg(
@@ -219,6 +248,38 @@ def render_test_requests(spark: SparkSession, root: str, base: str = "https://re
     return render_requests(_catalog(spark, root), base, fmt)
 
 
+def test_url(path: str, fmt: str, parameters: str, base: str = "https://reports.example.com/ReportServer") -> Column:
+    """The address that renders a report in a format with parameters, given as ``name=value`` pairs separated by ``;``.
+
+    Names and values are escaped, so an ``&`` in a value stays part of it. Pairs without a name or ``=`` are left out; an
+    empty format is PDF.
+    """
+    def escaped(c: Column) -> Column:
+        return F.replace(F.url_encode(c), F.lit("+"), F.lit("%20"))
+
+    pairs = F.filter(F.split(F.coalesce(F.col(parameters), F.lit("")), ";"), lambda p: p.rlike("^[^=]*[^=\\s][^=]*="))
+    listed = F.transform(pairs, lambda p: F.concat(F.lit("&"), escaped(F.trim(F.substring_index(p, "=", 1))), F.lit("="),
+                                                   escaped(F.regexp_replace(p, "^[^=]*=", ""))))
+    kind = F.when(F.trim(fmt) != "", F.trim(fmt)).otherwise(F.lit("PDF"))
+    return F.concat(F.lit(base.rstrip("/") + "?"), percent_encode_uri(path), F.lit("&rs:Format="), kind, F.lit("&rs:Command=Render"),
+                    F.array_join(listed, ""))
+
+
+def latest_renders(checks: DataFrame) -> DataFrame:
+    """The last recorded render test of each report, with the address it used."""
+    tests = checks.filter("kind = 'render'").withColumn("path", F.col("target"))
+    cols = ["path", "http_status", "duration_ms", "size_bytes", "error", "format", "parameters"]
+    last = pick_per_key(tests, ["path"], ["checked_at", "check_id"], cols, latest=True)
+    return last.withColumn("tested_url", test_url("path", "format", "parameters")).drop("format", "parameters")
+
+
+def render_test_results(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each report rendered in its last recorded test, with the numbers of both outcomes."""
+    responses = latest_renders(read_table(spark, root, "web_checks"))
+    results = render_results(render_requests(_catalog(spark, root)), responses.drop("tested_url"))
+    return with_counts(results.join(responses.select("path", "tested_url"), "path", "left"))
+
+
 def render_results(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Mark each render OK or KO: KO when the request failed, returned an error status or empty output.
 
@@ -247,7 +308,7 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "path",
     """Counts per item type on both sides, and the items missing on one side or differing.
 
     Rows: check 'count' (one per type, status match/mismatch) and check 'item' (status
-    missing_in_target, missing_in_source or changed, with the first differing column).
+    missing_in_target, missing_in_source or changed, with all differing columns).
     """
     s_counts = source.groupBy(F.lower("type_name").alias("type")).agg(F.count("*").alias("source_count"))
     t_counts = target.groupBy(F.lower("type_name").alias("type")).agg(F.count("*").alias("target_count"))
@@ -260,17 +321,63 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "path",
     s = source.select(F.col(key).alias("__k"), F.struct(*compare).alias("s"), F.lower("type_name").alias("st"))
     t = target.select(F.col(key).alias("__k"), F.struct(*compare).alias("t"), F.lower("type_name").alias("tt"))
     both = s.join(t, "__k", "full")
-    first_diff = F.coalesce(*[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in compare])
+    different = F.concat_ws(",", *[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in compare])
     status = (F.when(F.col("t").isNull(), F.lit("missing_in_target"))
               .when(F.col("s").isNull(), F.lit("missing_in_source"))
-              .when(first_diff.isNotNull(), F.lit("changed")))
+              .when(different != "", F.lit("changed")))
     items = both.select(F.lit("item").alias("check"), F.coalesce("st", "tt").alias("type"),
                         F.col("__k").alias(key), F.lit(None).cast("bigint").alias("source_count"),
                         F.lit(None).cast("bigint").alias("target_count"), status.alias("status"),
-                        F.when(F.col("s").isNotNull() & F.col("t").isNotNull(), first_diff).alias("detail"))
+                        F.when(F.col("s").isNotNull() & F.col("t").isNotNull(), different).alias("detail"))
     return counts.unionByName(items.filter(F.col("status").isNotNull()))
 
 
+MIGRATED = ("type_name", "name", "size", "description", "data_source_refs", "permissions", "subscriptions")
+
+
+def comparable(catalog: DataFrame) -> DataFrame:
+    """Items with permissions and subscriptions in a form that doesn't depend on their order, ids or last runs."""
+    none = F.array()
+    permissions = F.array_sort(F.array_distinct(F.flatten(F.transform(F.coalesce("policies", none), lambda p: F.transform(
+        F.coalesce(p["roles"], none), lambda role: F.concat_ws(": ", F.lower(p["group_user_name"]), role))))))
+    subscriptions = F.array_sort(F.transform(F.coalesce("subscriptions", none), lambda s: F.to_json(F.struct(*[
+        s[c].alias(c) for c in ("owner", "description", "event_type", "is_data_driven", "delivery_extension", "parameter_values")]))))
+    return catalog.withColumns({"permissions": permissions, "subscriptions": subscriptions})
+
+
+def catalog_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """What the migration to the new report server lost, added or changed. Items get new ids and dates there."""
+    return reconcile(comparable(_catalog(spark, root)), comparable(read_table(spark, root, "target_catalog_items")), compare=MIGRATED)
+
+
+def readiness(source: DataFrame, target: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per report path of the old server, what the new one has of it, and whether users can switch.
+
+    ``render_ok`` is null for a report that was never tested; such a report isn't ready.
+    """
+    paths = source.filter(_type_is("Report", "LinkedReport")).select("path").distinct()
+    sources = target.filter(_type_is("DataSource")).select(F.lower("path").alias("ref"), F.lit(1).alias("found")).distinct()
+    copies = target.filter(_type_is("Report", "LinkedReport"))
+    refs = copies.select("path", F.explode_outer("data_source_refs").alias("ref")).withColumn("ref", F.lower("ref"))
+    copied = refs.join(sources, "ref", "left").groupBy("path").agg(
+        F.lit(True).alias("copied"), F.bool_and(F.col("ref").isNull() | F.col("found").isNotNull()).alias("sources_present"))
+    changed = reconcile(comparable(source), comparable(target), compare=MIGRATED).filter("status = 'changed'").groupBy("path").agg(
+        *[F.bool_or(F.array_contains(F.split("detail", ","), c)).alias(f"other_{c}") for c in ("permissions", "subscriptions")])
+    tested = render_results(paths.withColumn("item_id", F.lit("")).withColumn("file_name", F.lit("")), latest_renders(checks))
+    tests = tested.select("path", (F.col("status") == "OK").alias("render_ok")).join(latest_renders(checks).select("path"), "path", "left_semi")
+    no = F.lit(False)
+    rows = paths.join(copied, "path", "left").join(changed, "path", "left").join(tests, "path", "left")
+    rows = rows.select(
+        "path", F.coalesce("copied", no).alias("copied"), F.coalesce("sources_present", no).alias("sources_present"),
+        *[(F.coalesce("copied", no) & ~F.coalesce(f"other_{c}", no)).alias(f"{c}_kept") for c in ("permissions", "subscriptions")], "render_ok")
+    return rows.withColumn("ready", F.col("copied") & F.col("sources_present") & F.col("permissions_kept") & F.col("subscriptions_kept")
+                           & F.coalesce("render_ok", no))
+
+
+def migration_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return readiness(_catalog(spark, root), read_table(spark, root, "target_catalog_items"), read_table(spark, root, "web_checks"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CATALOG_INVENTORY_SQL = """
@@ -348,11 +455,26 @@ FROM p WHERE upper(p.name) IN ('TO', 'CC', 'BCC')
 """
 
 
+ACCESS_REVIEW_SQL = """
+WITH r AS (SELECT item_id, path, lower(path) AS p, policies, inherit_parent FROM catalog_items
+           WHERE lower(type_name) IN ('report', 'linkedreport')),
+own AS (SELECT lower(path) AS folder, policies FROM catalog_items WHERE NOT inherit_parent),
+inherited AS (SELECT item_id, path, folder, own.policies, rank() OVER (PARTITION BY item_id ORDER BY length(folder) DESC) AS k
+  FROM r JOIN own ON r.p <> own.folder AND (own.folder = '/' OR starts_with(r.p, own.folder || '/'))
+  WHERE r.inherit_parent IS DISTINCT FROM false),
+g AS (SELECT item_id, path, folder, unnest(policies) AS y FROM inherited WHERE k = 1
+      UNION ALL SELECT item_id, path, p, unnest(policies) FROM r WHERE NOT inherit_parent)
+SELECT DISTINCT item_id, path, lower(principal) AS principal, role, folder AS granted_at
+FROM (SELECT item_id, path, folder, y.group_user_name AS principal, unnest(y.roles) AS role FROM g)
+WHERE principal IS NOT NULL AND role IS NOT NULL
+"""
+
 # Reference SQL of each job, by job name.
 REFERENCE_SQL = {
     "catalog_inventory": CATALOG_INVENTORY_SQL,
     "flatten_permissions": _FLAT_PERMISSIONS_SQL,
     "catalog_summary": CATALOG_SUMMARY_SQL,
+    "catalog_access_review": ACCESS_REVIEW_SQL,
     "subscriptions_per_report": SUBSCRIPTIONS_PER_REPORT_SQL,
     "failed_subscriptions": FAILED_SUBSCRIPTIONS_SQL,
     "permission_migration_plan": PERMISSION_PLAN_SQL,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vigilo.functions.stats import count_where, exact_percentile, ratio
 from vigilo.operators.ranking import top_k, top_k_per_group
 from vigilo.operators.sequences import peak_overlap, with_previous_time
+from vigilo.plans.operations import portal_probes
 from vigilo.sources.tables import read_table
 
 AS_OF = "2026-12-01 00:00:00"
@@ -100,7 +101,7 @@ def frequency_violations(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def refresh_frequency_violations(spark: SparkSession, root: str) -> DataFrame:
-    return frequency_violations(_log(spark, root), read_table(spark, root, "catalog_items"))
+    return frequency_violations(_log(spark, root, _of_type("Refresh")), read_table(spark, root, "catalog_items"))
 
 
 def policy_violations(log: DataFrame, catalog: DataFrame, heavy_minutes: float = 10.0) -> DataFrame:
@@ -127,7 +128,7 @@ def policy_violations(log: DataFrame, catalog: DataFrame, heavy_minutes: float =
 
 
 def refresh_policy_violations(spark: SparkSession, root: str, heavy_minutes: float = 10.0) -> DataFrame:
-    return policy_violations(_log(spark, root), read_table(spark, root, "catalog_items"), heavy_minutes)
+    return policy_violations(_log(spark, root, _of_type("Refresh")), read_table(spark, root, "catalog_items"), heavy_minutes)
 
 
 def concurrency(log: DataFrame, limit: int = 5) -> DataFrame:
@@ -138,7 +139,7 @@ def concurrency(log: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def peak_refresh_concurrency(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
-    return concurrency(_log(spark, root), limit)
+    return concurrency(_log(spark, root, _of_type("Refresh")), limit)
 
 
 def kpis(log: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def kpis(log: DataFrame) -> DataFrame:
 
 
 def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis(_log(spark, root))
+    return kpis(_log(spark, root, _of_type("Refresh")))
 
 
 def top_refreshed(log: DataFrame, k: int = 10) -> DataFrame:
@@ -160,7 +161,7 @@ def top_refreshed(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_refreshed_reports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return top_refreshed(_log(spark, root), k)
+    return top_refreshed(_log(spark, root, _of_type("Refresh")), k)
 
 
 def _interactive(log: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def abuse(log: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def interactive_refresh_abuse(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    return abuse(_log(spark, root), limit)
+    return abuse(_log(spark, root, _of_type("Interactive")), limit)
 
 
 def weekly_top(log: DataFrame, k: int = 10) -> DataFrame:
@@ -185,7 +186,46 @@ def weekly_top(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def weekly_top_interactive_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return weekly_top(_log(spark, root), k)
+    return weekly_top(_log(spark, root, _of_type("Interactive")), k)
+
+
+def unused(log: DataFrame, catalog: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Reports without an interactive or subscribed run in the ``days`` before ``as_of``, and what they still cost."""
+    start = F.col("time_start")
+    recent = start >= _since(as_of, days=days)
+    use = F.lower("request_type").isin("interactive", "subscription")
+    per = log.filter(start < _since(as_of)).groupBy(F.col("item_path").alias("path")).agg(
+        F.max(F.when(use, start)).alias("last_used"), count_where(_of_type("Refresh") & recent).alias("refreshes"))
+    reports = catalog.filter(F.lower("type_name").isin("report", "linkedreport"))
+    subscriptions = F.when(F.col("subscriptions").isNull(), 0).otherwise(F.size("subscriptions")).cast("bigint")
+    return reports.join(per, "path", "left").filter(F.col("last_used").isNull() | (F.col("last_used") < _since(as_of, days=days))).select(
+        "item_id", "path", "created_by", "last_used", F.coalesce("refreshes", F.lit(0)).cast("bigint").alias("refreshes"),
+        subscriptions.alias("subscriptions"))
+
+
+def unused_reports(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    return unused(_log(spark, root, F.col("time_start") < _since(as_of)), read_table(spark, root, "catalog_items"), as_of, days)
+
+
+def scorecard(log: DataFrame, catalog: DataFrame, probes: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """The steering indicators of the ``days`` before ``as_of`` in one row; rates and percentiles over nothing are null."""
+    def in_period(c: str) -> Column:
+        return (F.col(c) >= _since(as_of, days=days)) & (F.col(c) < _since(as_of))
+
+    def failure_rate(kind: str) -> Column:
+        return F.avg(F.when(_of_type(kind), F.when(_failed(), 1.0).otherwise(0.0)))
+
+    viewed = F.when(F.col("request_type").isNull() | ~_of_type("Refresh"), total_ms())
+    up = probes.filter(in_period("checked_at")).agg(F.avg(F.when(F.col("reachable"), 1.0).otherwise(0.0)))
+    no_owner = policy_violations(log, catalog).filter("rule = 'no_owner'").agg(F.count("*"))
+    return log.filter(in_period("time_start")).agg(
+        exact_percentile(viewed, 0.5).alias("render_p50_ms"), exact_percentile(viewed, 0.95).alias("render_p95_ms"),
+        failure_rate("Refresh").alias("refresh_failure_rate"), failure_rate("Subscription").alias("subscription_failure_rate")).select(
+        up.scalar().alias("availability"), "*", no_owner.scalar().alias("reports_without_owner"))
+
+
+def report_server_scorecard(spark: SparkSession, root: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    return scorecard(_log(spark, root), read_table(spark, root, "catalog_items"), portal_probes(read_table(spark, root, "web_checks")), as_of, days)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -282,8 +322,35 @@ UNION ALL SELECT 'no_owner', path, NULL, NULL, NULL FROM reports WHERE created_b
 """
 
 
+UNUSED_REPORTS_SQL = f"""
+WITH {_EXEC_SQL}, u AS (SELECT item_path,
+    max(time_start) FILTER (lower(request_type) IN ('interactive', 'subscription')) AS last_used,
+    count(*) FILTER (lower(request_type) = 'refresh' AND time_start >= TIMESTAMPTZ '2026-11-01 00:00:00+00') AS refreshes
+  FROM ex WHERE time_start < TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY 1)
+SELECT item_id, path, created_by, last_used, coalesce(refreshes, 0) AS refreshes, coalesce(len(subscriptions), 0) AS subscriptions
+FROM catalog_items LEFT JOIN u ON path = item_path WHERE lower(type_name) IN ('report', 'linkedreport')
+  AND (last_used IS NULL OR last_used < TIMESTAMPTZ '2026-11-01 00:00:00+00')
+"""
+
+SCORECARD_SQL = f"""
+WITH {_EXEC_SQL}, p AS (SELECT * FROM ex WHERE time_start >= TIMESTAMPTZ '2026-11-01 00:00:00+00'
+                                           AND time_start < TIMESTAMPTZ '2026-12-01 00:00:00+00'),
+probes AS (SELECT lower(trim(target)), checked_at, bool_or(coalesce(http_status < 400, false) AND error IS NULL) AS up FROM web_checks
+  WHERE kind = 'uptime' AND checked_at >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND checked_at < TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY 1, 2)
+SELECT (SELECT avg(up::INT) FROM probes) AS availability,
+  quantile_cont({_TOTAL_SQL}, 0.5) FILTER (lower(request_type) <> 'refresh') AS render_p50_ms,
+  quantile_cont({_TOTAL_SQL}, 0.95) FILTER (lower(request_type) <> 'refresh') AS render_p95_ms,
+  avg({_FAILED_SQL}::INT) FILTER (lower(request_type) = 'refresh') AS refresh_failure_rate,
+  avg({_FAILED_SQL}::INT) FILTER (lower(request_type) = 'subscription') AS subscription_failure_rate,
+  (SELECT count(*) FROM catalog_items WHERE lower(type_name) IN ('report', 'linkedreport') AND coalesce(trim(created_by), '') = '')
+    AS reports_without_owner
+FROM p
+"""
+
 # Reference SQL of each job, by job name.
 REFERENCE_SQL = {
+    "unused_reports": UNUSED_REPORTS_SQL,
+    "report_server_scorecard": SCORECARD_SQL,
     "slowest_reports": SLOWEST_SQL,
     "failed_executions": FAILED_EXECUTIONS_SQL,
     "refresh_kpis": REFRESH_KPIS_SQL,

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from vigilo.plans import activity, api_calls, capacity, catalog, directory, governance, sharing
+    from vigilo.plans import activity, api_calls, capacity, catalog, directory, governance, operations, sharing
 
     found = {}
-    for mod in (activity, api_calls, capacity, catalog, directory, governance, sharing):
+    for mod in (activity, api_calls, capacity, catalog, directory, governance, operations, sharing):
         found.update(getattr(mod, "REFERENCE_SQL", {}))
     return found

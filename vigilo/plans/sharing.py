@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.functions.stats import bucketize
+from vigilo.functions.stats import bucketize, count_where
 from vigilo.session import run_dir
-from vigilo.sources.tables import read_table
+from vigilo.sources.tables import read_table, stored
 
 SHARING_TABLES = ("customers", "holdings", "consent_bridge", "contracts", "claims", "entitlements")
 ROLES = ("advisor", "insurance", "wealth", "entitled", "admin")
@@ -378,19 +378,110 @@ def persona_totals(spark: SparkSession, root: str) -> DataFrame:
 def effective_access(members: DataFrame, grants: DataFrame, aliases: DataFrame) -> DataFrame:
     """Tables each principal may read; anything not listed is denied.
 
-    ``members`` (principal, role), ``grants`` (role, table_name) permit lists and
-    ``aliases`` (alias, source) shared tables.  An alias is readable only by a
-    principal who may also read its source.
+    ``members`` (principal, role), ``grants`` (role, table_name) permit lists and ``aliases`` (alias, source) shared
+    tables, each with one source. An alias shows its source's rows, so it is readable only by a principal who may also
+    read its source, and so on down to a table of its own. Aliases that lead in a circle or to a table without a grant
+    are denied. ``depth`` is the number of aliases on the way.
     """
     direct = members.join(grants, "role").groupBy("principal", "table_name").agg(
         F.array_join(F.array_sort(F.collect_set("role")), ",").alias("via_roles"))
-    al = aliases.select(F.col("alias").alias("table_name"), F.col("source"))
-    with_src = direct.join(al, "table_name", "left")
-    src_ok = direct.select("principal", F.col("table_name").alias("source"), F.lit(True).alias("__src"))
-    checked = with_src.join(src_ok, ["principal", "source"], "left")
-    keep = F.col("source").isNull() | F.col("__src").isNotNull()
-    return checked.filter(keep).select("principal", "table_name", "via_roles",
-                                       F.col("source").alias("alias_of"), F.lit("read").alias("access"))
+    granted = stored(direct.join(aliases.select(F.col("alias").alias("table_name"), F.col("source").alias("alias_of")),
+                                 "table_name", "left"), "granted_tables")
+    found, depth = granted.filter(F.col("alias_of").isNull()).withColumn("depth", F.lit(0)), 0
+    readable = found
+    while True:
+        # Each round adds the aliases of what the last one added; in a circle no alias is ever the first.
+        depth += 1
+        sources = found.select("principal", F.col("table_name").alias("alias_of"))
+        found = stored(granted.join(sources, ["principal", "alias_of"], "left_semi")
+                       .select(*granted.columns, F.lit(depth).alias("depth")), "readable_aliases")
+        if found.isEmpty():
+            break
+        readable = readable.unionByName(found)
+    return readable.select("principal", "table_name", "via_roles", "alias_of", "depth", F.lit("read").alias("access"))
+
+
+def store_access(stores: DataFrame) -> DataFrame:
+    """``effective_access`` over data stores with nested ``tables`` and ``roles``; tables are named STORE/TABLE.
+
+    A role holds in its own store. Only rules that permit reading a table that exists there count; e-mails compare as
+    everywhere.
+    """
+    tables = stores.select("store", F.explode("tables").alias("t")).select(
+        F.concat_ws("/", "store", "t.table_name").alias("table_name"),
+        F.when(F.col("t.source_table").isNotNull(), F.concat_ws("/", "t.source_store", "t.source_table")).alias("source")).distinct()
+    roles = stores.select("store", F.explode("roles").alias("r")).select(
+        "store", F.concat_ws("/", "store", "r.role_name").alias("role"), "r.rules", "r.members")
+    members = roles.select(F.explode("members").alias("principal"), "role").select(email("principal").alias("principal"), "role").filter(
+        "principal != ''").distinct()
+    rules = roles.select("store", "role", F.explode("rules").alias("rule")).filter(
+        (F.lower("rule.effect") == "permit") & F.exists("rule.actions", lambda a: F.lower(a) == "read"))
+    grants = rules.select("store", "role", F.explode("rule.paths").alias("path")).select(
+        "role", F.concat_ws("/", "store", F.regexp_replace("path", "^/?Tables/", "")).alias("table_name")).distinct()
+    return effective_access(members, grants.join(tables, "table_name", "left_semi"),
+                            tables.filter("source IS NOT NULL").withColumnRenamed("table_name", "alias"))
+
+
+def store_access_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Who may read which table of which data store, aliases of other stores' tables included."""
+    return store_access(read_table(spark, root, "data_stores"))
+
+
+@dataclass(frozen=True)
+class FeedRule:
+    """Which customers a subsidiary gets: those of a segment with a contract of a type and status."""
+
+    domain: str
+    contract_type: str | None = None
+    segment: str | None = None
+    income: bool = False
+    status: str = "active"
+
+
+FEED_RULES = (FeedRule("insurance"), FeedRule("wealth", contract_type="life", segment="premium", income=True))
+
+
+def feed(customers: DataFrame, contracts: DataFrame, rules: Sequence[FeedRule] = FEED_RULES) -> DataFrame:
+    """Per rule, its customers with the number of their contracts that the domain may see, of any status.
+
+    Contracts are counted per customer before the join, for all rules at once. Only rules with ``income`` show the
+    income, as a band; contact columns are never shown.
+    """
+    counts, wanted = [], []
+    for k, rule in enumerate(rules):
+        seen = F.lower(F.trim("contract_type")) == rule.contract_type if rule.contract_type else F.lit(True)
+        counts += [count_where(seen).alias(f"seen_{k}"), count_where(seen & (F.lower(F.trim("status")) == rule.status)).alias(f"active_{k}")]
+        segment = F.coalesce(F.lower(F.trim("segment")) == rule.segment, F.lit(False)) if rule.segment else F.lit(True)
+        income = income_band("monthly_income") if rule.income else F.lit(None).cast("string")
+        wanted.append(F.struct(F.lit(rule.domain).alias("domain"), F.col(f"seen_{k}").alias("contracts"),
+                               ((F.col(f"active_{k}") > 0) & segment).alias("shared"), income.alias("income_band")))
+    per = contracts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*counts)
+    of_rule = F.filter(F.array(*wanted), lambda r: r["shared"])
+    return customers.join(per, "customer_id").select("customer_id", "name", "region", "segment", F.explode(of_rule).alias("r")).select(
+        "r.domain", "customer_id", "name", "region", "segment", "r.contracts", "r.income_band")
+
+
+def subsidiary_customer_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The customers that banking shares with its subsidiaries because of their contracts."""
+    return feed(read_table(spark, root, "customers"), read_table(spark, root, "contracts"))
+
+
+def consent_violations_of(t: Tables) -> DataFrame:
+    """Entitlements of the subsidiaries' users to customers who haven't consented to sharing with that domain.
+
+    ``reason`` is refused, unanswered or not_shared (no row in the sharing bridge).
+    """
+    entitled = t.entitlements.select(email("user_email").alias("user_email"), "customer_id", F.lower("domain").alias("domain")).filter(
+        F.col("domain").isin("insurance", "wealth") & (F.col("user_email") != "")).distinct()
+    answers = t.consent_bridge.groupBy("customer_id", F.lower("domain").alias("domain")).agg(
+        F.max("consent").alias("given"), F.min("consent").alias("least"), F.lit(True).alias("asked"))
+    reason = F.when(F.col("asked").isNull(), "not_shared").when(~F.col("least"), "refused").otherwise("unanswered")
+    return (entitled.join(t.customers.select("customer_id"), "customer_id", "left_semi").join(answers, ["customer_id", "domain"], "left")
+            .filter(~F.coalesce("given", F.lit(False))).select("user_email", "customer_id", "domain", reason.alias("reason")))
+
+
+def consent_violations(spark: SparkSession, root: str) -> DataFrame:
+    return consent_violations_of(load(spark, root))
 
 
 def _open(c: str = "status") -> Column:
@@ -544,6 +635,30 @@ ADMIN_HOLDINGS_SQL = "SELECT holding_id, customer_id, domain, product_type, amou
 UNMAPPED_ENTITLEMENTS_SQL = "SELECT user_email, customer_id, domain FROM entitlements"
 
 
+CUSTOMER_FEED_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS n, count(*) FILTER (lower(trim(status)) = 'active') AS active,
+    count(*) FILTER (lower(trim(contract_type)) = 'life') AS life,
+    count(*) FILTER (lower(trim(contract_type)) = 'life' AND lower(trim(status)) = 'active') AS active_life
+  FROM contracts GROUP BY 1)
+SELECT 'insurance' AS domain, customer_id, name, region, segment, n AS contracts, NULL AS income_band
+FROM customers JOIN c USING (customer_id) WHERE active > 0
+UNION ALL
+SELECT 'wealth', customer_id, name, region, segment, life,
+  CASE WHEN monthly_income < 2000 THEN '< 2K€' WHEN monthly_income < 4000 THEN '2K - 4K€' WHEN monthly_income < 7000 THEN '4K - 7K€'
+       WHEN monthly_income < 10000 THEN '7K - 10K€' WHEN monthly_income IS NOT NULL THEN '> 10K€' END
+FROM customers JOIN c USING (customer_id) WHERE active_life > 0 AND lower(trim(segment)) = 'premium'
+"""
+
+CONSENT_VIOLATIONS_SQL = """
+WITH e AS (SELECT DISTINCT lower(trim(user_email)) AS user_email, customer_id, lower(domain) AS domain FROM entitlements
+  WHERE lower(domain) IN ('insurance', 'wealth') AND trim(user_email) <> '' AND customer_id IN (SELECT customer_id FROM customers))
+SELECT *, CASE WHEN EXISTS (FROM consent_bridge b WHERE b.customer_id = e.customer_id AND lower(b.domain) = e.domain AND NOT b.consent)
+                 THEN 'refused'
+               WHEN EXISTS (FROM consent_bridge b WHERE b.customer_id = e.customer_id AND lower(b.domain) = e.domain) THEN 'unanswered'
+               ELSE 'not_shared' END AS reason
+FROM e WHERE NOT EXISTS (FROM consent_bridge b WHERE b.customer_id = e.customer_id AND lower(b.domain) = e.domain AND b.consent)
+"""
+
 LOAD_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SHARING_TABLES)
 
@@ -565,4 +680,6 @@ REFERENCE_SQL = {
     "secured_holdings": ADMIN_HOLDINGS_SQL,
     "remap_principals": UNMAPPED_ENTITLEMENTS_SQL,
     "load_sharing_tables": LOAD_COUNTS_SQL,
+    "subsidiary_customer_feed": CUSTOMER_FEED_SQL,
+    "consent_violations": CONSENT_VIOLATIONS_SQL,
 }

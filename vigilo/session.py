@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that persist state (archives, stream checkpoints, staged tables) write
     below it, so that a lost executor or a restarted driver finds the data again.
+    A local session that names none gets a temporary folder, the same one for all its jobs.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder when the session is built")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 
