@@ -115,6 +115,44 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert pages.main_text(f"<html>{before}{article}", "") == "Title\nThe text of the article"
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<form id=aspnetForm action='/p'><div><h1>Title#</h1><p>The text#</p></div><select><option>One</select></form>", "Title#\nThe text#"),
+    ("<header>Site</header><article><header><h1>Title#</h1></header><p>Text#</p></article>", "Title#\nText#"),
+    ("<article><h2 id='search'>How search works#</h2><p>Text#</p><h2 id=related-work>Related work#</h2><section class='social-history'>"
+     "<p>History#</p></section><div class='post-header'>Part two#</div><div class='related-posts'>More</div></article>",
+     "How search works#\nText#\nRelated work#\nHistory#\nPart two#"),
+    ("<article><p title=\"a > b\">Text#<p title='>'>more#<p title=\"open>and on#<p data-x=it's>its#</article>", "Text#\nmore#\nand on#\nits#"),
+])
+def test_article_text_is_kept_on_common_layouts(spark, body, text):
+    """The mark # stands for what differs between a host's pages."""
+    assert pages.main_text(f"<html><body>{body}</body></html>", "") == text
+    assert _texts(spark, [body.replace("#", f" {k}") for k in range(6)]) == {k: text.replace("#", f" {k}") for k in range(6)}
+
+
+def test_generated_pages_against_their_own_blocks(spark):
+    """Pages are written from known blocks, between parts that belong to no article; made up for the test."""
+    rng = random.Random(11)
+    words = ["été", "a &lt; b", "fish &amp; chips", "<b>bold</b> word", "plain", "x&#39;s"]
+    plain = ["été", "a < b", "fish & chips", "bold word", "plain", "x's"]
+    chrome = ["<nav><ul><li>Home<li>About</ul></nav>", "<div class='ad'>Buy this</div>", "<aside>Aside</aside>", "<!-- <p>no</p> -->", "<script>if (a < b) {}</script>"]
+    bodies, want = [], {}
+    for k in range(60):
+        body, texts = [], []
+        for n in range(rng.randint(1, 8)):
+            held = [rng.randrange(len(words)) for _ in range(rng.randint(1, 9))]
+            tag = rng.choice(["p", "h2", "li", "blockquote", "td"])
+            body.append(f"<{tag}>{k}.{n} {'  '.join(words[w] for w in held)}\n</{tag}>" + rng.choice(["", "", *chrome]))
+            texts.append(" ".join([f"{k}.{n}", *(plain[w] for w in held)]))
+        bodies.append(f"{''.join(rng.sample(chrome, 2))}<article>{''.join(body)}</article><footer>Foot</footer>")
+        want[k] = "\n".join(texts)
+    assert _texts(spark, bodies) == want
+
+
+def test_no_pages_and_no_vectors(spark):
+    assert pages.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert similar_vectors.similar_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+
+
 def test_notices_repeated_under_a_neutral_name_are_left_out(spark):
     got = _texts(spark, [f"<article><h1>Title {k}</h1><p>Text {k}</p><div class=x1>Buy <b>two</b> for one</div><p>The end</p></article>"
                          f"<div class=x2><p>Open from nine to five</p></div>" for k in range(8)])

@@ -28,13 +28,19 @@ TEMPLATE_SHARE = 0.5  # of a host's pages that have a class of the template
 ALL_HOSTS = "*"
 ELEMENT = 0  # stands for the text of a token that is an element
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
+# Quotes count only after an equals sign; without their partner they are characters like others.
+_ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?|["'])*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)({_ATTRIBUTES})>|<[!?][^>]*>",
                     re.IGNORECASE | re.DOTALL)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_CHROME_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "iframe", "dialog", "menu"}
-_CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|"
-                           r"side-?bar|cookies?|consent|notice|popup|modal|comments?|disqus|share|social|related|newsletter|"
-                           r"subscribe|login|search|pagination)(?=$|[\s_-])", re.IGNORECASE)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_CHROME_TAGS = {"head", "nav", "header", "footer", "aside", "button", "select", "textarea", "iframe", "dialog", "menu"}
+_CHROME_NAMES = re.compile(r"ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|cookies?|consent|notice|"
+                           r"popup|modal|comments?|disqus|share|social|related|newsletter|subscribe|login|search|pagination", re.IGNORECASE)
+# Words that leave the meaning of such a name as it is: "related-posts" is none of the article, "related-work" may be.
+_LAYOUT_NAMES = re.compile(r"site|main|top|bottom|left|right|box|bar|side|wrap\w*|container|content|section|lists?|items?|links?|posts|articles|"
+                           r"widgets?|area|blocks?|panel|inner|outer|form|icons?|buttons?|primary|secondary|global|group|row|col\w*|slot|unit|\d*", re.IGNORECASE)
+_OWN_NAMES = re.compile(r"post|article|entry|page", re.IGNORECASE)  # with these, a header or footer is the article's own
+_TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}  # their ids are anchors
 _REPEATED = re.compile(r"/(?:p|li|td|h\d)(?:\.|/|$)")
 _WRAPPERS = {"html", "body", "main", "article"}  # hold the article, whatever they are called
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,11 +52,21 @@ _CLOSED_BY = {"p": {"p", "div", "ul", "ol", "table", "section", "article", "h1",
 
 
 class Element:
-    __slots__ = ("tag", "path", "parent", "named", "chars", "articles", "chrome")
+    __slots__ = ("tag", "path", "parent", "named", "chars", "articles", "chrome", "owned")
 
     def __init__(self, tag: str, path: str, parent: Element | None, named: bool):
         self.tag, self.path, self.parent, self.named = tag, path, parent, named
         self.chars, self.articles, self.chrome = 0, int(tag in ("main", "article")), False
+        self.owned = False  # stands in an article
+
+
+def _is_chrome_name(name: str) -> bool:
+    words = re.split(r"[_-]+", name)
+    if _CHROME_NAMES.fullmatch("".join(words)):
+        return True
+    chrome = [word for word in words if _CHROME_NAMES.fullmatch(word)]
+    own = not {word.lower() for word in chrome} & {"header", "footer", "banner"}
+    return bool(chrome) and all(word in chrome or _LAYOUT_NAMES.fullmatch(word) or own and _OWN_NAMES.fullmatch(word) for word in words)
 
 
 def _open(stack: list[Element], tag: str, attributes: str) -> Element:
@@ -60,10 +76,11 @@ def _open(stack: list[Element], tag: str, attributes: str) -> Element:
             break
         if stack[k].tag not in _INLINE:
             break
-    given = _NAMED.findall(attributes) if "=" in attributes else []
-    names = " ".join(filter(None, (a or b or c for a, b, c in given))).replace("/", "_")
-    named = tag not in _WRAPPERS and bool(names and _CHROME_NAMES.search(names))
-    stack.append(Element(tag, f"{stack[-1].path}/{tag}{'.' + '.'.join(names.split()) if names else ''}", stack[-1], named))
+    given = [(kind.lower(), (a or b or c).split()) for kind, a, b, c in _NAMED.findall(attributes)] if "=" in attributes else []
+    names = [name.replace("/", "_") for _, held in given for name in held]
+    named = tag == "form" or tag not in _WRAPPERS and any(
+        _is_chrome_name(name) for kind, held in given if kind != "id" or tag not in _TEXT_TAGS for name in held)
+    stack.append(Element(tag, f"{stack[-1].path}/{tag}{''.join('.' + name for name in names)}", stack[-1], named))
     return stack[-1]
 
 
@@ -71,18 +88,22 @@ def blocks(page: str) -> list[tuple[Element | None, Element, str]]:
     """The elements of a page as they open, and its blocks of text with the element that each begins in.
 
     Inline elements belong to the block around them; any other tag ends the block. An element is chrome by its tag, or by
-    its names unless it holds most of the page's text and every article, and so is all inside it.
+    its names unless it holds most of the page's text and every article, and so is all inside it. A form counts by the
+    latter rule, as some pages stand in one as a whole, and the header of an article is a part of it.
     """
     made = [Element("", "", None, False)]
     read = list(_read(page, made))
     for _, element, text in read:
         element.chars += len(text)
+    for element in made[1:]:
+        element.owned = element.tag in ("main", "article") or element.parent.owned
+    chrome = {element for element in made if element.tag in _CHROME_TAGS and not (element.tag == "header" and element.owned)}
     for element in reversed(made[1:]):
-        if element.tag not in _CHROME_TAGS:
+        if element not in chrome:
             element.parent.chars += element.chars
             element.parent.articles += element.articles
     for element in made[1:]:
-        element.chrome = (element.parent.chrome or element.tag in _CHROME_TAGS
+        element.chrome = (element.parent.chrome or element in chrome
                           or element.named and (2 * element.chars <= made[0].chars or element.articles < made[0].articles))
     return read
 
