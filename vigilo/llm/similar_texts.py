@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilo.llm.batches import parts
 from vigilo.llm.components import connected_components
 from vigilo.llm.sampling import plain_samples, weighted_samples
 from vigilo.llm.staging import staged
@@ -29,7 +30,6 @@ BANDS, ROWS = 12, 4  # of each kind of sample; 0.2 % of pairs at similarity 0.8
 SLOT_BITS = 18  # document frequencies are counted in 2**18 hashed slots
 SMOOTHING = 0.05  # share of the corpus added to every document frequency
 BLOCK = 512  # texts compared as one block, about
-TOGETHER = 1000  # documents hashed at a time
 MARK_BITS = 26  # candidates are marked in a table of 2**26 bits, 8 MB
 
 
@@ -54,8 +54,7 @@ def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _parts(batches):
     for batch in batches:
-        for at in range(0, len(batch), TOGETHER):
-            yield batch.slice(at, TOGETHER)
+        yield from parts(batch, "text")
 
 
 def _count_slots(batches):
