@@ -7,7 +7,7 @@ over that archive; exports and the connection audit read the landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.functions.dates import ENGLISH_DAY_COLUMNS, french_day_name, lookback
@@ -546,6 +546,46 @@ FROM c GROUP BY 1
 """
 
 
+def refresh_cost(snapshots: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per workspace, what the refreshes of its datasets cost and how many people view its content.
+
+    The snapshots hold running counters. From one snapshot of a dataset to the next, a counter grew by the difference or,
+    if it fell because it was reset, by its new value. The growth belongs to the workspace of the later snapshot.
+    """
+    snaps = snapshots.dropDuplicates(["id", "snapshot_time"])
+    before = Window.partitionBy("id").orderBy("snapshot_time")
+
+    def growth(c: str) -> F.Column:
+        last = F.lag(c).over(before)
+        return F.when(last.isNull(), 0).when(F.col(c) < last, F.col(c)).otherwise(F.col(c) - last)
+
+    grown = snaps.select(F.col("group.id").alias("workspace_id"), "average_duration", growth("refresh_count").alias("refreshes"),
+                         growth("refresh_failures").alias("failures")).filter("workspace_id IS NOT NULL")
+    cost = grown.groupBy("workspace_id").agg(
+        F.sum("refreshes").cast("bigint").alias("refreshes"), F.sum("failures").cast("bigint").alias("failures"),
+        F.sum(F.col("refreshes") * F.coalesce("average_duration", F.lit(0.0))).alias("refresh_seconds"))
+    views = archive.filter(classify_operation("operation") == "Consultation").groupBy("workspace_id").agg(
+        F.count("*").alias("views"), F.count_distinct(F.lower("user_id")).alias("viewers"))
+    return cost.join(views, "workspace_id", "left").fillna(0, ["views", "viewers"])
+
+
+def workspace_refresh_cost(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    return refresh_cost(read_table(spark, root, "refreshable_snapshots"), archive_events(spark, root, archive_path=archive_path))
+
+
+WORKSPACE_REFRESH_COST_SQL = f"""
+WITH {ARCHIVE_CTE_SQL}, s AS (SELECT DISTINCT id, snapshot_time, "group".id AS workspace_id, refresh_count AS c, refresh_failures AS f, average_duration AS d
+                              FROM refreshable_snapshots),
+l AS (SELECT *, lag(c) OVER w AS lc, lag(f) OVER w AS lf FROM s WINDOW w AS (PARTITION BY id ORDER BY snapshot_time)),
+g AS (SELECT workspace_id, CASE WHEN lc IS NULL THEN 0 WHEN c < lc THEN c ELSE c - lc END AS c,
+             CASE WHEN lf IS NULL THEN 0 WHEN f < lf THEN f ELSE f - lf END AS f, coalesce(d, 0) AS d FROM l),
+v AS (SELECT workspace_id, count(*) AS views, count(DISTINCT lower(user_id)) AS viewers FROM arch WHERE {CATEGORY_SQL} = 'Consultation' GROUP BY 1)
+SELECT workspace_id, CAST(sum(c) AS BIGINT) AS refreshes, CAST(sum(f) AS BIGINT) AS failures, sum(c * d) AS refresh_seconds,
+  coalesce(any_value(views), 0) AS views, coalesce(any_value(viewers), 0) AS viewers
+FROM g LEFT JOIN v USING (workspace_id) WHERE workspace_id IS NOT NULL GROUP BY 1
+"""
+
+
 def measures_by_capacity(archive: DataFrame) -> DataFrame:
     """The activity model's measures per capacity and workspace, with a subtotal row per capacity and a
     grand total (rollup); distinct counts and rates are recomputed at every level."""
@@ -583,6 +623,7 @@ FROM ev GROUP BY ROLLUP (capacity_id, workspace_id)
 
 # Reference SQL of each job, by job name.
 REFERENCE_SQL = {
+    "workspace_refresh_cost": WORKSPACE_REFRESH_COST_SQL,
     "activity_archive_merge": ARCHIVE_MERGE_SQL,
     "activity_spikes": ACTIVITY_SPIKES_SQL,
     "activity_daily_measures": DAILY_MEASURES_SQL,
