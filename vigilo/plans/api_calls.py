@@ -72,7 +72,8 @@ def silver_from_raw(raw: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFra
     return silver_columns(first, api_host)
 
 
-def silver_columns(first: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFrame:
+def silver_columns(first: DataFrame, api_host: str = DEFAULT_API_HOST, *more: Column) -> DataFrame:
+    """Clean columns of landed calls, followed by `more` columns made from the same rows."""
     user = F.col("user_id")
     app_only = user.isNull() | (user == "")
     method = F.upper("request_method")
@@ -92,7 +93,7 @@ def silver_columns(first: DataFrame, api_host: str = DEFAULT_API_HOST) -> DataFr
         parse_whole_number("duration_ms", "bigint").alias("duration_ms"),
         F.coalesce(status >= 400, F.lit(False)).alias("is_error"),
         F.coalesce(method.isin(*WRITE_METHODS), F.lit(False)).alias("is_write"),
-        "ip_address", "user_agent", "resource_tenant_id", "operation_id",
+        "ip_address", "user_agent", "resource_tenant_id", "operation_id", *more,
     )
 
 

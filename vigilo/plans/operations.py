@@ -94,14 +94,15 @@ def portal_classification(spark: SparkSession, root: str) -> DataFrame:
     return classify_portals(hosts, checks.select(F.col("target").alias("url"), "http_status", "body"))
 
 
-def portal_probes(checks: DataFrame) -> DataFrame:
-    """The uptime probes (``server``, ``checked_at``, ``reachable``).
-
-    Server names compare ignoring case. A probe recorded more than once counts once, as reachable if any record is.
-    """
+def uptime_records(checks: DataFrame) -> DataFrame:
+    """Every recorded uptime probe: ``server`` in lower case, ``checked_at``, ``reachable``."""
     reachable = F.coalesce(F.col("http_status") < 400, F.lit(False)) & F.col("error").isNull()
-    return (checks.where("kind = 'uptime'").groupBy(F.lower(F.trim("target")).alias("server"), "checked_at")
-            .agg(F.bool_or(reachable).alias("reachable")))
+    return checks.where("kind = 'uptime'").select(F.lower(F.trim("target")).alias("server"), "checked_at", reachable.alias("reachable"))
+
+
+def portal_probes(checks: DataFrame) -> DataFrame:
+    """The uptime probes; one recorded more than once counts once, as reachable if any record is."""
+    return uptime_records(checks).groupBy("server", "checked_at").agg(F.bool_or("reachable").alias("reachable"))
 
 
 def portal_availability(spark: SparkSession, root: str, max_minutes: float = 2.0) -> DataFrame:

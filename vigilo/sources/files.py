@@ -35,7 +35,7 @@ def _is_missing_path(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
@@ -77,7 +77,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
     return raw.select(*cols)
 
 
-def read_optional(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """Read a table that may not exist yet; a missing path gives an empty typed table."""
     try:
         return spark.read.schema(schema).format(fmt).load(path)
