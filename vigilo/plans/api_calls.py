@@ -629,14 +629,18 @@ def calls_per_active_day(spark: SparkSession, root: str, silver_path: str | None
     return per_active_day(silver_calls(spark, root, silver_path=silver_path))
 
 
-def top_app(star_rows: DataFrame) -> DataFrame:
-    counted = star_rows.groupBy("app_display_name").agg(F.count("*").alias("calls"))
+def top_app(calls: DataFrame, apps: DataFrame) -> DataFrame:
+    """The application name with most calls; calls are counted per id before they meet the names."""
+    per_id = calls.groupBy("app_id").agg(F.count("*").alias("calls"))
+    counted = (per_id.join(apps.select("app_id", "app_display_name"), "app_id", "left")
+               .groupBy("app_display_name").agg(F.sum("calls").alias("calls")))
     best = counted.agg(F.max(F.struct("calls", "app_display_name")).alias("b"))
     return best.select(F.col("b.app_display_name").alias("top_app"), F.col("b.calls").alias("calls"))
 
 
 def top_app_by_calls(spark: SparkSession, root: str, silver_path: str | None = None) -> DataFrame:
-    return top_app(star_calls(spark, root, silver_path))
+    apps = application_dimension(read_table(spark, root, "api_pages"), home_tenant(read_table(spark, root, "api_calls")))
+    return top_app(silver_calls(spark, root, silver_path=silver_path), apps)
 
 
 def top_endpoint_per_category(silver: DataFrame) -> DataFrame:
