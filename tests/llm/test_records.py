@@ -29,19 +29,33 @@ def _units(rows):
     return table / np.linalg.norm(table, axis=1)[:, None]
 
 
-def test_nearest_neighbours_against_all_pairs(spark, vectors):
+def test_nearest_neighbours_against_all_pairs(spark, vectors, monkeypatch):
+    monkeypatch.setattr(nearest, "INDEX_BLOCK", 250)  # several blocks of both sides
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 20)
     table = spark.createDataFrame(vectors + UNUSABLE, VECTORS)
-    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest.search(table, table.where("vec_id % 20 = 0")).collect()}
+    found = {}
+    for r in nearest.search(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
     cosines, ids = _units(vectors) @ _units(vectors).T, np.array([r[0] for r in vectors])
     queries = [k for k, i in enumerate(ids) if i % 20 == 0]
     hits = 0
     for k in queries:
+        ranks, near, scores = zip(*found[int(ids[k])])
+        assert ranks == (1, 2, 3, 4, 5) and ids[k] not in near
+        assert np.allclose(scores, cosines[k][np.searchsorted(ids, near)], rtol=0, atol=1e-12)
+        assert list(zip(scores, near)) == sorted(zip(scores, near), key=lambda hit: (-hit[0], hit[1]))
         cosines[k, k] = -2
-        hits += len(set(ids[np.argsort(-cosines[k])[:5]]) & {found[int(ids[k]), rank] for rank in range(1, 6)})
-    assert len(found) == 5 * len(queries) and hits >= 0.95 * 5 * len(queries)
+        hits += len(set(ids[np.argsort(-cosines[k])[:5]]) & set(near))
+    assert len(found) == len(queries) and hits >= 0.95 * 5 * len(queries)
     assert nearest.search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_equal_neighbours_are_ranked_by_id(spark):
+    table = spark.createDataFrame([(k, [1.0, 2.0, float(k == 9)], 1) for k in range(10)], VECTORS)
+    found = nearest.search(table, table.where("vec_id = 4")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [0, 1, 2, 3, 5]
+
+
 def test_links_between_vectors_against_all_pairs(spark, vectors):
     table = spark.createDataFrame(vectors + UNUSABLE, VECTORS)
     found = {r["vec_id"]: r for r in similar_vectors.similar_vectors(table).collect()}

@@ -25,7 +25,8 @@ from vigilo.sources.tables import read_table
 
 LINES = 96
 INDEX_BLOCK = 8192  # vectors per block of the index, about
-QUERY_BLOCK = 2048  # queries per block, about
+QUERY_BLOCK = 16384  # queries per block, about; the index is copied once for each
+AT_ONCE = 2048  # queries whose windows are held in memory together
 WINDOW = 1.0  # half width of a window, per unit of radius
 FIRST_RADIUS, GROWTH, LAST_RADIUS = 0.25, 1.15, 2.0  # of unit vectors; no two are further apart than 2
 RADII = np.append(FIRST_RADIUS * GROWTH ** np.arange(np.ceil(np.log(LAST_RADIUS / FIRST_RADIUS) / np.log(GROWTH))), LAST_RADIUS)
@@ -109,7 +110,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0
         rows = []
         if len(index) and len(asked):
             table = CollisionIndex(index["vec_id"].to_numpy(), unit_rows(index["embedding"]), recall=recall)
-            rows = table.nearest(asked["vec_id"].tolist(), unit_rows(asked["embedding"]), k)
+            for start in range(0, len(asked), AT_ONCE):
+                some = asked[start:start + AT_ONCE]
+                rows += table.nearest(some["vec_id"].tolist(), unit_rows(some["embedding"]), k)
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     met = (dealt(clean[0], "block", blocks, "chunk", chunks).groupBy("block", "chunk")
