@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -14,7 +15,7 @@ from vigilo.session import shared_dir
 from vigilo.sources.files import read_optional, read_typed_csv, write_csv
 from vigilo.sources.pages import landed_records, record_copies
 from vigilo.sources.tables import read_table
-from vigilo.sources.tabular import read_tabular
+from vigilo.sources.tabular import read_tabular, small_documents
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("creation_time", TimestampType()),
                      StructField("is_success", BooleanType()), StructField("count", LongType())])
@@ -82,6 +83,32 @@ def test_tabular_result_round_trip(spark, small_root):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_tabular_result_with_a_long_document(spark):
+    # Made-up calls: one document of 16 MB, whose rows would fill the memory if each carried the whole of it.
+    folder, n = _folder(spark), 8000
+    rows = [[str(i), "agent " * 330] for i in range(n)]
+    with open(f"{folder}/day.json", "w") as fh:
+        fh.write(json.dumps({"tables": [{"columns": [{"name": "request_id"}, {"name": "user_agent"}], "rows": rows}]}))
+    got = read_tabular(spark, folder).agg(F.count_distinct(F.col("m")["request_id"]), F.sum(F.length(F.col("m")["user_agent"])))
+    assert tuple(got.first()) == (n, n * 1980)
+
+
+def test_long_documents_are_cut_between_rows():
+    # Made-up results: brackets, quotes and line ends inside texts, a second table, columns after the rows,
+    # a broken line, a list of documents.
+    names = [{"name": "a", "type": "x[]"}, {"name": "b"}]
+    rows = [["],[", None], ['"rows":[["', "\\"], ["]" * 5000, '\\"]}'], ["\n", 7], ["é{", "}"], []]
+    docs = [{"tables": [{"name": "rows", "columns": names, "rows": rows}, {"columns": names, "rows": [["no", "no"]]}], "rows": [["no"]]},
+            {"tables": [{"rows": rows[:3], "columns": names}]}, {"tables": [{"columns": names, "rows": []}]}, {"tables": []}]
+    for indent in (None, (",", ":")):
+        lines = [json.dumps(d, separators=indent) for d in docs]
+        text = "\n".join([lines[0], lines[0][:lines[0].index('"rows": [[' if indent is None else '"rows":[[') + 25], f"[{lines[1]}, {lines[2]}]", lines[3]])
+        got = [json.loads(d)["tables"][0] for d in small_documents(text.split("]"), n_rows=2)]
+        assert all(t["columns"] == names for t in got)
+        assert [r for t in got for r in t["rows"]] == rows + [rows[0]] + rows[:3]
+        assert max(len(t["rows"]) for t in got[:3]) == 2
+
+
 def test_page_records_keep_the_latest_copy(spark):
     # Made-up pages: the same user on two pages fetched at different times.
     rec = "struct<id:string,display_name:string,user_principal_name:string,mail:string,job_title:string," \
